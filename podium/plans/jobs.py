@@ -15,10 +15,12 @@ from podium import schemas
 from podium.config import AS_CODED, AS_DOCUMENTED, ScoringConfig
 from podium.operators import clean, quality, scoring
 from podium.operators import matching
+from podium.plans import crawl
 from podium.plans import leaderboard as fused
 from podium.plans.refresh import BaseTables, clean_extracts, load_extracts as refresh_from_extracts, publish
 from podium.sinks.store import TableStore, default_store
-from podium.sources.extracts import read_extracts
+from podium.sources import pages
+from podium.sources.extracts import read_extracts, table_path
 
 
 def _store(spark: SparkSession, store: TableStore | None) -> TableStore:
@@ -242,3 +244,77 @@ def leaderboard_stepwise(spark: SparkSession, base_dir: str, cfg: ScoringConfig
     """The ranking composed step by step, without writing anything."""
     t = _clean(spark, base_dir, cfg)
     return scoring.leaderboard_stepwise(t.standings, t.tournaments, t.catalog, cfg)
+
+
+# --- crawl jobs ---------------------------------------------------------------------
+
+
+def _crawl(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pages.read_crawl(spark, table_path(base_dir, "crawl_pages"))
+
+
+def _parsed(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pages.parse_pages(pages.page_scan(_crawl(spark, base_dir)))
+
+
+def page_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pages.page_scan(_crawl(spark, base_dir))
+
+
+def pages_to_refetch(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pages.pages_to_refetch(_crawl(spark, base_dir))
+
+
+def id_from_url(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pages.id_from_url(_crawl(spark, base_dir))
+
+
+def html_table_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pages.html_table_rows(_parsed(spark, base_dir))
+
+
+def extract_tournaments(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pages.extract_tournaments(_parsed(spark, base_dir))
+
+
+def extract_standings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pages.extract_standings(_parsed(spark, base_dir))
+
+
+def extract_ruleset(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pages.extract_ruleset(_parsed(spark, base_dir))
+
+
+def extract_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pages.extract_catalog(_parsed(spark, base_dir))
+
+
+def crawl_missing_detail_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    parsed = _parsed(spark, base_dir)
+    return pages.missing_detail_pages(pages.extract_tournaments(parsed), parsed)
+
+
+def union_standings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The extracted standings followed by the standings of a crawl, duplicates kept."""
+    return clean.union_standings(
+        read_extracts(spark, base_dir).event_standings, pages.extract_standings(_parsed(spark, base_dir))
+    )
+
+
+def ingest_crawl(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Validated full refresh of the base tables from the crawl; returns standings."""
+    target = store if store is not None else default_store(spark, "crawl")
+    return crawl.ingest_crawl(target, _crawl(spark, base_dir)).standings
+
+
+def crawl_leaderboard(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Crawl -> tournaments, standings, catalog and ranking tables; returns the ranking."""
+    target = store if store is not None else default_store(spark, "crawl")
+    return crawl.crawl_leaderboard(target, _crawl(spark, base_dir))
+
+
+def incremental_crawl_upsert(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Load the extracts, then merge the crawl into them; returns merged standings."""
+    target = store if store is not None else default_store(spark, "merged")
+    refresh_from_extracts(target, read_extracts(spark, base_dir))
+    return crawl.incremental_crawl_upsert(target, _crawl(spark, base_dir)).standings

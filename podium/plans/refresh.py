@@ -53,9 +53,15 @@ def publish(
     store: TableStore,
     tables: Mapping[str, DataFrame],
     keys: Mapping[str, Sequence[str]],
+    already_materialised: Sequence[str] = (),
 ) -> dict[str, DataFrame]:
-    """Validate all tables, then overwrite each in ``store``; returns them read back."""
-    staged = materialise(tables)
+    """Validate all tables, then overwrite each in ``store``; returns them read back.
+
+    Tables named in ``already_materialised`` were checkpointed by the caller
+    and are not materialised again.
+    """
+    staged = dict(tables)
+    staged.update(materialise({n: df for n, df in tables.items() if n not in already_materialised}))
     assert_keys({name: (staged[name], keys[name]) for name in staged if name in keys})
     for name, df in staged.items():
         store.overwrite(name, df)
