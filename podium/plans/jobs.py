@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from podium import schemas
 from podium.config import AS_CODED, AS_DOCUMENTED, ScoringConfig
-from podium.operators import clean, quality, scoring
+from podium.operators import analytics, clean, quality, scoring
 from podium.operators import matching
 from podium.plans import crawl
 from podium.plans import leaderboard as fused
@@ -318,3 +318,77 @@ def incremental_crawl_upsert(spark: SparkSession, base_dir: str, store: TableSto
     target = store if store is not None else default_store(spark, "merged")
     refresh_from_extracts(target, read_extracts(spark, base_dir))
     return crawl.incremental_crawl_upsert(target, _crawl(spark, base_dir)).standings
+
+
+# --- usage statistics and reports ---------------------------------------------------
+
+
+def species_usage_share_by_format(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _clean(spark, base_dir)
+    return analytics.species_usage_share_by_format(t.standings, t.tournaments, t.catalog)
+
+
+def top_species_per_format(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    t = _clean(spark, base_dir)
+    usage = analytics.species_usage_share_by_format(t.standings, t.tournaments, t.catalog)
+    return analytics.top_species_per_format(usage, t.catalog, k)
+
+
+def species_pair_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _clean(spark, base_dir)
+    return analytics.species_pair_cooccurrence(t.standings, t.tournaments, t.catalog)
+
+
+def approx_distinct_players_by_species(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _clean(spark, base_dir)
+    return analytics.approx_distinct_players_by_species(t.standings, t.catalog)
+
+
+def approx_event_size_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.approx_event_size_quantiles(_clean(spark, base_dir).tournaments)
+
+
+def event_size_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _clean(spark, base_dir)
+    return analytics.event_size_mismatch(t.tournaments, t.standings)
+
+
+def winner_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
+    x = read_extracts(spark, base_dir)
+    return analytics.winner_mismatch(x.tournament_index, x.event_standings)
+
+
+def unmatched_team_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.unmatched_team_names(drop_unscored(spark, base_dir), clean_catalog(spark, base_dir))
+
+
+def multi_species_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _clean(spark, base_dir)
+    return analytics.multi_species_names(t.standings.select(F.col("pokemon_name").alias("raw_name")), t.catalog)
+
+
+def orphan_standings(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _clean(spark, base_dir)
+    return analytics.orphan_standings(t.standings, t.tournaments, read_extracts(spark, base_dir).tournament_index)
+
+
+def catalog_duplicate_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.catalog_duplicate_names(clean_catalog(spark, base_dir))
+
+
+def species_credit_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _clean(spark, base_dir)
+    return analytics.species_credit_breakdown(fused.name_totals(t.standings, t.tournaments), t.catalog)
+
+
+def species_appearances_by_format(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _clean(spark, base_dir)
+    return analytics.species_appearances_by_format(t.standings, t.tournaments, t.catalog)
+
+
+def leaderboard_preset_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Both presets over the same cleaned tables, compared species by species."""
+    t = _clean(spark, base_dir)
+    coded = fused.leaderboard(t.standings, t.tournaments, t.catalog, AS_CODED)
+    documented = fused.leaderboard(t.standings, t.tournaments, t.catalog, AS_DOCUMENTED)
+    return analytics.leaderboard_preset_diff(coded, documented)

@@ -271,3 +271,136 @@ TOURNAMENTS_TWICE = (
     f"WITH {_TOURNAMENT_CTES} SELECT * FROM tournaments UNION ALL "
     f"SELECT * FROM (WITH {_TOURNAMENT_CTES} SELECT * FROM tournaments)"
 )
+
+# --- usage statistics and reports ------------------------------------------------------
+
+_REPORT_CTES = f"""{_CODED},
+name_matches AS (
+    SELECT r.raw_name, c.pokemon_id
+    FROM (SELECT DISTINCT pokemon_name AS raw_name FROM standings WHERE pokemon_name IS NOT NULL) r
+    JOIN catalog c ON c.pokemon_name IS NOT NULL AND {_matches("r.raw_name", "c.pokemon_name")}
+),
+entry_rows AS (
+    SELECT format, event_id, player_name, pokemon_name, placement FROM joined WHERE format IS NOT NULL
+),
+entries AS (
+    SELECT format, count(*) AS entries
+    FROM (SELECT DISTINCT format, event_id, player_name FROM entry_rows) GROUP BY format
+),
+credits AS (
+    SELECT DISTINCT e.format, e.event_id, e.player_name, m.pokemon_id
+    FROM entry_rows e JOIN name_matches m ON e.pokemon_name = m.raw_name
+),
+usage AS (SELECT format, pokemon_id, count(*) AS "using" FROM credits GROUP BY format, pokemon_id),
+usage_share AS (
+    SELECT u.format, u.pokemon_id, u."using", t.entries,
+           CAST(u."using" AS DOUBLE) / t.entries AS usage_share
+    FROM usage u JOIN entries t ON u.format = t.format
+),
+name_rows AS (SELECT pokemon_name, count(*) AS k FROM catalog WHERE pokemon_name IS NOT NULL GROUP BY pokemon_name)
+"""
+
+SPECIES_USAGE_SHARE_BY_FORMAT = f"{_REPORT_CTES} SELECT * FROM usage_share"
+TOP_SPECIES_PER_FORMAT = f"""{_REPORT_CTES}
+SELECT r.format, CAST(r.rank AS INTEGER) AS rank, r.pokemon_id, c.pokemon_name, r."using", r.usage_share
+FROM (SELECT *, rank() OVER (PARTITION BY format ORDER BY "using" DESC) AS rank FROM usage_share) r
+LEFT JOIN catalog c ON r.pokemon_id = c.pokemon_id
+WHERE r.rank <= 10"""
+SPECIES_PAIR_COOCCURRENCE = f"""{_REPORT_CTES},
+together AS (
+    SELECT a.format, a.pokemon_id AS pokemon_id_a, b.pokemon_id AS pokemon_id_b, count(*) AS together
+    FROM credits a JOIN credits b
+      ON a.format = b.format AND a.event_id = b.event_id AND a.player_name = b.player_name
+     AND a.pokemon_id < b.pokemon_id
+    GROUP BY a.format, a.pokemon_id, b.pokemon_id
+    HAVING count(*) >= 20
+)
+SELECT t.format, t.pokemon_id_a, t.pokemon_id_b, t.together,
+       CAST(t.together AS DOUBLE) * ua.entries / (CAST(ua."using" AS DOUBLE) * ub."using") AS lift
+FROM together t
+JOIN usage_share ua ON ua.format = t.format AND ua.pokemon_id = t.pokemon_id_a
+JOIN usage_share ub ON ub.format = t.format AND ub.pokemon_id = t.pokemon_id_b"""
+EVENT_SIZE_MISMATCH = f"""{_REPORT_CTES}
+SELECT t.event_id, t.num_players AS printed, CAST(coalesce(l.listed, 0) AS BIGINT) AS listed
+FROM tournaments t
+LEFT JOIN (SELECT event_id, count(DISTINCT player_name) AS listed FROM standings GROUP BY event_id) l
+  ON t.event_id = l.event_id
+WHERE t.num_players <> coalesce(l.listed, 0)"""
+WINNER_MISMATCH = f"""
+WITH firsts AS (
+    SELECT event_id, list_sort(list(DISTINCT player)) AS first_players FROM event_standings
+    WHERE regexp_full_match({_trimmed("placement")}, '[+-]?[0-9]+')
+      AND TRY_CAST({_trimmed("placement")} AS INTEGER) = 1
+    GROUP BY event_id
+)
+SELECT t.event_id, t.winner, coalesce(f.first_players, []::VARCHAR[]) AS first_players
+FROM tournament_index t LEFT JOIN firsts f ON t.event_id = f.event_id
+WHERE NOT coalesce(list_contains(f.first_players, t.winner), FALSE)"""
+UNMATCHED_TEAM_NAMES = f"""{_REPORT_CTES}
+SELECT s.pokemon_name, s.greatness_metric, s.longevity FROM scored_names s
+WHERE NOT EXISTS (
+    SELECT 1 FROM catalog c WHERE c.pokemon_name IS NOT NULL AND {_matches("s.pokemon_name", "c.pokemon_name")}
+)"""
+MULTI_SPECIES_NAMES = f"""{_REPORT_CTES}
+SELECT raw_name, count(*) AS n_species, list_sort(list(pokemon_id)) AS pokemon_ids
+FROM name_matches GROUP BY raw_name HAVING count(*) >= 2"""
+ORPHAN_STANDINGS = f"""{_REPORT_CTES}
+SELECT s.event_id, count(*) AS n_rows,
+       CAST(sum(CASE WHEN s.placement = 1 THEN 1 ELSE 0 END) AS BIGINT) AS n_winner_rows,
+       s.event_id IN (SELECT event_id FROM tournament_index) AS has_index_row
+FROM standings s
+WHERE s.event_id NOT IN (SELECT event_id FROM tournaments)
+GROUP BY s.event_id"""
+CATALOG_DUPLICATE_NAMES = f"""WITH {_CATALOG_CTES}
+SELECT pokemon_name, count(*) AS n, list_sort(list(pokemon_id)) AS pokemon_ids
+FROM catalog WHERE pokemon_name IS NOT NULL GROUP BY pokemon_name HAVING count(*) >= 2"""
+SPECIES_CREDIT_BREAKDOWN = f"""{_REPORT_CTES}
+SELECT m.pokemon_id, s.pokemon_name AS raw_name,
+       CAST(s.greatness_metric * greatest(coalesce(n.k, 0), 1) AS DECIMAL(20, 2)) AS contribution,
+       s.longevity
+FROM scored_names s
+JOIN name_matches m ON s.pokemon_name = m.raw_name
+LEFT JOIN name_rows n ON n.pokemon_name = s.pokemon_name"""
+SPECIES_APPEARANCES_BY_FORMAT = f"""{_REPORT_CTES}
+SELECT m.pokemon_id, e.format, count(*) AS appearances,
+       CAST(count(*) FILTER (WHERE e.placement <= 8) AS BIGINT) AS top8_appearances
+FROM entry_rows e JOIN name_matches m ON e.pokemon_name = m.raw_name
+GROUP BY m.pokemon_id, e.format"""
+
+
+def _ranked(cfg: ScoringConfig, tag: str) -> str:
+    wins = ", ".join(f"{c} AS {tag}_{c}" for c in WIN_COLUMNS)
+    return (
+        f"(SELECT pokemon_id, greatness_metric AS greatness_{tag}, "
+        f"CAST(row_number() OVER (ORDER BY greatness_metric DESC, pokemon_id) AS INTEGER) AS rank_{tag}, {wins} "
+        f"FROM ({scoring_ctes(cfg)} SELECT * FROM ranking))"
+    )
+
+
+LEADERBOARD_PRESET_DIFF = (
+    "SELECT coalesce(a.pokemon_id, b.pokemon_id) AS pokemon_id, a.greatness_coded, b.greatness_documented, "
+    "a.rank_coded, b.rank_documented, ("
+    + " OR ".join(f"a.coded_{c} IS DISTINCT FROM b.documented_{c}" for c in WIN_COLUMNS)
+    + f") AS wins_changed FROM {_ranked(AS_CODED, 'coded')} a FULL JOIN {_ranked(AS_DOCUMENTED, 'documented')} b "
+    "ON a.pokemon_id = b.pokemon_id"
+)
+
+# --- fetched pages ------------------------------------------------------------------
+
+_KIND_CASE = r"""CASE WHEN starts_with(url, 'https://results.example/events/?') THEN 'index'
+         WHEN regexp_full_match(url, 'https://results\.example/events/[0-9]+/') THEN 'detail'
+         WHEN starts_with(url, 'https://species.example/list/') THEN 'species' END"""
+
+PAGE_SCAN = f"""
+SELECT url, {_KIND_CASE} AS kind, timezone('UTC', fetched_at) AS fetched_at, html
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, html DESC) AS rn
+    FROM crawl_pages WHERE status = 200 AND html IS NOT NULL
+) WHERE rn = 1"""
+PAGES_TO_REFETCH = f"""
+SELECT url, {_KIND_CASE} AS kind, count(*) AS attempts, timezone('UTC', max(fetched_at)) AS last_fetched_at
+FROM crawl_pages GROUP BY url
+HAVING NOT coalesce(bool_or(status = 200 AND html IS NOT NULL), FALSE)"""
+ID_FROM_URL = r"""
+SELECT DISTINCT url, CAST(regexp_extract(url, '([0-9]+)/$', 1) AS BIGINT) AS event_id
+FROM crawl_pages WHERE regexp_full_match(url, 'https://results\.example/events/[0-9]+/')"""
