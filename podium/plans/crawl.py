@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,54 +16,46 @@ from podium.sources import pages as P
 from podium.sources.extracts import Extracts
 
 
-@dataclass(frozen=True)
-class CrawlExtracts:
-    """The four extracted tables of a crawl, plus the chosen pages."""
-
-    pages: DataFrame
-    extracts: Extracts
-
-
-def extract_crawl(crawl: DataFrame) -> CrawlExtracts:
-    """Choose the latest usable fetch per URL, parse each page once, extract all tables.
-
-    The parsed pages are checkpointed, so the four extractions below read the
-    parse result instead of parsing again.
-    """
-    pages = P.page_scan(crawl)
-    parsed = materialise({"parsed": P.parse_pages(pages)})["parsed"]
-    return CrawlExtracts(
-        pages=parsed.select("url", "kind"),
-        extracts=Extracts(
-            tournament_index=P.extract_tournaments(parsed),
-            event_rulesets=P.extract_ruleset(parsed),
-            event_standings=P.extract_standings(parsed),
-            species=P.extract_catalog(parsed),
-        ),
-    )
-
-
-def check_detail_pages(crawl_extracts: CrawlExtracts, examples: int = 5) -> None:
+def check_detail_pages(index_rows: DataFrame, pages: DataFrame, examples: int = 5) -> None:
     """Fail, naming URLs, if an indexed event has no usable detail page."""
-    missing = P.missing_detail_pages(crawl_extracts.extracts.tournament_index, crawl_extracts.pages)
-    bad = missing.limit(examples).collect()
+    bad = P.missing_detail_pages(index_rows, pages).limit(examples).collect()
     if bad:
         urls = ", ".join(r["url"] for r in bad)
         raise ValidationError(f"indexed events without a usable detail page: {urls}")
 
 
-def clean_crawl(crawl: DataFrame, cfg: ScoringConfig = AS_CODED) -> BaseTables:
-    """The three clean tables of a crawl (validated for missing detail pages only)."""
-    ce = extract_crawl(crawl)
-    check_detail_pages(ce)
-    x = ce.extracts
+def tables_from_parsed(parsed: DataFrame, cfg: ScoringConfig = AS_CODED, strict: bool = True) -> BaseTables:
+    """The three clean tables from parsed pages.
+
+    ``strict`` fails, naming URLs, when an indexed event has no usable detail
+    page. Otherwise such events are held back until their detail page is seen
+    (the streaming ingest relies on this while pages are still arriving).
+    """
+    x = Extracts(
+        tournament_index=P.extract_tournaments(parsed),
+        event_rulesets=P.extract_ruleset(parsed),
+        event_standings=P.extract_standings(parsed),
+        species=P.extract_catalog(parsed),
+    )
+    index_rows = x.tournament_index
+    if strict:
+        check_detail_pages(index_rows, parsed.select("url", "kind"))
+    else:
+        index_rows = index_rows.join(x.event_rulesets.select("event_id"), "event_id", "left_semi")
     return BaseTables(
-        tournaments=clean_tournaments(x.tournament_index, x.event_rulesets, cfg),
+        tournaments=clean_tournaments(index_rows, x.event_rulesets, cfg),
         standings=clean_standings(x.event_standings),
         catalog=clean_catalog(x.species),
     )
 
 
+def clean_crawl(crawl: DataFrame, cfg: ScoringConfig = AS_CODED) -> BaseTables:
+    """The three clean tables of a crawl; fails if an indexed event lacks its detail page."""
+    pages = P.page_scan(crawl)
+    parsed = materialise({"parsed": P.parse_pages(pages)})["parsed"]
+    return tables_from_parsed(parsed, cfg, strict=True)
+
+
 def ingest_crawl(store: TableStore, crawl: DataFrame, cfg: ScoringConfig = AS_CODED) -> BaseTables:
     """Validated full refresh of the base tables from a crawl."""
     t = clean_crawl(crawl, cfg)

@@ -8,6 +8,8 @@ jobs that maintain stored tables write them to ``store`` (by default
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +20,10 @@ from podium.operators import matching
 from podium.plans import crawl
 from podium.plans import leaderboard as fused
 from podium.plans.refresh import BaseTables, clean_extracts, load_extracts as refresh_from_extracts, publish
-from podium.sinks.store import TableStore, default_store
+from podium.sinks.store import JdbcStore, ParquetStore, TableStore, default_store
 from podium.sources import pages
 from podium.sources.extracts import read_extracts, table_path
+from podium.streaming import crawl_stream
 
 
 def _store(spark: SparkSession, store: TableStore | None) -> TableStore:
@@ -392,3 +395,57 @@ def leaderboard_preset_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     coded = fused.leaderboard(t.standings, t.tournaments, t.catalog, AS_CODED)
     documented = fused.leaderboard(t.standings, t.tournaments, t.catalog, AS_DOCUMENTED)
     return analytics.leaderboard_preset_diff(coded, documented)
+
+
+# --- streaming and database export ---------------------------------------------------
+
+
+def _stream_store(spark: SparkSession, base_dir: str, kind: str) -> tuple[ParquetStore, str]:
+    """Store and stream checkpoint of one input folder, so different inputs never share progress."""
+    tag = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
+    store = default_store(spark, f"{kind}/{tag}")
+    return store, f"{store.root}/_stream_checkpoint"
+
+
+def stream_crawl_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the crawl's files into the base tables; returns the standings table."""
+    store, checkpoint = _stream_store(spark, base_dir, "stream_ingest")
+    crawl_stream.run_crawl_stream(spark, table_path(base_dir, "crawl_pages"), store, checkpoint)
+    return store.read("standings")
+
+
+def stream_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the crawl's files, keeping base tables and ranking current; returns the ranking."""
+    store, checkpoint = _stream_store(spark, base_dir, "stream_ranking")
+    crawl_stream.run_crawl_stream(spark, table_path(base_dir, "crawl_pages"), store, checkpoint, with_ranking=True)
+    return scoring.sort_leaderboard(store.read("ranking"))
+
+
+# Session settings a caller uses to name the database the ranking is exported to.
+JDBC_URL_SETTING = "spark.podium.jdbc.url"
+JDBC_PROPERTY_PREFIX = "spark.podium.jdbc.property."
+EMBEDDED_JDBC_URL = "jdbc:derby:memory:podium;create=true"
+
+
+def jdbc_target(spark: SparkSession) -> JdbcStore:
+    """The JDBC store named by the session settings, else an in-process embedded database."""
+    url = spark.conf.get(JDBC_URL_SETTING, None) or EMBEDDED_JDBC_URL
+    props = {
+        k[len(JDBC_PROPERTY_PREFIX):]: v
+        for k, v in spark.sparkContext.getConf().getAll()
+        if k.startswith(JDBC_PROPERTY_PREFIX)
+    }
+    return JdbcStore(spark, url, props)
+
+
+def export_leaderboard_jdbc(
+    spark: SparkSession, base_dir: str, target: JdbcStore | None = None, table: str = "ranking"
+) -> DataFrame:
+    """Rank species, replace the database table's rows with the ranking, and read it back."""
+    db = target if target is not None else jdbc_target(spark)
+    ranking = species_leaderboard(spark, base_dir)
+    db.overwrite(table, ranking)
+    back = db.read(table)
+    return scoring.sort_leaderboard(
+        back.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.RANKING.fields])
+    )
