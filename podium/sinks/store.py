@@ -87,7 +87,7 @@ class CatalogStore(TableStore):
         return self.spark.table(self.table(name))
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
     def overwrite(self, name: str, df: DataFrame) -> None:
         if self.exists(name):
