@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.config import AS_CODED, ScoringConfig
+from podium.operators.quality import KEY_COLLISION
 from podium.functions.columns import (
     fail_if,
     lookup_or_fail,
@@ -92,6 +93,36 @@ def clean_standings(event_standings: DataFrame) -> DataFrame:
     return cast_placement(clean_standings_text(event_standings))
 
 
+def standings_table(event_standings: DataFrame) -> DataFrame:
+    """The standings table in a single aggregation, ready for validation.
+
+    Rows are grouped by the stored key, with placement read as an integer.
+    Such a group is exactly one keep-first group unless several placement
+    texts ('5' and ' 5') read as the same integer; those groups would break
+    the primary key, and carry ``KEY_COLLISION`` = true. De-duplication and the
+    key check therefore cost one shuffle of the exploded standings instead of
+    two. Its rows equal ``clean_standings`` whenever the key holds.
+    """
+    members = drop_blank_members(explode_team(event_standings)).withColumn(
+        "_placement", strict_int("placement", "placement")
+    )
+    return (
+        members.groupBy("event_id", "_placement", "player", "member")
+        .agg(
+            F.min(F.struct("row_pos", "slot_pos", "country")).alias("first"),
+            (F.min("placement") != F.max("placement")).alias(KEY_COLLISION),
+        )
+        .select(
+            "event_id",
+            F.col("_placement").alias("placement"),
+            F.col("player").alias("player_name"),
+            F.col("first.country").alias("player_country"),
+            F.col("member").alias("pokemon_name"),
+            KEY_COLLISION,
+        )
+    )
+
+
 def union_standings(*batches: DataFrame) -> DataFrame:
     """Concatenate raw standings batches by column name, keeping duplicates."""
     cols = ["event_id", "placement", "player", "country", "team", "row_pos"]

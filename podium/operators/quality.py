@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 from podium.functions.columns import parse_int
 
 
+# Name of a boolean column a cleaning step may add to flag rows whose key is
+# held by several source rows; such tables are validated row by row.
+KEY_COLLISION = "_key_collision"
+
+
 class ValidationError(ValueError):
     """A table breaks its primary key or holds text its column type cannot take."""
 
@@ -51,15 +56,27 @@ def conform_schema(tournament_index: DataFrame, event_standings: DataFrame) -> D
     ).unionByName(int_conversion_failures(event_standings, "event_standings", "placement", "event_id", "row_pos"))
 
 
+def row_key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows flagged by ``KEY_COLLISION`` or holding a NULL key part (no shuffle needed)."""
+    bad = F.col(KEY_COLLISION)
+    for k in keys:
+        bad = bad | F.col(k).isNull()
+    return df.where(bad).select(*keys)
+
+
 def assert_keys(tables: Mapping[str, tuple[DataFrame, Sequence[str]]], examples: int = 5) -> None:
     """Raise ``ValidationError`` if any table breaks its key.
 
-    Only a handful of offending keys are brought back to the driver, however
-    many there are.
+    Tables carrying a ``KEY_COLLISION`` column were already grouped by their
+    key and are checked row by row; others are grouped by their key here. Only
+    a handful of offending keys are brought back to the driver.
     """
     problems = []
     for name, (df, keys) in tables.items():
-        bad = key_violations(df, keys).limit(examples).collect()
+        if KEY_COLLISION in df.columns:
+            bad = row_key_violations(df, keys).limit(examples).collect()
+        else:
+            bad = key_violations(df, keys).limit(examples).collect()
         if bad:
             shown = "; ".join(str(r.asDict()) for r in bad)
             problems.append(f"{name}: key ({', '.join(keys)}) violated, e.g. {shown}")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from podium import schemas
 from podium.config import AS_CODED, ScoringConfig
-from podium.operators.clean import clean_catalog, clean_standings, clean_tournaments
-from podium.operators.quality import ValidationError
+from podium.operators.clean import clean_catalog, clean_tournaments, standings_table
+from podium.operators.quality import KEY_COLLISION, ValidationError
 from podium.plans.leaderboard import leaderboard
 from podium.plans.refresh import BASE_KEYS, BaseTables, materialise, publish
 from podium.sinks.store import TableStore
@@ -44,7 +44,7 @@ def tables_from_parsed(parsed: DataFrame, cfg: ScoringConfig = AS_CODED, strict:
         index_rows = index_rows.join(x.event_rulesets.select("event_id"), "event_id", "left_semi")
     return BaseTables(
         tournaments=clean_tournaments(index_rows, x.event_rulesets, cfg),
-        standings=clean_standings(x.event_standings),
+        standings=standings_table(x.event_standings),
         catalog=clean_catalog(x.species),
     )
 
@@ -93,7 +93,11 @@ def merge_base_tables(stored: BaseTables, fresh: BaseTables) -> BaseTables:
     tournaments = stored.tournaments.join(fresh.tournaments.select("event_id"), "event_id", "left_anti").unionByName(
         fresh.tournaments
     )
-    standings = stored.standings.join(fresh_events, "event_id", "left_anti").unionByName(fresh.standings)
+    kept = stored.standings.join(fresh_events, "event_id", "left_anti")
+    if KEY_COLLISION in fresh.standings.columns and KEY_COLLISION not in kept.columns:
+        # Stored events and fresh events are disjoint here, so stored rows cannot collide.
+        kept = kept.withColumn(KEY_COLLISION, F.lit(False))
+    standings = kept.unionByName(fresh.standings)
     catalog = stored.catalog.join(fresh.catalog.select("pokemon_id"), "pokemon_id", "left_anti").unionByName(
         fresh.catalog
     )

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 
 from podium import schemas
 from podium.config import AS_CODED, ScoringConfig
-from podium.operators.clean import clean_catalog, clean_standings, clean_tournaments
-from podium.operators.quality import assert_keys
+from podium.operators.clean import clean_catalog, clean_standings, clean_tournaments, standings_table
+from podium.operators.quality import KEY_COLLISION, assert_keys
 from podium.sinks.store import TableStore, ensure_checkpoint_dir
 from podium.sources.extracts import Extracts
 
@@ -40,6 +40,15 @@ def clean_extracts(extracts: Extracts, cfg: ScoringConfig = AS_CODED) -> BaseTab
     )
 
 
+def tables_to_load(extracts: Extracts, cfg: ScoringConfig = AS_CODED) -> BaseTables:
+    """The three tables as a refresh builds them: standings de-duplicated and key-flagged at once."""
+    return BaseTables(
+        tournaments=clean_tournaments(extracts.tournament_index, extracts.event_rulesets, cfg),
+        standings=standings_table(extracts.event_standings),
+        catalog=clean_catalog(extracts.species),
+    )
+
+
 def materialise(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Compute each table once into the checkpoint folder, cutting its lineage."""
     out = {}
@@ -64,7 +73,7 @@ def publish(
     staged.update(materialise({n: df for n, df in tables.items() if n not in already_materialised}))
     assert_keys({name: (staged[name], keys[name]) for name in staged if name in keys})
     for name, df in staged.items():
-        store.overwrite(name, df)
+        store.overwrite(name, df.drop(KEY_COLLISION))
     return {name: store.read(name) for name in staged}
 
 
@@ -87,4 +96,4 @@ def refresh_base_tables(store: TableStore, tables: BaseTables) -> BaseTables:
 
 def load_extracts(store: TableStore, extracts: Extracts, cfg: ScoringConfig = AS_CODED) -> BaseTables:
     """Full refresh of the base tables from the extracted tables."""
-    return refresh_base_tables(store, clean_extracts(extracts, cfg))
+    return refresh_base_tables(store, tables_to_load(extracts, cfg))
