@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.config import ScoringConfig
@@ -46,13 +46,24 @@ def fail_if(condition: Column, message: Column, value: Column) -> Column:
     return F.when(condition, F.raise_error(message)).otherwise(value)
 
 
-def strict_int(c: str | Column, what: str) -> Column:
-    """Integer of a text column; a text that is not a plain integer stops the job."""
-    parsed = parse_int(c)
-    return fail_if(
-        parsed.isNull(),
-        F.concat(F.lit(f"{what}: not an integer: '"), F.coalesce(col(c), F.lit("NULL")), F.lit("'")),
-        parsed,
+def with_strict_int(df: DataFrame, source: str, target: str, what: str) -> DataFrame:
+    """``df`` plus ``target`` = integer of the text column ``source``; bad text stops the job.
+
+    The text is parsed once, in its own projection, and only then checked, so
+    the parse is not repeated for the check.
+    """
+    parsed = f"_{target}_parsed"
+    return (
+        df.withColumn(parsed, parse_int(source))
+        .withColumn(
+            target,
+            fail_if(
+                F.col(parsed).isNull(),
+                F.concat(F.lit(f"{what}: not an integer: '"), F.coalesce(col(source), F.lit("NULL")), F.lit("'")),
+                F.col(parsed),
+            ),
+        )
+        .drop(parsed)
     )
 
 

@@ -16,7 +16,7 @@ from podium.functions.columns import (
     fail_if,
     lookup_or_fail,
     not_equal_null_safe,
-    strict_int,
+    with_strict_int,
 )
 
 DETAIL_URL_PREFIX = "https://results.example/events/"
@@ -80,7 +80,7 @@ def dedupe_keep_first(members: DataFrame) -> DataFrame:
 
 def cast_placement(standings_text: DataFrame) -> DataFrame:
     """placement text -> int; any other text stops the job naming the value."""
-    return standings_text.withColumn("placement", strict_int("placement", "placement"))
+    return with_strict_int(standings_text, "placement", "placement", "placement")
 
 
 def clean_standings_text(event_standings: DataFrame) -> DataFrame:
@@ -103,9 +103,16 @@ def standings_table(event_standings: DataFrame) -> DataFrame:
     key check therefore cost one shuffle of the exploded standings instead of
     two. Its rows equal ``clean_standings`` whenever the key holds.
     """
-    members = drop_blank_members(explode_team(event_standings)).withColumn(
-        "_placement", strict_int("placement", "placement")
-    )
+    typed = with_strict_int(event_standings, "placement", "_placement", "placement")
+    members = typed.select(
+        "event_id",
+        "row_pos",
+        F.posexplode_outer("team").alias("slot_pos", "member"),
+        "placement",
+        "_placement",
+        "player",
+        "country",
+    ).where(not_equal_null_safe("member", ""))
     return (
         members.groupBy("event_id", "_placement", "player", "member")
         .agg(
@@ -181,15 +188,8 @@ def clean_tournaments(
 ) -> DataFrame:
     """Indexed events with a ruleset, their format and a typed player count."""
     kept = map_ruleset(drop_blank_rulesets(attach_ruleset(tournament_index, event_rulesets)), cfg)
-    return kept.select(
-        "event_id",
-        "event_date",
-        "event_country",
-        "event_name",
-        strict_int("num_players", "num_players").alias("num_players"),
-        "winner",
-        "format",
-    )
+    typed = with_strict_int(kept, "num_players", "num_players", "num_players")
+    return typed.select("event_id", "event_date", "event_country", "event_name", "num_players", "winner", "format")
 
 
 # --- catalog -------------------------------------------------------------------
