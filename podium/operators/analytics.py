@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from podium.config import AS_CODED, ScoringConfig
 from podium.functions.columns import parse_int, tenths_to_score, tier_of
-from podium.operators.matching import affix_pairs, bounded_broadcast
+from podium.operators.matching import affix_pairs, bounded_broadcast, credit_species
 from podium.operators.scoring import event_tiers, name_multiplicity
 
 # Relative standard deviation of the distinct-player sketches (about 1 %,
@@ -32,37 +32,42 @@ def _entries(standings: DataFrame, tournaments: DataFrame, cfg: ScoringConfig) -
     return standings.select("event_id", "player_name", "pokemon_name", "placement").join(tiers, "event_id", "inner")
 
 
-def entry_species(standings: DataFrame, tournaments: DataFrame, catalog: DataFrame, cfg: ScoringConfig) -> DataFrame:
-    """Distinct (format, event_id, player_name, pokemon_id): which species each entry credits."""
-    rows = _entries(standings, tournaments, cfg).where(F.col("pokemon_name").isNotNull())
-    pairs = name_pairs(rows, catalog)
+def entry_teams(standings: DataFrame, tournaments: DataFrame, cfg: ScoringConfig = AS_CODED) -> DataFrame:
+    """One row per player entry (format, event_id, player_name) with its distinct member names.
+
+    Orphan events are left out. A team holds a handful of members, so the
+    name arrays are small; the usage statistics all start from this table,
+    which callers materialise once (see ``podium.plans.jobs``).
+    """
     return (
-        rows.join(pairs, rows["pokemon_name"] == pairs["raw_name"], "inner")
-        .select("format", "event_id", "player_name", "pokemon_id")
-        .distinct()
+        _entries(standings, tournaments, cfg)
+        .groupBy("format", "event_id", "player_name")
+        .agg(F.collect_set("pokemon_name").alias("names"))
     )
 
 
-def entries_per_format(standings: DataFrame, tournaments: DataFrame, cfg: ScoringConfig) -> DataFrame:
+def entry_species(teams: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per entry, the sorted distinct ids of the species its members credit (entries crediting none dropped)."""
+    members = teams.select("format", "event_id", "player_name", F.explode("names").alias("raw_name"))
+    pairs = name_pairs(teams.select(F.explode("names").alias("raw_name")), catalog, "raw_name")
     return (
-        _entries(standings, tournaments, cfg)
-        .select("format", "event_id", "player_name")
-        .distinct()
-        .groupBy("format")
-        .agg(F.count(F.lit(1)).alias("entries"))
+        members.join(pairs, "raw_name", "inner")
+        .groupBy("format", "event_id", "player_name")
+        .agg(F.array_sort(F.collect_set("pokemon_id")).alias("ids"))
     )
 
 
-def species_usage_share_by_format(
-    standings: DataFrame, tournaments: DataFrame, catalog: DataFrame, cfg: ScoringConfig = AS_CODED
-) -> DataFrame:
-    """Share of each format's player entries whose team credits each species."""
+def species_usage_share_by_format(teams: DataFrame, credits: DataFrame) -> DataFrame:
+    """Share of each format's player entries whose team credits each species.
+
+    ``teams`` is ``entry_teams`` and ``credits`` is ``entry_species`` of it.
+    """
     using = (
-        entry_species(standings, tournaments, catalog, cfg)
+        credits.select("format", F.explode("ids").alias("pokemon_id"))
         .groupBy("format", "pokemon_id")
         .agg(F.count(F.lit(1)).alias("using"))
     )
-    totals = entries_per_format(standings, tournaments, cfg)
+    totals = teams.groupBy("format").agg(F.count(F.lit(1)).alias("entries"))
     return using.join(totals, "format", "inner").select(
         "format",
         "pokemon_id",
@@ -86,25 +91,16 @@ def top_species_per_format(usage: DataFrame, catalog: DataFrame, k: int = 10) ->
     )
 
 
-def species_pair_cooccurrence(
-    standings: DataFrame,
-    tournaments: DataFrame,
-    catalog: DataFrame,
-    cfg: ScoringConfig = AS_CODED,
-    min_together: int = 20,
-) -> DataFrame:
+def species_pair_cooccurrence(usage: DataFrame, credits: DataFrame, min_together: int = 20) -> DataFrame:
     """Pairs of species credited on the same team, per format, with lift.
 
     Pairs are formed inside one entry's set of credited species, which is as
     small as a team (a few members, each crediting a few species), so the pair
     expansion is bounded per row; the counting is an ordinary aggregation.
+    ``usage`` is ``species_usage_share_by_format`` of the same entries.
     """
-    credited = entry_species(standings, tournaments, catalog, cfg)
-    per_entry = credited.groupBy("format", "event_id", "player_name").agg(
-        F.array_sort(F.collect_set("pokemon_id")).alias("ids")
-    )
     n = F.size("ids")
-    pairs = per_entry.where(n >= 2).select(
+    pairs = credits.where(n >= 2).select(
         "format",
         F.explode(
             F.flatten(
@@ -123,9 +119,6 @@ def species_pair_cooccurrence(
         .agg(F.count(F.lit(1)).alias("together"))
         .where(F.col("together") >= min_together)
     )
-    usage = species_usage_share_by_format(standings, tournaments, catalog, cfg).select(
-        "format", "pokemon_id", "using", "entries"
-    )
     ua = usage.select("format", F.col("pokemon_id").alias("pokemon_id_a"), F.col("using").alias("using_a"), "entries")
     ub = usage.select("format", F.col("pokemon_id").alias("pokemon_id_b"), F.col("using").alias("using_b"))
     return (
@@ -160,8 +153,7 @@ def approx_distinct_players_by_species(standings: DataFrame, catalog: DataFrame)
             F.count(F.lit(1)).alias("rows"),
         )
     )
-    pairs = name_pairs(per_name, catalog)
-    credited = per_name.join(pairs, per_name["pokemon_name"] == pairs["raw_name"], "inner")
+    credited = credit_species(per_name, catalog)
     return credited.groupBy("pokemon_id").agg(
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("players"),
         F.sum("rows").alias("rows"),
@@ -255,8 +247,7 @@ def species_credit_breakdown(name_totals: DataFrame, catalog: DataFrame) -> Data
     """
     named = name_totals.select(F.col("pokemon_name").alias("raw_name"), "score_tenths", "longevity")
     weighted = name_multiplicity(named, catalog)
-    pairs = name_pairs(named, catalog, "raw_name")
-    return weighted.join(pairs, "raw_name", "inner").select(
+    return credit_species(weighted, catalog, "raw_name").select(
         "pokemon_id",
         "raw_name",
         tenths_to_score(F.col("score_tenths") * F.col("name_factor")).alias("contribution"),
@@ -277,9 +268,8 @@ def species_appearances_by_format(
             F.sum(F.when(F.col("placement") <= cfg.top_placement, 1).otherwise(0)).alias("n_top"),
         )
     )
-    pairs = name_pairs(per_name, catalog)
     return (
-        per_name.join(pairs, per_name["pokemon_name"] == pairs["raw_name"], "inner")
+        credit_species(per_name, catalog)
         .groupBy("pokemon_id", "format")
         .agg(
             F.sum("n").cast("bigint").alias("appearances"),

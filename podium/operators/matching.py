@@ -65,6 +65,27 @@ def affix_pairs(raw_names: DataFrame, catalog: DataFrame, name_col: str = "raw_n
     )
 
 
+def credit_species(rows: DataFrame, catalog: DataFrame, name_col: str = "pokemon_name") -> DataFrame:
+    """``rows`` with one row per species its name credits (pokemon_id, species_name); inner.
+
+    The affix keys are built on the rows themselves, so when ``rows`` is
+    already one row per name (an aggregate) the match needs no second pass
+    over its input. Rows whose name credits nothing are dropped.
+    """
+    species = bounded_broadcast(
+        catalog.where(F.col("pokemon_name").isNotNull()).select(
+            "pokemon_id", F.col("pokemon_name").alias("species_name")
+        )
+    )
+    keyed = (
+        rows.where(F.col(name_col).isNotNull())
+        .withColumn("_keys", affix_keys(name_col))
+        .withColumn("_key", F.explode("_keys"))
+        .drop("_keys")
+    )
+    return keyed.join(species, keyed["_key"] == species["species_name"], "inner").drop("_key")
+
+
 def affix_name_join(raw_names: DataFrame, catalog: DataFrame, name_col: str = "raw_name") -> DataFrame:
     """Every raw name with each species it matches; unmatched names get one NULL row."""
     names = raw_names.select(F.col(name_col).alias("raw_name")).where(F.col("raw_name").isNotNull()).distinct()

@@ -19,7 +19,13 @@ from podium.operators import analytics, clean, quality, scoring
 from podium.operators import matching
 from podium.plans import crawl
 from podium.plans import leaderboard as fused
-from podium.plans.refresh import BaseTables, clean_extracts, load_extracts as refresh_from_extracts, publish
+from podium.plans.refresh import (
+    BaseTables,
+    clean_extracts,
+    load_extracts as refresh_from_extracts,
+    materialise,
+    publish,
+)
 from podium.sinks.store import JdbcStore, ParquetStore, TableStore, default_store
 from podium.sources import pages
 from podium.sources.extracts import read_extracts, table_path
@@ -326,20 +332,29 @@ def incremental_crawl_upsert(spark: SparkSession, base_dir: str, store: TableSto
 # --- usage statistics and reports ---------------------------------------------------
 
 
-def species_usage_share_by_format(spark: SparkSession, base_dir: str) -> DataFrame:
+def _entry_tables(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(teams, credits, catalog): per-entry teams and credited species, each computed once."""
     t = _clean(spark, base_dir)
-    return analytics.species_usage_share_by_format(t.standings, t.tournaments, t.catalog)
+    staged = materialise({"teams": analytics.entry_teams(t.standings, t.tournaments)})
+    teams = staged["teams"]
+    credits = materialise({"credits": analytics.entry_species(teams, t.catalog)})["credits"]
+    return teams, credits, t.catalog
+
+
+def species_usage_share_by_format(spark: SparkSession, base_dir: str) -> DataFrame:
+    teams, credits, _ = _entry_tables(spark, base_dir)
+    return analytics.species_usage_share_by_format(teams, credits)
 
 
 def top_species_per_format(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
-    t = _clean(spark, base_dir)
-    usage = analytics.species_usage_share_by_format(t.standings, t.tournaments, t.catalog)
-    return analytics.top_species_per_format(usage, t.catalog, k)
+    teams, credits, catalog = _entry_tables(spark, base_dir)
+    return analytics.top_species_per_format(analytics.species_usage_share_by_format(teams, credits), catalog, k)
 
 
 def species_pair_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = _clean(spark, base_dir)
-    return analytics.species_pair_cooccurrence(t.standings, t.tournaments, t.catalog)
+    teams, credits, _ = _entry_tables(spark, base_dir)
+    usage = analytics.species_usage_share_by_format(teams, credits)
+    return analytics.species_pair_cooccurrence(usage, credits)
 
 
 def approx_distinct_players_by_species(spark: SparkSession, base_dir: str) -> DataFrame:
