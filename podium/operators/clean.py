@@ -16,6 +16,7 @@ from podium.functions.columns import (
     fail_if,
     lookup_or_fail,
     not_equal_null_safe,
+    parse_int,
     with_strict_int,
 )
 
@@ -130,6 +131,22 @@ def standings_table(event_standings: DataFrame) -> DataFrame:
     )
 
 
+def member_names(event_standings: DataFrame) -> DataFrame:
+    """Distinct non-NULL member names of the clean standings, as raw_name.
+
+    Keep-first de-duplication never removes a name, so the names are taken
+    straight from the exploded rows (one map-side-combined aggregation);
+    placement texts are still checked, as loading the standings would.
+    """
+    bad = F.concat(F.lit("placement: not an integer: '"), F.coalesce(F.col("placement"), F.lit("NULL")), F.lit("'"))
+    checked = event_standings.where(F.when(parse_int("placement").isNull(), F.raise_error(bad)).otherwise(F.lit(True)))
+    return (
+        checked.select(F.explode("team").alias("raw_name"))
+        .where(F.col("raw_name").isNotNull() & (F.col("raw_name") != ""))
+        .distinct()
+    )
+
+
 def union_standings(*batches: DataFrame) -> DataFrame:
     """Concatenate raw standings batches by column name, keeping duplicates."""
     cols = ["event_id", "placement", "player", "country", "team", "row_pos"]

@@ -177,9 +177,8 @@ def lookup_catalog_exact(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def affix_name_join(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = _clean(spark, base_dir)
-    names = t.standings.select(F.col("pokemon_name").alias("raw_name"))
-    return matching.affix_name_join(names, t.catalog)
+    x = read_extracts(spark, base_dir)
+    return matching.affix_name_join(clean.member_names(x.event_standings), clean.clean_catalog(x.species))
 
 
 def score_by_species(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -381,8 +380,8 @@ def unmatched_team_names(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def multi_species_names(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = _clean(spark, base_dir)
-    return analytics.multi_species_names(t.standings.select(F.col("pokemon_name").alias("raw_name")), t.catalog)
+    x = read_extracts(spark, base_dir)
+    return analytics.multi_species_names(clean.member_names(x.event_standings), clean.clean_catalog(x.species))
 
 
 def orphan_standings(spark: SparkSession, base_dir: str) -> DataFrame:

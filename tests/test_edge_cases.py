@@ -207,3 +207,11 @@ def test_scores_are_exact_tenths(spark):
     (row,) = leaderboard(t.standings, t.tournaments, t.catalog).collect()
     assert row.greatness_metric == Decimal("3.90") and row.longevity == 3
     assert str(row.greatness_metric) == "3.90"
+
+
+def test_member_names_check_placements(spark):
+    good = _standings(spark, [(1, "1", "p", "X", ["Arbo", "", "Arbo", None], 0), (1, " 2", "q", "X", [], 1)])
+    assert sorted(r.raw_name for r in clean.member_names(good).collect()) == ["Arbo"]
+    bad = _standings(spark, [(1, "first", "p", "X", ["Arbo"], 0)])
+    with pytest.raises(PySparkException, match="first"):
+        clean.member_names(bad).collect()
