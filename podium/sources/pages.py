@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from podium import schemas
 from podium.functions.columns import detail_event_id, last_path_segment, parse_int, parse_long
+from podium.sources import html_dom
 
 # URL layout of the two sites.
 INDEX_PREFIX = "https://results.example/events/?"
@@ -108,8 +109,6 @@ PARSED = T.StructType(
 
 
 def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    from podium.sources import html_dom
-
     out_schema = to_arrow_schema(PARSED)
     for batch in batches:
         cols = batch.to_pydict()
@@ -133,8 +132,28 @@ def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays(arrays, schema=out_schema)
 
 
+def _ship_parser() -> None:
+    """Send the parser's code with the task instead of importing it on executors.
+
+    Executors then need neither this package installed nor a particular
+    working directory.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(html_dom)
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Parse each page once: results-table rows, ruleset link, species list tables."""
+    """Parse each page once: results-table rows, ruleset link, species list tables.
+
+    Input batches to the Python workers are capped in bytes by
+    ``spark.sql.execution.arrow.maxBytesPerBatch``, so large pages do not
+    inflate a worker's memory beyond one batch.
+    """
+    _ship_parser()
     return pages.select("url", "kind", "fetched_at", "html").mapInArrow(_parse_batches, PARSED)
 
 
