@@ -317,3 +317,26 @@ def leaderboard_preset_diff(coded: DataFrame, documented: DataFrame) -> DataFram
     return a.join(b, "pokemon_id", "full").select(
         "pokemon_id", "greatness_coded", "greatness_documented", "rank_coded", "rank_documented", changed.alias("wins_changed")
     )
+
+
+def player_results(standings: DataFrame, tournaments: DataFrame, cfg: ScoringConfig = AS_CODED) -> DataFrame:
+    """Per player name: events entered, events won, top-8 finishes, best placement, formats played.
+
+    Standings hold one row per team member, so each (event, player) pair is
+    first reduced to one entry (map-side combined), and the per-player counts
+    are then plain sums over entries. Orphan events count as entries without
+    a format.
+    """
+    formats = tournaments.select("event_id", "format")
+    entries = (
+        standings.groupBy("event_id", "player_name")
+        .agg(F.min("placement").alias("placement"))
+        .join(formats, "event_id", "left")
+    )
+    return entries.groupBy("player_name").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.sum(F.when(F.col("placement") == 1, 1).otherwise(0)).cast("bigint").alias("wins"),
+        F.sum(F.when(F.col("placement") <= cfg.top_placement, 1).otherwise(0)).cast("bigint").alias("top8"),
+        F.min("placement").alias("best_placement"),
+        F.count_distinct("format").alias("formats"),
+    )

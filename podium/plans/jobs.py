@@ -463,3 +463,9 @@ def export_leaderboard_jdbc(
     return scoring.sort_leaderboard(
         back.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.RANKING.fields])
     )
+
+
+def player_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per player: events entered, wins, top-8 finishes, best placement and formats played."""
+    t = _clean(spark, base_dir)
+    return analytics.player_results(t.standings, t.tournaments)

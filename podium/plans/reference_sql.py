@@ -404,3 +404,15 @@ HAVING NOT coalesce(bool_or(status = 200 AND html IS NOT NULL), FALSE)"""
 ID_FROM_URL = r"""
 SELECT DISTINCT url, CAST(regexp_extract(url, '([0-9]+)/$', 1) AS BIGINT) AS event_id
 FROM crawl_pages WHERE regexp_full_match(url, 'https://results\.example/events/[0-9]+/')"""
+
+PLAYER_RESULTS = f"""{_CODED},
+entries AS (
+    SELECT s.event_id, s.player_name, min(s.placement) AS placement, any_value(t.format) AS format
+    FROM standings s LEFT JOIN tournaments t ON s.event_id = t.event_id
+    GROUP BY s.event_id, s.player_name
+)
+SELECT player_name, count(*) AS events,
+       CAST(sum(CASE WHEN placement = 1 THEN 1 ELSE 0 END) AS BIGINT) AS wins,
+       CAST(sum(CASE WHEN placement <= 8 THEN 1 ELSE 0 END) AS BIGINT) AS top8,
+       min(placement) AS best_placement, count(DISTINCT format) AS formats
+FROM entries GROUP BY player_name"""

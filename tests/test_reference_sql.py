@@ -70,6 +70,7 @@ CASES = {
     "page_scan": (jobs.page_scan, sql.PAGE_SCAN),
     "pages_to_refetch": (jobs.pages_to_refetch, sql.PAGES_TO_REFETCH),
     "id_from_url": (jobs.id_from_url, sql.ID_FROM_URL),
+    "player_results": (jobs.player_results, sql.PLAYER_RESULTS),
 }
 
 
