@@ -298,8 +298,13 @@ def extract_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def crawl_missing_detail_pages(spark: SparkSession, base_dir: str) -> DataFrame:
-    parsed = _parsed(spark, base_dir)
-    return pages.missing_detail_pages(pages.extract_tournaments(parsed), parsed)
+    """Indexed events of the crawl whose detail page has no usable fetch.
+
+    Only index pages are parsed; the detail pages are looked up by URL.
+    """
+    chosen = pages.page_scan(_crawl(spark, base_dir))
+    index_rows = pages.extract_tournaments(pages.parse_pages(chosen.where(F.col("kind") == "index")))
+    return pages.missing_detail_pages(index_rows, chosen)
 
 
 def union_standings(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -50,15 +50,24 @@ def usable(crawl: DataFrame) -> DataFrame:
     return crawl.where((F.col("status") == 200) & F.col("html").isNotNull())
 
 
+def parse_parallelism(spark: SparkSession) -> int:
+    """Partitions for page work: parsing is CPU-bound, so two tasks per core of the cluster."""
+    return max(2 * spark.sparkContext.defaultParallelism, 1)
+
+
 def page_scan(crawl: DataFrame) -> DataFrame:
     """The latest successful fetch (status 200, some html) of each URL, with its kind.
 
     Only successful fetches are ranked, and the row_number() = 1 filter lets
-    Spark drop older snapshots within each task before the shuffle.
+    Spark drop older snapshots within each task before the shuffle. The
+    shuffle hashes URLs into ``parse_parallelism`` partitions, which the
+    window reuses and which later spread the CPU-bound parsing over every
+    core (size-based coalescing would pack a few large pages into one task).
     """
     latest = Window.partitionBy("url").orderBy(F.col("fetched_at").desc(), F.col("html").desc())
     return (
         usable(crawl)
+        .repartition(parse_parallelism(crawl.sparkSession), "url")
         .withColumn("_rank", F.row_number().over(latest))
         .where(F.col("_rank") == 1)
         .select("url", page_kind("url").alias("kind"), "fetched_at", "html")
