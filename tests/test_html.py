@@ -149,3 +149,21 @@ def test_detail_ids_from_urls(spark):
     ]
     got = [tuple(r) for r in P.id_from_url(_crawl(spark, rows)).collect()]
     assert got == [("https://results.example/events/12/", 12)]
+
+
+def test_missing_detail_pages_are_named(spark, tmp_store):
+    from podium.operators.quality import ValidationError
+    from podium.plans.crawl import ingest_crawl
+
+    index = INDEX.replace("</tbody>", INDEX.split("<tbody>\n")[1].split("\n</tbody>")[0].replace('"/1"', '"/2"') + "\n</tbody>")
+    rows = [
+        ("https://results.example/events/?page=1", T0, 200, index),
+        ("https://results.example/events/1/", T0, 200, DETAIL),
+        ("https://results.example/events/2/", T0, 503, None),
+    ]
+    crawl = _crawl(spark, rows)
+    chosen = P.page_scan(crawl)
+    missing = P.missing_detail_pages(P.extract_tournaments(P.parse_pages(chosen)), chosen).collect()
+    assert [tuple(r) for r in missing] == [(2, "https://results.example/events/2/")]
+    with pytest.raises(ValidationError, match="events/2/"):
+        ingest_crawl(tmp_store, crawl)
