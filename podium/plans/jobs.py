@@ -32,8 +32,9 @@ from podium.sources.extracts import read_extracts, table_path
 from podium.streaming import crawl_stream
 
 
-def _store(spark: SparkSession, store: TableStore | None) -> TableStore:
-    return store if store is not None else default_store(spark)
+def _store(spark: SparkSession, store: TableStore | None, job: str) -> TableStore:
+    """The caller's store, else a default store of the job's own, so jobs never share tables by accident."""
+    return store if store is not None else default_store(spark, job)
 
 
 def _clean(spark: SparkSession, base_dir: str, cfg: ScoringConfig = AS_CODED) -> BaseTables:
@@ -102,19 +103,19 @@ def key_violations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def load_extracts(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
     """Validated full refresh of tournaments, standings and catalog; returns standings."""
-    return refresh_from_extracts(_store(spark, store), read_extracts(spark, base_dir)).standings
+    return refresh_from_extracts(_store(spark, store, "load_extracts"), read_extracts(spark, base_dir)).standings
 
 
 def full_refresh(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
     """Two refreshes in a row; returns the tournaments table read back after the second."""
-    target = _store(spark, store)
+    target = _store(spark, store, "full_refresh")
     refresh_from_extracts(target, read_extracts(spark, base_dir))
     return refresh_from_extracts(target, read_extracts(spark, base_dir)).tournaments
 
 
 def table_append(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
     """Append the clean tournaments twice, by column name, to an empty table; read it back."""
-    target = store if store is not None else default_store(spark, "appended")
+    target = _store(spark, store, "table_append")
     empty = spark.createDataFrame([], schemas.TOURNAMENTS)
     target.overwrite("tournaments", empty)
     rows = clean_tournaments(spark, base_dir)
@@ -231,7 +232,7 @@ def species_leaderboard(
     spark: SparkSession, base_dir: str, store: TableStore | None = None, cfg: ScoringConfig = AS_CODED
 ) -> DataFrame:
     """Refresh the base tables from the extracts, then rank species; returns the ranking."""
-    target = _store(spark, store)
+    target = _store(spark, store, "leaderboard_" + cfg.name)
     base = refresh_from_extracts(target, read_extracts(spark, base_dir), cfg)
     return rank_stored(target, base, cfg)
 
@@ -240,12 +241,11 @@ def species_leaderboard_documented(
     spark: SparkSession, base_dir: str, store: TableStore | None = None
 ) -> DataFrame:
     """The leaderboard under the documented weights and un-swapped win columns."""
-    target = store if store is not None else default_store(spark, "documented")
-    return species_leaderboard(spark, base_dir, target, AS_DOCUMENTED)
+    return species_leaderboard(spark, base_dir, store, AS_DOCUMENTED)
 
 
 def sort_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
-    return species_leaderboard(spark, base_dir)
+    return species_leaderboard(spark, base_dir, default_store(spark, "sort_leaderboard"))
 
 
 def leaderboard_stepwise(spark: SparkSession, base_dir: str, cfg: ScoringConfig = AS_CODED) -> DataFrame:
@@ -316,19 +316,19 @@ def union_standings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ingest_crawl(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
     """Validated full refresh of the base tables from the crawl; returns standings."""
-    target = store if store is not None else default_store(spark, "crawl")
+    target = _store(spark, store, "ingest_crawl")
     return crawl.ingest_crawl(target, _crawl(spark, base_dir)).standings
 
 
 def crawl_leaderboard(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
     """Crawl -> tournaments, standings, catalog and ranking tables; returns the ranking."""
-    target = store if store is not None else default_store(spark, "crawl")
+    target = _store(spark, store, "crawl_leaderboard")
     return crawl.crawl_leaderboard(target, _crawl(spark, base_dir))
 
 
 def incremental_crawl_upsert(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
     """Load the extracts, then merge the crawl into them; returns merged standings."""
-    target = store if store is not None else default_store(spark, "merged")
+    target = _store(spark, store, "incremental_crawl_upsert")
     refresh_from_extracts(target, read_extracts(spark, base_dir))
     return crawl.incremental_crawl_upsert(target, _crawl(spark, base_dir)).standings
 
@@ -462,7 +462,7 @@ def export_leaderboard_jdbc(
 ) -> DataFrame:
     """Rank species, replace the database table's rows with the ranking, and read it back."""
     db = target if target is not None else jdbc_target(spark)
-    ranking = species_leaderboard(spark, base_dir)
+    ranking = species_leaderboard(spark, base_dir, default_store(spark, "export_leaderboard_jdbc"))
     db.overwrite(table, ranking)
     back = db.read(table)
     return scoring.sort_leaderboard(
