@@ -167,3 +167,15 @@ def test_missing_detail_pages_are_named(spark, tmp_store):
     assert [tuple(r) for r in missing] == [(2, "https://results.example/events/2/")]
     with pytest.raises(ValidationError, match="events/2/"):
         ingest_crawl(tmp_store, crawl)
+
+
+def test_union_keeps_both_batches_and_duplicates(spark):
+    from podium.operators import clean
+
+    old = spark.createDataFrame([(1, "1", "p", "X", ["Arbo"], 0), (1, "1", "p", "X", ["Arbo"], 0)], schemas.EVENT_STANDINGS)
+    parsed = _parsed(spark, [("https://results.example/events/1/", T0, 200, DETAIL)])
+    new = P.extract_standings(parsed)
+    rows = clean.union_standings(old, new).collect()
+    assert len(rows) == 3 and sum(1 for r in rows if r.country == "X") == 2
+    empty = spark.createDataFrame([], schemas.EVENT_STANDINGS)
+    assert clean.union_standings(empty, empty).count() == 0
