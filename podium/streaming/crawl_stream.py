@@ -4,13 +4,15 @@ Fetches arrive as new files of a crawl table. Each micro-batch:
 
 1. keeps the latest usable fetch of each URL in the batch and parses those
    pages (each page is parsed once, when it arrives);
-2. merges them into the parsed-page state, a Parquet table bucketed by a hash
-   of the URL: only the buckets the batch touches are read and rewritten
-   (dynamic partition overwrite), and a newer fetch of a URL replaces the
-   older one while an older, late-arriving fetch is ignored;
-3. rebuilds the tournaments, standings and catalog tables from the state and
-   publishes them (validated before writing). Events whose detail page has not
-   arrived yet are held back instead of failing the stream.
+2. merges them into the parsed-page state, a Parquet table partitioned by
+   page kind and a hash of the URL: only the buckets the batch touches are read
+   and rewritten (dynamic partition overwrite), and a newer fetch of a URL
+   replaces the older one while an older, late-arriving fetch is ignored;
+3. recomputes the standings of the events whose detail page changed, keeps the
+   stored standings of all other events, rebuilds tournaments and catalog from
+   the state's index and species pages, and publishes them (validated before
+   writing). Events whose detail page has not arrived yet are held back
+   instead of failing the stream.
 
 Progress lives in the stream's checkpoint folder, and every batch rewrites its
 outputs from the state, so a batch replayed after a failure, a stop or a
@@ -25,6 +27,9 @@ from pyspark.sql import functions as F
 
 from podium import schemas
 from podium.config import AS_CODED, ScoringConfig
+from podium.functions.columns import detail_event_id
+from podium.operators.clean import standings_table
+from podium.operators.quality import KEY_COLLISION
 from podium.plans.crawl import tables_from_parsed
 from podium.plans.leaderboard import leaderboard
 from podium.plans.refresh import BASE_KEYS, materialise, publish
@@ -55,15 +60,18 @@ def _bucket() -> F.Column:
     return F.pmod(F.xxhash64("url"), F.lit(STATE_BUCKETS)).cast("int")
 
 
-def merge_parsed_state(store: ParquetStore, parsed_new: DataFrame) -> None:
-    """Merge newly parsed pages into the bucketed state, rewriting only touched buckets."""
+def merge_parsed_state(store: ParquetStore, parsed_new: DataFrame) -> DataFrame:
+    """Merge newly parsed pages into the state, rewriting only touched buckets.
+
+    Returns the pages of the batch that became the latest fetch of their URL.
+    """
     new = parsed_new.withColumn("bucket", _bucket())
     if not store.exists(STATE_TABLE):
-        new.write.partitionBy("bucket").mode("overwrite").parquet(store.path(STATE_TABLE))
-        return
+        new.write.partitionBy("kind", "bucket").mode("overwrite").parquet(store.path(STATE_TABLE))
+        return parsed_new
     touched = [r["bucket"] for r in new.select("bucket").distinct().collect()]
     if not touched:
-        return
+        return parsed_new
     old = store.read(STATE_TABLE).where(F.col("bucket").isin(touched))
     newest = new.groupBy("url").agg(F.max("fetched_at").alias("_new_at"))
     kept_old = old.join(newest, "url", "left").where(
@@ -73,13 +81,33 @@ def merge_parsed_state(store: ParquetStore, parsed_new: DataFrame) -> None:
     kept_new = new.join(latest_old, "url", "left").where(
         F.col("_old_at").isNull() | (F.col("fetched_at") >= F.col("_old_at"))
     ).drop("_old_at")
-    merged = materialise({"state": kept_old.unionByName(kept_new)})["state"]
+    staged = materialise({"state": kept_old.unionByName(kept_new), "accepted": kept_new})
     (
-        merged.write.partitionBy("bucket")
+        staged["state"].write.partitionBy("kind", "bucket")
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .parquet(store.path(STATE_TABLE))
     )
+    return staged["accepted"].drop("bucket")
+
+
+def current_standings(store: ParquetStore, state: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The standings after a batch: recomputed only for events whose detail page changed.
+
+    An event's standings depend on its detail page alone, so the stored rows of
+    every other event are kept as they are.
+    """
+    if not store.exists("standings"):
+        return standings_table(P.extract_standings(state))
+    changed = accepted.where(F.col("kind") == "detail")
+    fresh = standings_table(P.extract_standings(changed))
+    changed_events = changed.select(detail_event_id("url").alias("event_id"))
+    kept = (
+        store.read("standings")
+        .join(changed_events, "event_id", "left_anti")
+        .withColumn(KEY_COLLISION, F.lit(False))
+    )
+    return kept.unionByName(fresh)
 
 
 def process_batch(
@@ -87,12 +115,18 @@ def process_batch(
 ) -> None:
     """One micro-batch: parse the batch's pages, merge them, republish the tables."""
     parsed_new = materialise({"parsed": P.parse_pages(P.page_scan(batch))})["parsed"]
-    merge_parsed_state(store, parsed_new)
+    accepted = merge_parsed_state(store, parsed_new)
     if not store.exists(STATE_TABLE):
         return
     state = store.read(STATE_TABLE).drop("bucket")
     t = tables_from_parsed(state, cfg, strict=False)
-    staged = materialise({"tournaments": t.tournaments, "standings": t.standings, "catalog": t.catalog})
+    staged = materialise(
+        {
+            "tournaments": t.tournaments,
+            "standings": current_standings(store, state, accepted),
+            "catalog": t.catalog,
+        }
+    )
     tables = dict(staged)
     keys = dict(BASE_KEYS)
     if with_ranking:
