@@ -20,7 +20,7 @@ def test_upsert_replaces_events_and_species(spark, tmp_store):
     stored = load_extracts(tmp_store, extracts(spark))
     before = {n: _bag(getattr(stored, n)) for n in ("tournaments", "standings", "catalog")}
 
-    # A new crawl re-reports event 3 with a different result, adds event 8 and renames species 152.
+    # A made-up new crawl: it re-reports event 3 with a different result, adds event 8 and renames species 152.
     new_events = [(3, "US Nationals", "VGC 2015"), (8, "Lima Regional", "VGC 2016")]
     new_standings = [(3, "1", "p9", ["Coro"]), (8, "1", "p1", ["Arbo", "Gale"])]
     new_species = [(152, "Brixx", "Rock", None, "152b.png"), (999, "Newt", "Bug", None, "999.png")]
