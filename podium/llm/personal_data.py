@@ -155,7 +155,7 @@ def revealing_terms(documents: DataFrame, near: DataFrame) -> DataFrame:
 
 
 def found_personal_data(documents: DataFrame) -> DataFrame:
-    """Add ``spans`` to every row: structs of kind, start, end and disclosure, by kind and start.
+    """Add ``spans`` to every row of (doc_id, text) and other columns: structs of kind, start, end and disclosure, by kind and start.
 
     Kinds below ``len(KINDS)`` are identifiers, the next one revealing terms.
     Rows equal in doc_id and text have equal spans. A null text is searched as
@@ -183,7 +183,7 @@ def sanitised(documents: DataFrame) -> DataFrame:
     null; columns other than text pass through.
     """
     names = F.array(*(F.lit(f"[{kind.name}]") for kind in KINDS))
-    found = found_personal_data(documents.withColumn("_null", F.col("text").isNull()).drop("spans"))
+    found = found_personal_data(documents.select("doc_id", "text", F.struct(*documents.columns).alias("row"))).withColumn("text", F.coalesce("text", F.lit("")))
 
     def replace(done: Column, span: Column) -> Column:
         general = F.when(F.substr("text", span["start"] + 1, span["end"] - span["start"]).rlike("[0-9]"), "[number]").otherwise("[word]")
@@ -194,8 +194,8 @@ def sanitised(documents: DataFrame) -> DataFrame:
     ordered = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"], s["end"], s["kind"], s["disclosure"])))
     spans = F.transform(ordered, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"), s["disclosure"].alias("disclosure")))
     done = F.aggregate(spans, F.struct(F.lit("").alias("text"), F.lit(0).alias("end")), replace, lambda d: F.concat(d["text"], F.substr("text", d["end"] + 1, F.length("text"))))
-    text = F.when(F.col("_null"), None).when(F.size("spans") == 0, F.col("text")).otherwise(done)
-    return found.withColumn("text", text).select(*documents.columns)
+    text = F.when(F.size("spans") == 0, F.col("row.text")).otherwise(done)
+    return found.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
 def personal_data_report(documents: DataFrame) -> DataFrame:
