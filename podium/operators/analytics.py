@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from podium.config import AS_CODED, ScoringConfig
 from podium.functions.columns import parse_int, tenths_to_score, tier_of
-from podium.operators.matching import affix_pairs, bounded_broadcast, credit_species
+from podium.operators.matching import affix_pairs, credit_species
+from podium.sinks.store import ensure_checkpoint_dir
 from podium.operators.scoring import event_tiers, name_multiplicity
 
 # Relative standard deviation of the distinct-player sketches (about 1 %,
@@ -85,7 +86,7 @@ def top_species_per_format(usage: DataFrame, catalog: DataFrame, k: int = 10) ->
     """
     by_use = Window.partitionBy("format").orderBy(F.col("using").desc())
     ranked = usage.withColumn("rank", F.rank().over(by_use).cast("int")).where(F.col("rank") <= k)
-    names = bounded_broadcast(catalog.select("pokemon_id", "pokemon_name"))
+    names = catalog.select("pokemon_id", "pokemon_name")
     return ranked.join(names, "pokemon_id", "left").select(
         "format", "rank", "pokemon_id", "pokemon_name", "using", "usage_share"
     )
@@ -282,9 +283,11 @@ def positions(df: DataFrame, order: list[Column], name: str = "position") -> Dat
     """Add 1-based positions in ``order`` without gathering the rows in one task.
 
     The rows are range-partitioned by the order; each partition numbers its
-    own rows, and a tiny table of per-partition counts gives the offsets.
+    own rows, and a tiny table of per-partition counts gives the offsets. Both
+    read one materialised copy, since a second run may cut the ranges elsewhere.
     """
-    ranged = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

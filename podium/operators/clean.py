@@ -94,6 +94,12 @@ def clean_standings(event_standings: DataFrame) -> DataFrame:
     return cast_placement(clean_standings_text(event_standings))
 
 
+def with_members(event_standings: DataFrame) -> DataFrame:
+    """Entries that keep a member once blank ones are dropped; an empty or NULL team keeps a NULL one."""
+    kept = F.exists("team", lambda member: not_equal_null_safe(member, ""))
+    return event_standings.where(F.coalesce(F.size("team") < 1, F.lit(True)) | kept)
+
+
 def standings_table(event_standings: DataFrame) -> DataFrame:
     """The standings table in a single aggregation, ready for validation.
 
@@ -104,7 +110,7 @@ def standings_table(event_standings: DataFrame) -> DataFrame:
     key check therefore cost one shuffle of the exploded standings instead of
     two. Its rows equal ``clean_standings`` whenever the key holds.
     """
-    typed = with_strict_int(event_standings, "placement", "_placement", "placement")
+    typed = with_strict_int(with_members(event_standings), "placement", "_placement", "placement")
     members = typed.select(
         "event_id",
         "row_pos",
@@ -139,7 +145,7 @@ def member_names(event_standings: DataFrame) -> DataFrame:
     placement texts are still checked, as loading the standings would.
     """
     bad = F.concat(F.lit("placement: not an integer: '"), F.coalesce(F.col("placement"), F.lit("NULL")), F.lit("'"))
-    checked = event_standings.where(F.when(parse_int("placement").isNull(), F.raise_error(bad)).otherwise(F.lit(True)))
+    checked = with_members(event_standings).where(F.when(parse_int("placement").isNull(), F.raise_error(bad)).otherwise(F.lit(True)))
     return (
         checked.select(F.explode("team").alias("raw_name"))
         .where(F.col("raw_name").isNotNull() & (F.col("raw_name") != ""))
@@ -193,7 +199,9 @@ def drop_blank_rulesets(with_ruleset: DataFrame) -> DataFrame:
 
 def map_ruleset(with_ruleset: DataFrame, cfg: ScoringConfig = AS_CODED) -> DataFrame:
     """Add format from the exact label table; an unknown or NULL label stops the job."""
-    return with_ruleset.withColumn("format", lookup_or_fail("ruleset", cfg.ruleset_formats, "ruleset label"))
+    mapped = with_ruleset.withColumn("format", lookup_or_fail("ruleset", cfg.ruleset_formats, "ruleset label"))
+    # as a filter the check also runs where the format is not used
+    return mapped.where(F.col("format").isNotNull())
 
 
 def rulesets_to_formats(event_rulesets: DataFrame, cfg: ScoringConfig = AS_CODED) -> DataFrame:

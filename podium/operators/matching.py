@@ -15,21 +15,6 @@ from pyspark.sql import functions as F
 
 from podium.functions.columns import col
 
-# Broadcast the catalog side only when it is proven to hold at most this many
-# rows; a larger catalog is shuffle-joined instead.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` if ``df`` has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The bound is checked by counting at most ``max_rows + 1`` rows, so the
-    check itself stays cheap whatever the table's size.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def affix_keys(name: str | Column) -> Column:
     """Distinct word runs of a name that begin at its first word or end at its last.
 
@@ -55,7 +40,7 @@ def affix_pairs(raw_names: DataFrame, catalog: DataFrame, name_col: str = "raw_n
         .withColumn("_keys", affix_keys(name_col))
         .select(F.col(name_col).alias("raw_name"), F.explode("_keys").alias("_key"))
     )
-    species = bounded_broadcast(
+    species = (
         catalog.where(F.col("pokemon_name").isNotNull()).select(
             "pokemon_id", F.col("pokemon_name").alias("species_name")
         )
@@ -72,7 +57,7 @@ def credit_species(rows: DataFrame, catalog: DataFrame, name_col: str = "pokemon
     already one row per name (an aggregate) the match needs no second pass
     over its input. Rows whose name credits nothing are dropped.
     """
-    species = bounded_broadcast(
+    species = (
         catalog.where(F.col("pokemon_name").isNotNull()).select(
             "pokemon_id", F.col("pokemon_name").alias("species_name")
         )
@@ -104,7 +89,7 @@ def catalog_name_counts(catalog: DataFrame) -> DataFrame:
 
 def lookup_catalog_exact(scored: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each scored raw name with every catalog row of exactly its name (or one NULL row)."""
-    c = bounded_broadcast(catalog.select("pokemon_id", "pokemon_name", "type_1", "type_2"))
+    c = catalog.select("pokemon_id", "pokemon_name", "type_1", "type_2")
     return scored.join(c, "pokemon_name", "left").select(
         "pokemon_id", "pokemon_name", "greatness_metric", "type_1", "type_2", "longevity"
     )

@@ -25,7 +25,6 @@ from podium.functions.columns import (
 )
 from podium.operators.matching import (
     affix_pairs,
-    bounded_broadcast,
     catalog_name_counts,
     lookup_catalog_exact,
 )
@@ -72,10 +71,15 @@ def attach_longevity(joined: DataFrame, longevity_df: DataFrame) -> DataFrame:
     )
 
 
-def appearance_counts(with_longevity: DataFrame) -> DataFrame:
-    """Rows per (raw name, placement type, tier, format, longevity); NULLs group together."""
-    return with_longevity.groupBy("pokemon_name", "placement_type", "event_type", "format", "longevity").agg(
-        F.count(F.lit(1)).alias("n")
+def appearance_counts(joined: DataFrame) -> DataFrame:
+    """Rows per (raw name, placement type, tier, format), with the name's longevity; NULLs group together.
+
+    The rows are counted first: longevity follows from the counts, and a name on
+    many teams is joined as a few groups.
+    """
+    counts = joined.groupBy("pokemon_name", "placement_type", "event_type", "format").agg(F.count(F.lit(1)).alias("n"))
+    return counts.join(longevity(counts), "pokemon_name", "left").select(
+        "pokemon_name", "placement_type", "event_type", "format", "longevity", "n"
     )
 
 
@@ -162,7 +166,7 @@ def score_by_species(lookup: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     names = lookup.select(F.col("pokemon_name").alias("raw_name")).distinct()
     pairs = affix_pairs(names, catalog)
-    species = bounded_broadcast(catalog.select("pokemon_id", "pokemon_name", "type_1", "type_2"))
+    species = catalog.select("pokemon_id", "pokemon_name", "type_1", "type_2")
     credited = (
         lookup.select(F.col("pokemon_name").alias("raw_name"), "greatness_metric", "longevity")
         .join(pairs, "raw_name", "left")
@@ -220,8 +224,7 @@ def sort_leaderboard(ranking: DataFrame) -> DataFrame:
 def scored_names_stepwise(standings: DataFrame, tournaments: DataFrame, cfg: ScoringConfig) -> tuple[DataFrame, DataFrame]:
     """(drop_unscored, pivot_wins) built step by step."""
     joined = join_standings_tournaments(standings, tournaments, cfg)
-    with_l = attach_longevity(joined, longevity(joined))
-    by_name = score_by_name(weighted_score(assign_weights(appearance_counts(with_l), cfg)))
+    by_name = score_by_name(weighted_score(assign_weights(appearance_counts(joined), cfg)))
     return drop_unscored(by_name), pivot_wins(wins_by_tier(joined), cfg)
 
 

@@ -68,13 +68,14 @@ def ingest_crawl(store: TableStore, crawl: DataFrame, cfg: ScoringConfig = AS_CO
 def crawl_leaderboard(store: TableStore, crawl: DataFrame, cfg: ScoringConfig = AS_CODED) -> DataFrame:
     """Crawl -> validated base tables and ranking, all four validated before any write."""
     t = clean_crawl(crawl, cfg)
-    staged = materialise({"tournaments": t.tournaments, "standings": t.standings, "catalog": t.catalog})
+    tables = {"tournaments": t.tournaments, "standings": t.standings, "catalog": t.catalog}
+    staged = {name: store.stage(name, df) for name, df in tables.items()}
     ranking = leaderboard(staged["standings"], staged["tournaments"], staged["catalog"], cfg)
     written = publish(
         store,
         {**staged, "ranking": ranking},
         {**BASE_KEYS, "ranking": schemas.RANKING_KEY},
-        already_materialised=list(staged),
+        already_staged=list(staged),
     )
     return written["ranking"].orderBy(F.col("greatness_metric").desc(), F.col("pokemon_id"))
 
@@ -107,8 +108,7 @@ def merge_base_tables(stored: BaseTables, fresh: BaseTables) -> BaseTables:
 def incremental_crawl_upsert(store: TableStore, crawl: DataFrame, cfg: ScoringConfig = AS_CODED) -> BaseTables:
     """Merge a crawl into the stored base tables; validated before anything is written.
 
-    The merged tables are checkpointed before the overwrite, so the stored
-    tables they were read from can be replaced safely. Merging the same crawl
+    The merged tables are written beside the stored ones they are read from. Merging the same crawl
     again changes nothing.
     """
     stored = BaseTables(store.read("tournaments"), store.read("standings"), store.read("catalog"))

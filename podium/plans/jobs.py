@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium import schemas
-from podium.config import AS_CODED, AS_DOCUMENTED, ScoringConfig
+from podium.config import AS_CODED, AS_DOCUMENTED, ScoringConfig, preset
 from podium.operators import analytics, clean, quality, scoring
 from podium.operators import matching
 from podium.plans import crawl
@@ -78,11 +78,17 @@ def event_urls(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def clean_tournaments(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _clean(spark, base_dir).tournaments
+    """The clean tournaments; a NULL or repeated event_id stops the job."""
+    tournaments = _clean(spark, base_dir).tournaments
+    quality.assert_keys({"tournaments": (tournaments, schemas.TOURNAMENTS_KEY)})
+    return tournaments
 
 
 def clean_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _clean(spark, base_dir).catalog
+    """The clean catalog; a NULL or repeated pokemon_id stops the job."""
+    catalog = _clean(spark, base_dir).catalog
+    quality.assert_keys({"catalog": (catalog, schemas.CATALOG_KEY)})
+    return catalog
 
 
 def sort_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -114,10 +120,13 @@ def full_refresh(spark: SparkSession, base_dir: str, store: TableStore | None =
 
 
 def table_append(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Append the clean tournaments twice, by column name, to an empty table; read it back."""
+    """Append the clean tournaments twice, by column name, and read the table back.
+
+    Rows of a caller's table stay; the job's own table starts empty.
+    """
     target = _store(spark, store, "table_append")
-    empty = spark.createDataFrame([], schemas.TOURNAMENTS)
-    target.overwrite("tournaments", empty)
+    if store is None or not target.exists("tournaments"):
+        target.overwrite("tournaments", spark.createDataFrame([], schemas.TOURNAMENTS))
     rows = clean_tournaments(spark, base_dir)
     # Columns deliberately out of the table's order: the append matches names.
     shuffled = rows.select(*reversed(rows.columns))
@@ -154,7 +163,7 @@ def attach_longevity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def appearance_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return scoring.appearance_counts(attach_longevity(spark, base_dir))
+    return scoring.appearance_counts(join_standings_tournaments(spark, base_dir))
 
 
 def assign_weights(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -229,9 +238,13 @@ def rank_stored(store: TableStore, base: BaseTables, cfg: ScoringConfig = AS_COD
 
 
 def species_leaderboard(
-    spark: SparkSession, base_dir: str, store: TableStore | None = None, cfg: ScoringConfig = AS_CODED
+    spark: SparkSession, base_dir: str, store: TableStore | None = None, cfg: ScoringConfig | None = None
 ) -> DataFrame:
-    """Refresh the base tables from the extracts, then rank species; returns the ranking."""
+    """Refresh the base tables from the extracts, then rank species; returns the ranking.
+
+    Without ``cfg``, the session setting ``spark.podium.scoring.preset`` names the preset.
+    """
+    cfg = cfg or preset(spark.conf.get("spark.podium.scoring.preset", AS_CODED.name))
     target = _store(spark, store, "leaderboard_" + cfg.name)
     base = refresh_from_extracts(target, read_extracts(spark, base_dir), cfg)
     return rank_stored(target, base, cfg)
@@ -248,12 +261,6 @@ def sort_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
     return species_leaderboard(spark, base_dir, default_store(spark, "sort_leaderboard"))
 
 
-def leaderboard_stepwise(spark: SparkSession, base_dir: str, cfg: ScoringConfig = AS_CODED) -> DataFrame:
-    """The ranking composed step by step, without writing anything."""
-    t = _clean(spark, base_dir, cfg)
-    return scoring.leaderboard_stepwise(t.standings, t.tournaments, t.catalog, cfg)
-
-
 # --- crawl jobs ---------------------------------------------------------------------
 
 
@@ -261,8 +268,9 @@ def _crawl(spark: SparkSession, base_dir: str) -> DataFrame:
     return pages.read_crawl(spark, table_path(base_dir, "crawl_pages"))
 
 
-def _parsed(spark: SparkSession, base_dir: str) -> DataFrame:
-    return pages.parse_pages(pages.page_scan(_crawl(spark, base_dir)))
+def _parsed(spark: SparkSession, base_dir: str, *kinds: str) -> DataFrame:
+    """The parsed pages of the given kinds; others are not parsed."""
+    return pages.parse_pages(pages.page_scan(_crawl(spark, base_dir)).where(F.col("kind").isin(*kinds)))
 
 
 def page_scan(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -278,23 +286,23 @@ def id_from_url(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def html_table_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return pages.html_table_rows(_parsed(spark, base_dir))
+    return pages.html_table_rows(_parsed(spark, base_dir, "index", "detail"))
 
 
 def extract_tournaments(spark: SparkSession, base_dir: str) -> DataFrame:
-    return pages.extract_tournaments(_parsed(spark, base_dir))
+    return pages.extract_tournaments(_parsed(spark, base_dir, "index"))
 
 
 def extract_standings(spark: SparkSession, base_dir: str) -> DataFrame:
-    return pages.extract_standings(_parsed(spark, base_dir))
+    return pages.extract_standings(_parsed(spark, base_dir, "detail"))
 
 
 def extract_ruleset(spark: SparkSession, base_dir: str) -> DataFrame:
-    return pages.extract_ruleset(_parsed(spark, base_dir))
+    return pages.extract_ruleset(_parsed(spark, base_dir, "detail"))
 
 
 def extract_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
-    return pages.extract_catalog(_parsed(spark, base_dir))
+    return pages.extract_catalog(_parsed(spark, base_dir, "species"))
 
 
 def crawl_missing_detail_pages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -310,7 +318,7 @@ def crawl_missing_detail_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 def union_standings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The extracted standings followed by the standings of a crawl, duplicates kept."""
     return clean.union_standings(
-        read_extracts(spark, base_dir).event_standings, pages.extract_standings(_parsed(spark, base_dir))
+        read_extracts(spark, base_dir).event_standings, pages.extract_standings(_parsed(spark, base_dir, "detail"))
     )
 
 

@@ -67,17 +67,6 @@ tournaments AS (
 _CATALOG_CTES = """
 catalog AS (SELECT pokemon_id, name AS pokemon_name, type_1, type_2, img_url FROM species)"""
 
-_TIER_CASE = """CASE WHEN lower(event_name) LIKE '%world%' THEN 'world'
-         WHEN lower(event_name) LIKE '%international%' THEN 'international'
-         WHEN lower(event_name) LIKE '%national%' THEN 'national'
-         WHEN lower(event_name) LIKE '%regional%' THEN 'regional'
-         WHEN lower(event_name) LIKE '%special%' THEN 'special'
-         ELSE 'other' END"""
-
-_PLACEMENT_CASE = """CASE WHEN placement = 1 THEN 'winner' WHEN placement = 2 THEN 'runner-up'
-         WHEN placement <= 8 THEN 'top8' ELSE 'other' END"""
-
-
 def _matches(raw: str, species: str) -> str:
     return (
         f"({raw} = {species} OR ends_with({raw}, ' ' || {species}) "
@@ -85,112 +74,65 @@ def _matches(raw: str, species: str) -> str:
     )
 
 
-def _weight_case(cfg: ScoringConfig) -> str:
-    whens = " ".join(f"WHEN {_quote(t)} THEN {w}" for t, w in cfg.tier_weights)
-    return f"CASE event_type {whens} ELSE {cfg.default_weight} END"
+def _values(rows) -> str:
+    """A VALUES list of (text or number, ...) rows."""
+    return "VALUES " + ", ".join("(" + ", ".join(_quote(x) if isinstance(x, str) else str(x) for x in row) + ")" for row in rows)
 
 
-def _win_sums(cfg: ScoringConfig, value: str) -> str:
-    parts = []
-    for column in WIN_COLUMNS:
-        tiers = [t for t, c in cfg.win_columns if c == column]
-        cond = " OR ".join(f"event_type = {_quote(t)}" for t in tiers) or "FALSE"
-        parts.append(f"CAST(sum(CASE WHEN {cond} THEN {value} ELSE 0 END) AS BIGINT) AS {column}")
-    return ",\n           ".join(parts)
+def facts(cfg: ScoringConfig) -> str:
+    """The clean tables, one row per appearance with all that it is worth, and one row per scored name.
 
-
-def scoring_ctes(cfg: ScoringConfig) -> str:
-    """All CTEs from the raw tables up to the final ranking, for one preset."""
-    summed_wins = ", ".join(f"CAST(sum(p.{c}) AS BIGINT) AS {c}" for c in WIN_COLUMNS)
-    filled = ", ".join(f"coalesce(s.{c}, 0) AS {c}" for c in WIN_COLUMNS)
+    Tiers, placement bands and generations are small tables that the facts are joined to.
+    """
+    columns = dict(cfg.win_columns)
+    weights = dict(cfg.tier_weights)
+    tiers = [(tier, n, weights.get(tier, cfg.default_weight), columns[tier]) for n, tier in enumerate([*cfg.tier_keywords, "other"])]
+    points = dict(cfg.placement_points)
+    ranges = [("winner", 1, 1), ("runner-up", 2, 2), ("top8", 3, 8), ("top8", -(2**31), 0), ("other", 9, 2**31 - 1)]
+    bands = [(band, low, high, points.get(band, 0)) for band, low, high in ranges]
+    won = ", ".join(f"count(*) FILTER (WHERE placement = 1 AND wins = '{c}') AS {c}" for c in WIN_COLUMNS)
     return f"""WITH {_STANDINGS_CTES},
 {_TOURNAMENT_CTES},
 {_CATALOG_CTES},
-tiers AS (SELECT event_id, event_name, {_TIER_CASE} AS event_type, format FROM tournaments),
-placements AS (
-    SELECT event_id, placement, player_name, pokemon_name, {_PLACEMENT_CASE} AS placement_type FROM standings
-),
-joined AS (
-    SELECT p.event_id, p.placement, p.player_name, p.pokemon_name, p.placement_type, t.event_type, t.format
-    FROM placements p LEFT JOIN tiers t ON p.event_id = t.event_id
-),
-longevity AS (
-    SELECT pokemon_name, count(DISTINCT format) AS longevity FROM joined
-    WHERE placement_type <> 'other' GROUP BY pokemon_name
-),
-with_longevity AS (
-    SELECT j.*, l.longevity FROM joined j LEFT JOIN longevity l ON j.pokemon_name = l.pokemon_name
-),
-counts AS (
-    SELECT pokemon_name, placement_type, event_type, format, longevity, count(*) AS n
-    FROM with_longevity GROUP BY pokemon_name, placement_type, event_type, format, longevity
-),
-weights AS (
-    SELECT *, {_weight_case(cfg)} AS event_type_multiplier,
-           CASE placement_type WHEN 'winner' THEN 7 WHEN 'runner-up' THEN 4 WHEN 'top8' THEN 1 ELSE 0 END
-               AS placement_type_points
-    FROM counts
-),
-scored AS (
-    SELECT pokemon_name, placement_type, event_type, format,
-           CAST(CAST(event_type_multiplier * placement_type_points * n * (10 + longevity) AS DECIMAL(20, 0)) * 0.1
-                AS DECIMAL(20, 2)) AS greatness_metric,
-           longevity
-    FROM weights
-),
-by_name AS (
-    SELECT pokemon_name, CAST(sum(greatness_metric) AS DECIMAL(20, 2)) AS greatness_metric,
-           min(longevity) AS longevity
-    FROM scored GROUP BY pokemon_name
+tier_words(event_type, priority, weight, wins) AS ({_values(tiers)}),
+bands(placement_type, low, high, points) AS ({_values(bands)}),
+generations(last_id) AS ({_values((n,) for n in cfg.generation_bounds)}),
+events AS (
+    SELECT t.event_id, t.format, coalesce(arg_min(w.event_type, w.priority), 'other') AS event_type
+    FROM tournaments t LEFT JOIN tier_words w ON contains(lower(t.event_name), w.event_type) GROUP BY t.event_id, t.format
 ),
-scored_names AS (SELECT * FROM by_name WHERE greatness_metric IS NOT NULL),
-lookup AS (
-    SELECT c.pokemon_id, r.pokemon_name, r.greatness_metric, c.type_1, c.type_2, r.longevity
-    FROM scored_names r LEFT JOIN catalog c ON r.pokemon_name = c.pokemon_name
+appearances AS (
+    SELECT s.*, b.placement_type, e.event_type, e.format, b.points * coalesce(w.weight, {cfg.default_weight}) AS worth, w.wins
+    FROM standings s
+    JOIN bands b ON s.placement BETWEEN b.low AND b.high
+    LEFT JOIN events e ON e.event_id = s.event_id
+    LEFT JOIN tier_words w ON w.event_type = e.event_type
 ),
-species_scores AS (
-    SELECT c.pokemon_id, c.pokemon_name, c.type_1, c.type_2,
-           CAST(sum(l.greatness_metric) AS DECIMAL(20, 2)) AS greatness_metric, max(l.longevity) AS longevity
-    FROM lookup l LEFT JOIN catalog c ON {_matches("l.pokemon_name", "c.pokemon_name")}
-    GROUP BY c.pokemon_id, c.pokemon_name, c.type_1, c.type_2
-),
-wins AS (
-    SELECT pokemon_name, event_type, count(*) AS times_won FROM joined WHERE placement = 1
-    GROUP BY pokemon_name, event_type
-),
-pivoted AS (
-    SELECT pokemon_name,
-           {_win_sums(cfg, "times_won")}
-    FROM wins GROUP BY pokemon_name
-),
-species_wins AS (
-    SELECT c.pokemon_id, c.pokemon_name, {summed_wins}
-    FROM pivoted p LEFT JOIN catalog c ON {_matches("p.pokemon_name", "c.pokemon_name")}
-    GROUP BY c.pokemon_id, c.pokemon_name
-),
-with_wins AS (
-    SELECT s.pokemon_id, s.pokemon_name, s.type_1, s.type_2, s.greatness_metric, s.longevity,
-           {", ".join(f"w.{c}" for c in WIN_COLUMNS)}
-    FROM species_scores s LEFT JOIN species_wins w ON s.pokemon_id = w.pokemon_id
-),
-filled AS (
-    SELECT s.pokemon_id, s.pokemon_name, s.type_1, s.type_2, s.greatness_metric, s.longevity, {filled}
-    FROM with_wins s
-),
-ranking AS (
-    SELECT f.pokemon_id, f.pokemon_name, f.type_1, f.type_2, f.greatness_metric,
-           CASE WHEN f.pokemon_id IS NULL THEN NULL WHEN f.pokemon_id <= 151 THEN 1 WHEN f.pokemon_id <= 251 THEN 2
-                WHEN f.pokemon_id <= 386 THEN 3 WHEN f.pokemon_id <= 493 THEN 4 WHEN f.pokemon_id <= 649 THEN 5
-                WHEN f.pokemon_id <= 721 THEN 6 WHEN f.pokemon_id <= 809 THEN 7 WHEN f.pokemon_id <= 905 THEN 8
-                ELSE 9 END AS gen,
-           f.longevity, {", ".join(f"f.{c}" for c in WIN_COLUMNS)}, c.img_url
-    FROM filled f LEFT JOIN catalog c ON f.pokemon_id = c.pokemon_id
-    WHERE f.pokemon_id IS NOT NULL
+names AS (
+    SELECT pokemon_name, count(DISTINCT format) FILTER (WHERE placement <= 8) AS longevity,
+           CAST(sum(worth) * (10 + count(DISTINCT format) FILTER (WHERE placement <= 8)) / 10.0 AS DECIMAL(20, 2)) AS greatness_metric,
+           {won}
+    FROM appearances WHERE pokemon_name IS NOT NULL GROUP BY pokemon_name HAVING min(placement) <= 8
 )
 """
 
 
-_CODED = scoring_ctes(AS_CODED)
+def ranking(cfg: ScoringConfig) -> str:
+    """The ranking in one aggregation over the names that credit each species."""
+    won = ", ".join(f"CAST(sum(n.{c}) AS BIGINT) AS {c}" for c in WIN_COLUMNS)
+    return f"""{facts(cfg)}
+SELECT c.pokemon_id, c.pokemon_name, c.type_1, c.type_2,
+       CAST(sum(n.greatness_metric * greatest(1, (SELECT count(*) FROM catalog k WHERE k.pokemon_name = n.pokemon_name)))
+            AS DECIMAL(20, 2)) AS greatness_metric,
+       CAST(1 + (SELECT count(*) FROM generations g WHERE g.last_id < c.pokemon_id) AS INTEGER) AS gen,
+       max(n.longevity) AS longevity, {won}, c.img_url
+FROM catalog c JOIN names n ON {_matches("n.pokemon_name", "c.pokemon_name")}
+WHERE c.pokemon_id IS NOT NULL
+GROUP BY c.pokemon_id, c.pokemon_name, c.type_1, c.type_2, c.img_url
+ORDER BY greatness_metric DESC, c.pokemon_id"""
+
+
+_CODED = facts(AS_CODED)
 
 # --- cleaning ----------------------------------------------------------------
 
@@ -231,40 +173,30 @@ CONFORM_SCHEMA = (
 
 # --- scoring steps -----------------------------------------------------------------
 
-CLASSIFY_TIER = f"SELECT event_id, event_name, {_TIER_CASE} AS event_type FROM tournament_index"
-BUCKET_PLACEMENT = f"{_CODED} SELECT * FROM placements"
-JOIN_STANDINGS_TOURNAMENTS = f"{_CODED} SELECT * FROM joined"
-LONGEVITY = f"{_CODED} SELECT * FROM longevity"
-ATTACH_LONGEVITY = f"{_CODED} SELECT * FROM with_longevity"
-APPEARANCE_COUNTS = f"{_CODED} SELECT * FROM counts"
-ASSIGN_WEIGHTS = f"{_CODED} SELECT * FROM weights"
-WEIGHTED_SCORE = f"{_CODED} SELECT * FROM scored"
-SCORE_BY_NAME = f"{_CODED} SELECT * FROM by_name"
-DROP_UNSCORED = f"{_CODED} SELECT * FROM scored_names"
-LOOKUP_CATALOG_EXACT = f"{_CODED} SELECT * FROM lookup"
+CLASSIFY_TIER = f"""WITH tier_words(event_type, priority) AS ({_values((t, n) for n, t in enumerate(AS_CODED.tier_keywords))})
+SELECT t.event_id, t.event_name, coalesce(arg_min(w.event_type, w.priority), 'other') AS event_type
+FROM tournament_index t LEFT JOIN tier_words w ON contains(lower(t.event_name), w.event_type) GROUP BY t.event_id, t.event_name"""
+BUCKET_PLACEMENT = f"{_CODED} SELECT event_id, placement, player_name, pokemon_name, placement_type FROM appearances"
+JOIN_STANDINGS_TOURNAMENTS = (
+    f"{_CODED} SELECT event_id, placement, player_name, pokemon_name, placement_type, event_type, format FROM appearances"
+)
+APPEARANCE_COUNTS = f"""{_CODED}
+SELECT a.pokemon_name, a.placement_type, a.event_type, a.format, n.longevity, count(*) AS n
+FROM appearances a LEFT JOIN names n ON n.pokemon_name = a.pokemon_name GROUP BY ALL"""
+DROP_UNSCORED = f"{_CODED} SELECT pokemon_name, greatness_metric, longevity FROM names"
+WINS_BY_TIER = f"""{_CODED}
+SELECT pokemon_name, event_type, count(*) AS times_won FROM appearances WHERE placement = 1 GROUP BY pokemon_name, event_type"""
 AFFIX_NAME_JOIN = f"""{_CODED},
 raw_names AS (SELECT DISTINCT pokemon_name AS raw_name FROM standings WHERE pokemon_name IS NOT NULL)
 SELECT r.raw_name, c.pokemon_id, c.pokemon_name AS species_name
 FROM raw_names r LEFT JOIN catalog c ON c.pokemon_name IS NOT NULL AND {_matches("r.raw_name", "c.pokemon_name")}"""
-SCORE_BY_SPECIES = f"{_CODED} SELECT * FROM species_scores"
-DROP_UNRESOLVED = f"{_CODED} SELECT * FROM species_scores WHERE pokemon_id IS NOT NULL"
-WINS_BY_TIER = f"{_CODED} SELECT * FROM wins"
-PIVOT_WINS = f"{_CODED} SELECT * FROM pivoted"
-WINS_BY_SPECIES = f"{_CODED} SELECT * FROM species_wins"
-ATTACH_WINS = f"{_CODED} SELECT * FROM with_wins"
-FILL_ZERO_WINS = f"{_CODED} SELECT * FROM filled"
-BUCKET_GENERATION = f"{_CODED} SELECT pokemon_id, CASE WHEN pokemon_id IS NULL THEN NULL WHEN pokemon_id <= 151 THEN 1 WHEN pokemon_id <= 251 THEN 2 WHEN pokemon_id <= 386 THEN 3 WHEN pokemon_id <= 493 THEN 4 WHEN pokemon_id <= 649 THEN 5 WHEN pokemon_id <= 721 THEN 6 WHEN pokemon_id <= 809 THEN 7 WHEN pokemon_id <= 905 THEN 8 ELSE 9 END AS gen FROM catalog"
-ATTACH_IMAGE = (
-    f"{_CODED} SELECT s.pokemon_id, s.pokemon_name, c.img_url FROM species_scores s "
-    "LEFT JOIN catalog c ON s.pokemon_id = c.pokemon_id WHERE s.pokemon_id IS NOT NULL"
-)
+BUCKET_GENERATION = f"""{_CODED}
+SELECT pokemon_id, CAST(1 + (SELECT count(*) FROM generations g WHERE g.last_id < pokemon_id) AS INTEGER) AS gen FROM catalog"""
 
 # --- the ranking ----------------------------------------------------------------
 
-SPECIES_RANKING = f"{_CODED} SELECT * FROM ranking ORDER BY greatness_metric DESC, pokemon_id"
-SPECIES_RANKING_DOCUMENTED = (
-    f"{scoring_ctes(AS_DOCUMENTED)} SELECT * FROM ranking ORDER BY greatness_metric DESC, pokemon_id"
-)
+SPECIES_RANKING = ranking(AS_CODED)
+SPECIES_RANKING_DOCUMENTED = ranking(AS_DOCUMENTED)
 
 # Appending the clean tournaments twice keeps every row twice.
 TOURNAMENTS_TWICE = (
@@ -281,7 +213,7 @@ name_matches AS (
     JOIN catalog c ON c.pokemon_name IS NOT NULL AND {_matches("r.raw_name", "c.pokemon_name")}
 ),
 entry_rows AS (
-    SELECT format, event_id, player_name, pokemon_name, placement FROM joined WHERE format IS NOT NULL
+    SELECT format, event_id, player_name, pokemon_name, placement FROM appearances WHERE format IS NOT NULL
 ),
 entries AS (
     SELECT format, count(*) AS entries
@@ -337,7 +269,7 @@ SELECT t.event_id, t.winner, coalesce(f.first_players, []::VARCHAR[]) AS first_p
 FROM tournament_index t LEFT JOIN firsts f ON t.event_id = f.event_id
 WHERE NOT coalesce(list_contains(f.first_players, t.winner), FALSE)"""
 UNMATCHED_TEAM_NAMES = f"""{_REPORT_CTES}
-SELECT s.pokemon_name, s.greatness_metric, s.longevity FROM scored_names s
+SELECT s.pokemon_name, s.greatness_metric, s.longevity FROM names s
 WHERE NOT EXISTS (
     SELECT 1 FROM catalog c WHERE c.pokemon_name IS NOT NULL AND {_matches("s.pokemon_name", "c.pokemon_name")}
 )"""
@@ -358,7 +290,7 @@ SPECIES_CREDIT_BREAKDOWN = f"""{_REPORT_CTES}
 SELECT m.pokemon_id, s.pokemon_name AS raw_name,
        CAST(s.greatness_metric * greatest(coalesce(n.k, 0), 1) AS DECIMAL(20, 2)) AS contribution,
        s.longevity
-FROM scored_names s
+FROM names s
 JOIN name_matches m ON s.pokemon_name = m.raw_name
 LEFT JOIN name_rows n ON n.pokemon_name = s.pokemon_name"""
 SPECIES_APPEARANCES_BY_FORMAT = f"""{_REPORT_CTES}
@@ -373,7 +305,7 @@ def _ranked(cfg: ScoringConfig, tag: str) -> str:
     return (
         f"(SELECT pokemon_id, greatness_metric AS greatness_{tag}, "
         f"CAST(row_number() OVER (ORDER BY greatness_metric DESC, pokemon_id) AS INTEGER) AS rank_{tag}, {wins} "
-        f"FROM ({scoring_ctes(cfg)} SELECT * FROM ranking))"
+        f"FROM ({ranking(cfg)}))"
     )
 
 

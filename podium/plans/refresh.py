@@ -1,10 +1,9 @@
 """Validated full refresh of the stored tables.
 
-A refresh first materialises every new table with ``checkpoint()`` (into the
-session's shared checkpoint folder), which computes each table exactly once
-and evaluates every strict cast, so a bad value stops the run here. The
-primary keys are then checked on the materialised data, and only when all
-tables pass is anything overwritten. A failed run therefore leaves the
+A refresh first writes every new table beside the current one, which computes
+each table exactly once and evaluates every strict cast, so a bad value stops
+the run here. The primary keys are then checked on what was written, and only
+when all tables pass does the store switch to them. A failed run therefore leaves the
 previous tables as they were, and a rerun on the same input writes the same
 contents.
 """
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame
 from podium import schemas
 from podium.config import AS_CODED, ScoringConfig
 from podium.operators.clean import clean_catalog, clean_standings, clean_tournaments, standings_table
-from podium.operators.quality import KEY_COLLISION, assert_keys
+from podium.operators.quality import assert_keys
 from podium.sinks.store import TableStore, ensure_checkpoint_dir
 from podium.sources.extracts import Extracts
 
@@ -62,18 +61,15 @@ def publish(
     store: TableStore,
     tables: Mapping[str, DataFrame],
     keys: Mapping[str, Sequence[str]],
-    already_materialised: Sequence[str] = (),
+    already_staged: Sequence[str] = (),
 ) -> dict[str, DataFrame]:
-    """Validate all tables, then overwrite each in ``store``; returns them read back.
+    """Stage and validate all tables, then switch to them together; returns them read back.
 
-    Tables named in ``already_materialised`` were checkpointed by the caller
-    and are not materialised again.
+    Tables named in ``already_staged`` are results of ``store.stage``.
     """
-    staged = dict(tables)
-    staged.update(materialise({n: df for n, df in tables.items() if n not in already_materialised}))
+    staged = {name: df if name in already_staged else store.stage(name, df) for name, df in tables.items()}
     assert_keys({name: (staged[name], keys[name]) for name in staged if name in keys})
-    for name, df in staged.items():
-        store.overwrite(name, df.drop(KEY_COLLISION))
+    store.switch(staged)
     return {name: store.read(name) for name in staged}
 
 

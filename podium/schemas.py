@@ -124,7 +124,3 @@ TOURNAMENTS_KEY = ("event_id",)
 STANDINGS_KEY = ("event_id", "placement", "player_name", "pokemon_name")
 CATALOG_KEY = ("pokemon_id",)
 RANKING_KEY = ("pokemon_id",)
-
-
-def columns(schema: T.StructType) -> list[str]:
-    return [f.name for f in schema.fields]

@@ -8,10 +8,15 @@ table.
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from podium.operators.quality import KEY_COLLISION
 
 
 class TableStore:
@@ -25,6 +30,16 @@ class TableStore:
     def overwrite(self, name: str, df: DataFrame) -> None:
         raise NotImplementedError
 
+    def stage(self, name: str, df: DataFrame) -> DataFrame:
+        """Compute a new version of a table without touching the current one; returns it."""
+        ensure_checkpoint_dir(df.sparkSession)
+        return df.checkpoint(eager=True)
+
+    def switch(self, staged: Mapping[str, DataFrame]) -> None:
+        """Put staged tables in the place of the current ones."""
+        for name, df in staged.items():
+            self.overwrite(name, df.drop(KEY_COLLISION))
+
     def append(self, name: str, df: DataFrame) -> None:
         raise NotImplementedError
 
@@ -41,32 +56,59 @@ class TableStore:
 
 
 class ParquetStore(TableStore):
-    """Each table is a Parquet dataset ``<root>/<name>``."""
+    """Each version of a table is a Parquet dataset ``<root>/<name>/<version>``.
+
+    ``<root>/_versions`` lists every switch to new versions, one file for all
+    tables that switch together. A write that fails leaves no entry there, so
+    the current versions stay current. Older versions are never deleted here:
+    frames that were read from them stay valid until their folders are removed.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._staged: dict[str, str] = {}
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    def path(self, name: str) -> str | None:
+        """The folder of the table's current version; None if there is none."""
+        try:
+            switches = self.spark.read.schema("name string, version string, at long").parquet(f"{self.root}/_versions")
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+        latest = switches.where(F.col("name") == name).agg(F.max_by("version", "at")).first()[0]
+        return latest and f"{self.root}/{name}/{latest}"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        path = self.path(name)
+        if path is None:
+            raise ValueError(f"{self!r} has no table {name}")
+        return self.spark.read.parquet(path).drop(KEY_COLLISION)
 
     def exists(self, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(name)).schema
-            return True
-        except AnalysisException:
-            return False
+        return self.path(name) is not None
+
+    def stage(self, name: str, df: DataFrame) -> DataFrame:
+        version = uuid.uuid4().hex
+        df.write.parquet(f"{self.root}/{name}/{version}")
+        self._staged[name] = version
+        return self.spark.read.parquet(f"{self.root}/{name}/{version}")
+
+    def switch(self, staged: Mapping[str, DataFrame]) -> None:
+        rows = [(name, self._staged.pop(name), time.time_ns()) for name in staged]
+        one = self.spark.createDataFrame(rows, "name string, version string, at long").coalesce(1)
+        one.write.mode("append").parquet(f"{self.root}/_versions")
 
     def overwrite(self, name: str, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(self.path(name))
+        self.switch({name: self.stage(name, df)})
 
     def append(self, name: str, df: DataFrame) -> None:
-        if self.exists(name):
-            df = self._by_name(name, df)
-        df.write.mode("append").parquet(self.path(name))
+        path = self.path(name)
+        if path is None:
+            self.overwrite(name, df)
+        else:
+            self._by_name(name, df).write.mode("append").parquet(path)
 
     def __repr__(self) -> str:
         return f"ParquetStore({self.root!r})"
@@ -110,6 +152,9 @@ class JdbcStore(TableStore):
     existing table instead of dropping it, so its declared keys survive.
     """
 
+    #: A query that any reachable database answers.
+    ANSWERS = "(VALUES (1)) AS answers(one)"
+
     def __init__(self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None):
         self.spark = spark
         self.url = url
@@ -123,6 +168,8 @@ class JdbcStore(TableStore):
             self.spark.read.jdbc(self.url, name, properties=self.properties).schema
             return True
         except Exception:
+            # a refused connection fails here too, and is not a missing table
+            self.spark.read.jdbc(self.url, self.ANSWERS, properties=self.properties).schema
             return False
 
     def overwrite(self, name: str, df: DataFrame) -> None:
@@ -150,6 +197,8 @@ def default_table_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.podium.table.root", None)
     if root:
         return root
+    if not spark.sparkContext.master.startswith("local") and spark.conf.get("spark.sql.warehouse.dir").startswith("file:"):
+        raise ValueError("spark.podium.table.root must name a folder that all executors share")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/podium"
 
 

@@ -22,6 +22,7 @@ those of a one-shot ingest of the same crawl.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,19 +61,32 @@ def _bucket() -> F.Column:
     return F.pmod(F.xxhash64("url"), F.lit(STATE_BUCKETS)).cast("int")
 
 
+def state_path(store: ParquetStore) -> str:
+    """The parsed pages so far: one dataset whose touched partitions each batch replaces."""
+    return f"{store.root}/{STATE_TABLE}"
+
+
+def has_state(store: ParquetStore) -> bool:
+    try:
+        store.spark.read.parquet(state_path(store))
+    except AnalysisException:
+        return False
+    return True
+
+
 def merge_parsed_state(store: ParquetStore, parsed_new: DataFrame) -> DataFrame:
     """Merge newly parsed pages into the state, rewriting only touched buckets.
 
     Returns the pages of the batch that became the latest fetch of their URL.
     """
     new = parsed_new.withColumn("bucket", _bucket())
-    if not store.exists(STATE_TABLE):
-        new.write.partitionBy("kind", "bucket").mode("overwrite").parquet(store.path(STATE_TABLE))
+    if not has_state(store):
+        new.write.partitionBy("kind", "bucket").mode("overwrite").parquet(state_path(store))
         return parsed_new
     touched = [r["bucket"] for r in new.select("bucket").distinct().collect()]
     if not touched:
         return parsed_new
-    old = store.read(STATE_TABLE).where(F.col("bucket").isin(touched))
+    old = store.spark.read.parquet(state_path(store)).where(F.col("bucket").isin(touched))
     newest = new.groupBy("url").agg(F.max("fetched_at").alias("_new_at"))
     kept_old = old.join(newest, "url", "left").where(
         F.col("_new_at").isNull() | (F.col("fetched_at") > F.col("_new_at"))
@@ -86,7 +100,7 @@ def merge_parsed_state(store: ParquetStore, parsed_new: DataFrame) -> DataFrame:
         staged["state"].write.partitionBy("kind", "bucket")
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .parquet(store.path(STATE_TABLE))
+        .parquet(state_path(store))
     )
     return staged["accepted"].drop("bucket")
 
@@ -116,23 +130,21 @@ def process_batch(
     """One micro-batch: parse the batch's pages, merge them, republish the tables."""
     parsed_new = materialise({"parsed": P.parse_pages(P.page_scan(batch))})["parsed"]
     accepted = merge_parsed_state(store, parsed_new)
-    if not store.exists(STATE_TABLE):
+    if not has_state(store):
         return
-    state = store.read(STATE_TABLE).drop("bucket")
+    state = store.spark.read.parquet(state_path(store)).drop("bucket")
     t = tables_from_parsed(state, cfg, strict=False)
-    staged = materialise(
-        {
-            "tournaments": t.tournaments,
-            "standings": current_standings(store, state, accepted),
-            "catalog": t.catalog,
-        }
-    )
+    staged = {
+        "tournaments": store.stage("tournaments", t.tournaments),
+        "standings": store.stage("standings", current_standings(store, state, accepted)),
+        "catalog": store.stage("catalog", t.catalog),
+    }
     tables = dict(staged)
     keys = dict(BASE_KEYS)
     if with_ranking:
         tables["ranking"] = leaderboard(staged["standings"], staged["tournaments"], staged["catalog"], cfg)
         keys["ranking"] = schemas.RANKING_KEY
-    publish(store, tables, keys, already_materialised=list(staged))
+    publish(store, tables, keys, already_staged=list(staged))
 
 
 def run_crawl_stream(

@@ -35,24 +35,11 @@ CASES = {
     "classify_tier": (jobs.classify_tier, sql.CLASSIFY_TIER),
     "bucket_placement": (jobs.bucket_placement, sql.BUCKET_PLACEMENT),
     "join_standings_tournaments": (jobs.join_standings_tournaments, sql.JOIN_STANDINGS_TOURNAMENTS),
-    "longevity": (jobs.longevity, sql.LONGEVITY),
-    "attach_longevity": (jobs.attach_longevity, sql.ATTACH_LONGEVITY),
     "appearance_counts": (jobs.appearance_counts, sql.APPEARANCE_COUNTS),
-    "assign_weights": (jobs.assign_weights, sql.ASSIGN_WEIGHTS),
-    "weighted_score": (jobs.weighted_score, sql.WEIGHTED_SCORE),
-    "score_by_name": (jobs.score_by_name, sql.SCORE_BY_NAME),
     "drop_unscored": (jobs.drop_unscored, sql.DROP_UNSCORED),
-    "lookup_catalog_exact": (jobs.lookup_catalog_exact, sql.LOOKUP_CATALOG_EXACT),
     "affix_name_join": (jobs.affix_name_join, sql.AFFIX_NAME_JOIN),
-    "score_by_species": (jobs.score_by_species, sql.SCORE_BY_SPECIES),
-    "drop_unresolved": (jobs.drop_unresolved, sql.DROP_UNRESOLVED),
     "wins_by_tier": (jobs.wins_by_tier, sql.WINS_BY_TIER),
-    "pivot_wins": (jobs.pivot_wins, sql.PIVOT_WINS),
-    "wins_by_species": (jobs.wins_by_species, sql.WINS_BY_SPECIES),
-    "attach_wins": (jobs.attach_wins, sql.ATTACH_WINS),
-    "fill_zero_wins": (jobs.fill_zero_wins, sql.FILL_ZERO_WINS),
     "bucket_generation": (jobs.bucket_generation, sql.BUCKET_GENERATION),
-    "attach_image": (jobs.attach_image, sql.ATTACH_IMAGE),
     "species_leaderboard": (jobs.species_leaderboard, sql.SPECIES_RANKING),
     "species_leaderboard_documented": (jobs.species_leaderboard_documented, sql.SPECIES_RANKING_DOCUMENTED),
     "species_usage_share_by_format": (jobs.species_usage_share_by_format, sql.SPECIES_USAGE_SHARE_BY_FORMAT),

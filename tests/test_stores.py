@@ -9,6 +9,8 @@ from collections import Counter
 import pytest
 from golden import extracts
 
+from pyspark.sql import functions as F
+
 from podium import schemas
 from podium.operators.quality import ValidationError
 from podium.plans.refresh import clean_extracts, load_extracts
@@ -72,3 +74,24 @@ def test_jdbc_round_trip_keeps_null_types(spark):
     store.overwrite("catalog", catalog)
     back = store.read("catalog")
     assert _bag(back) == _bag(catalog)
+
+
+def test_a_failed_write_leaves_the_stored_tables(spark, tmp_store):
+    from podium.plans.refresh import publish
+
+    tmp_store.overwrite("numbers", spark.range(5))
+    before = tmp_store.read("numbers")
+    broken = spark.range(3).select(F.raise_error(F.lit("stop")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="stop"):
+        publish(tmp_store, {"numbers": spark.range(9), "others": broken}, {})
+    assert tmp_store.read("numbers").count() == 5 and not tmp_store.exists("others")
+    publish(tmp_store, {"numbers": spark.range(9)}, {})
+    assert tmp_store.read("numbers").count() == 9 and before.count() == 5
+
+
+def test_appending_keeps_a_callers_rows(spark, tmp_store, data_dir):
+    from podium.plans import jobs
+
+    folder = str(data_dir / "sf0.001")
+    once = jobs.table_append(spark, folder, tmp_store).count()
+    assert jobs.table_append(spark, folder, tmp_store).count() == 2 * once
