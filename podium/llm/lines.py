@@ -9,10 +9,10 @@ own name has an earlier copy. A repeated run counts when it has enough words.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from podium.llm.quality import SPACE, SPACES
+from podium.llm.quality import SPACE, SPACES, let
 from podium.llm.storage import stored
 
 #: The least number of words in a repeated run.
@@ -109,14 +109,14 @@ def deduplicated(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     )
     deleted = repeated_lines(lines, least_words).groupBy("document").agg(F.collect_list("line").alias("_deleted"))
 
-    def kept(lines):
-        """Number the lines that have words, and keep those not deleted."""
-        worded = F.filter(F.transform(lines, lambda line, i: F.when(F.btrim(line, F.lit(SPACES)) != "", i)), lambda i: i.isNotNull())
-        gone = F.transform("_deleted", lambda n: F.get(worded, n))
+    def kept(lines: Column) -> Column:
+        """Number the lines that have words, and leave out the deleted ones."""
+        numbers = F.transform(lines, lambda line, i: F.when(F.btrim(line, F.lit(SPACES)) != "", i))
+        gone = let(F.array_compact(numbers), lambda worded: F.transform("_deleted", lambda n: F.get(worded, n)))
         left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
         return F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
 
-    text = F.when(F.col("n_deleted") == 0, F.col("text")).when(F.col("n_deleted") == F.col("n_lines"), "").otherwise(kept(split))
+    text = F.when(F.col("n_deleted") == 0, F.col("text")).when(F.col("n_deleted") == F.col("n_lines"), "").otherwise(let(split, kept))
     return (
         documents.withColumn("_key", key)
         .join(deleted.withColumnRenamed("document", "_key"), "_key", "left")
