@@ -58,11 +58,11 @@ def _features(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
 
 def _matrix(rows: list[np.ndarray], measures: np.ndarray, cells: np.ndarray) -> np.ndarray:
     """Whether each text has each chosen word, and its measures."""
-    has = np.zeros((len(rows), len(cells)))
+    has = np.zeros((len(rows), len(cells)), np.float32)
     for i, own in enumerate(rows):
         at = np.minimum(np.searchsorted(own, cells), max(len(own) - 1, 0))
         has[i] = own[at] == cells if len(own) else 0
-    return np.concatenate([has, measures, np.ones((len(rows), 1))], axis=1)
+    return np.concatenate([has, measures.astype(np.float32), np.ones((len(rows), 1), np.float32)], axis=1)
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
