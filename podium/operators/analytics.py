@@ -279,6 +279,40 @@ def species_appearances_by_format(
     )
 
 
+def species_longevity_by_format(
+    standings: DataFrame, tournaments: DataFrame, catalog: DataFrame, cfg: ScoringConfig = AS_CODED
+) -> DataFrame:
+    """Per ranked species and format: whether it reached a top 8, and whether that counts for its longevity.
+
+    Longevity is counted per raw name and a species has that of its best name
+    (``longevity_name``, the smallest of equals), so a top 8 of another name is
+    reached but not counted. Events without a format make nothing true.
+    """
+    formats = sorted({fmt for _, fmt in cfg.ruleset_formats})
+    top = standings.where((F.col("placement") <= cfg.top_placement) & F.col("pokemon_name").isNotNull())
+    per_name = (
+        top.select("event_id", "pokemon_name")
+        .join(tournaments.select("event_id", "format"), "event_id", "left")
+        .groupBy("pokemon_name")
+        .agg(F.collect_set("format").alias("formats"))
+    )
+    per_species = (
+        credit_species(per_name, catalog)
+        .groupBy("pokemon_id")
+        .agg(
+            F.min(F.struct((-F.size("formats")).alias("fewer"), "pokemon_name", "formats")).alias("best"),
+            F.flatten(F.collect_set("formats")).alias("reached"),
+        )
+    )
+    return per_species.withColumn("format", F.explode(F.array(*map(F.lit, formats)))).select(
+        "pokemon_id",
+        "format",
+        F.array_contains("reached", F.col("format")).alias("reached_top8"),
+        F.col("best.pokemon_name").alias("longevity_name"),
+        F.array_contains("best.formats", F.col("format")).alias("counted"),
+    )
+
+
 def positions(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Add 1-based positions in ``order`` without gathering the rows in one task.
 

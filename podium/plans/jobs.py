@@ -416,6 +416,12 @@ def species_appearances_by_format(spark: SparkSession, base_dir: str) -> DataFra
     return analytics.species_appearances_by_format(t.standings, t.tournaments, t.catalog)
 
 
+def species_longevity_by_format(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The formats behind each ranked species' longevity bonus."""
+    t = _clean(spark, base_dir)
+    return analytics.species_longevity_by_format(t.standings, t.tournaments, t.catalog)
+
+
 def leaderboard_preset_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     """Both presets over the same cleaned tables, compared species by species."""
     t = _clean(spark, base_dir)
