@@ -16,6 +16,8 @@ from podium.config import ScoringConfig
 _SURROUNDING_SPACE = r"^\s+|\s+$"
 _PLAIN_INTEGER = r"^[+-]?[0-9]+$"
 
+DETAIL_URL_PREFIX = "https://results.example/events/"
+
 
 def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -46,8 +48,23 @@ def fail_if(condition: Column, message: Column, value: Column) -> Column:
     return F.when(condition, F.raise_error(message)).otherwise(value)
 
 
-def with_strict_int(df: DataFrame, source: str, target: str, what: str) -> DataFrame:
-    """``df`` plus ``target`` = integer of the text column ``source``; bad text stops the job.
+def place(where: Column | None) -> Column:
+    """The end of a failure message that names where the value stands, if that is known."""
+    return F.lit("") if where is None else F.coalesce(F.concat(F.lit(" in "), where), F.lit(""))
+
+
+def not_an_integer(source: str, what: str, where: Column | None = None) -> Column:
+    """The failure message for a text that should be an integer."""
+    return F.concat(F.lit(f"{what}: not an integer: '"), F.coalesce(col(source), F.lit("NULL")), F.lit("'"), place(where))
+
+
+def event_url(event_id: str | Column = "event_id") -> Column:
+    """URL of an event's detail page."""
+    return F.concat(F.lit(DETAIL_URL_PREFIX), col(event_id).cast("string"), F.lit("/"))
+
+
+def with_strict_int(df: DataFrame, source: str, target: str, what: str, where: Column | None = None) -> DataFrame:
+    """``df`` plus ``target`` = integer of the text column ``source``; bad text stops the job, naming ``where``.
 
     The text is parsed once, in its own projection, and only then checked, so
     the parse is not repeated for the check.
@@ -59,7 +76,7 @@ def with_strict_int(df: DataFrame, source: str, target: str, what: str) -> DataF
             target,
             fail_if(
                 F.col(parsed).isNull(),
-                F.concat(F.lit(f"{what}: not an integer: '"), F.coalesce(col(source), F.lit("NULL")), F.lit("'")),
+                not_an_integer(source, what, where),
                 F.col(parsed),
             ),
         )
@@ -79,12 +96,12 @@ def map_literal(pairs: Iterable[tuple[object, object]]) -> Column:
     return F.create_map(*items)
 
 
-def lookup_or_fail(c: str | Column, pairs: Sequence[tuple[str, str]], what: str) -> Column:
+def lookup_or_fail(c: str | Column, pairs: Sequence[tuple[str, str]], what: str, where: Column | None = None) -> Column:
     """Exact lookup of ``c`` in a constant table; an unknown or NULL key stops the job."""
     found = F.try_element_at(map_literal(pairs), col(c))
     return fail_if(
         found.isNull(),
-        F.concat(F.lit(f"unknown {what}: '"), F.coalesce(col(c), F.lit("NULL")), F.lit("'")),
+        F.concat(F.lit(f"unknown {what}: '"), F.coalesce(col(c), F.lit("NULL")), F.lit("'"), place(where)),
         found,
     )
 

@@ -7,25 +7,34 @@ read, naming it, instead of producing NULLs silently.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.config import AS_CODED, ScoringConfig
 from podium.operators.quality import KEY_COLLISION
 from podium.functions.columns import (
+    DETAIL_URL_PREFIX,
+    event_url,
     fail_if,
     lookup_or_fail,
+    not_an_integer,
     not_equal_null_safe,
     parse_int,
     with_strict_int,
 )
 
-DETAIL_URL_PREFIX = "https://results.example/events/"
+#: Optional column of tournament rows that names the page and row they were read from.
+SOURCE_ROW = "_source_row"
 
 
 # --- standings ---------------------------------------------------------------
 
 
+def standings_row() -> Column:
+    """The detail page and row that a raw standings row stands for."""
+    return F.concat(event_url(), F.lit(" row "), F.coalesce(F.col("row_pos").cast("string"), F.lit("NULL")))
+
+
 def explode_team(event_standings: DataFrame) -> DataFrame:
     """One row per team member, with its slot in the team.
 
@@ -110,7 +119,7 @@ def standings_table(event_standings: DataFrame) -> DataFrame:
     key check therefore cost one shuffle of the exploded standings instead of
     two. Its rows equal ``clean_standings`` whenever the key holds.
     """
-    typed = with_strict_int(with_members(event_standings), "placement", "_placement", "placement")
+    typed = with_strict_int(with_members(event_standings), "placement", "_placement", "placement", standings_row())
     members = typed.select(
         "event_id",
         "row_pos",
@@ -144,7 +153,7 @@ def member_names(event_standings: DataFrame) -> DataFrame:
     straight from the exploded rows (one map-side-combined aggregation);
     placement texts are still checked, as loading the standings would.
     """
-    bad = F.concat(F.lit("placement: not an integer: '"), F.coalesce(F.col("placement"), F.lit("NULL")), F.lit("'"))
+    bad = not_an_integer("placement", "placement", standings_row())
     checked = with_members(event_standings).where(F.when(parse_int("placement").isNull(), F.raise_error(bad)).otherwise(F.lit(True)))
     return (
         checked.select(F.explode("team").alias("raw_name"))
@@ -199,7 +208,7 @@ def drop_blank_rulesets(with_ruleset: DataFrame) -> DataFrame:
 
 def map_ruleset(with_ruleset: DataFrame, cfg: ScoringConfig = AS_CODED) -> DataFrame:
     """Add format from the exact label table; an unknown or NULL label stops the job."""
-    mapped = with_ruleset.withColumn("format", lookup_or_fail("ruleset", cfg.ruleset_formats, "ruleset label"))
+    mapped = with_ruleset.withColumn("format", lookup_or_fail("ruleset", cfg.ruleset_formats, "ruleset label", event_url()))
     # as a filter the check also runs where the format is not used
     return mapped.where(F.col("format").isNotNull())
 
@@ -213,7 +222,8 @@ def clean_tournaments(
 ) -> DataFrame:
     """Indexed events with a ruleset, their format and a typed player count."""
     kept = map_ruleset(drop_blank_rulesets(attach_ruleset(tournament_index, event_rulesets)), cfg)
-    typed = with_strict_int(kept, "num_players", "num_players", "num_players")
+    where = F.col(SOURCE_ROW) if SOURCE_ROW in kept.columns else event_url()
+    typed = with_strict_int(kept, "num_players", "num_players", "num_players", where)
     return typed.select("event_id", "event_date", "event_country", "event_name", "num_players", "winner", "format")
 
 

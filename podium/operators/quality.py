@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podium.functions.columns import parse_int
+from podium.functions.columns import event_url, parse_int
 
 
 # Name of a boolean column a cleaning step may add to flag rows whose key is
@@ -69,14 +69,18 @@ def assert_keys(tables: Mapping[str, tuple[DataFrame, Sequence[str]]], examples:
 
     Tables carrying a ``KEY_COLLISION`` column were already grouped by their
     key and are checked row by row; others are grouped by their key here. Only
-    a handful of offending keys are brought back to the driver.
+    a handful of offending keys are brought back to the driver, with the event's
+    URL where the key has one.
     """
     problems = []
     for name, (df, keys) in tables.items():
         if KEY_COLLISION in df.columns:
-            bad = row_key_violations(df, keys).limit(examples).collect()
+            bad = row_key_violations(df, keys)
         else:
-            bad = key_violations(df, keys).limit(examples).collect()
+            bad = key_violations(df, keys)
+        if "event_id" in keys:
+            bad = bad.withColumn("url", event_url())
+        bad = bad.limit(examples).collect()
         if bad:
             shown = "; ".join(str(r.asDict()) for r in bad)
             problems.append(f"{name}: key ({', '.join(keys)}) violated, e.g. {shown}")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from podium import schemas
 from podium.config import AS_CODED, ScoringConfig
-from podium.operators.clean import clean_catalog, clean_tournaments, standings_table
+from podium.operators.clean import SOURCE_ROW, clean_catalog, clean_tournaments, standings_table
 from podium.operators.quality import KEY_COLLISION, ValidationError
 from podium.plans.leaderboard import leaderboard
 from podium.plans.refresh import BASE_KEYS, BaseTables, materialise, publish
@@ -32,7 +32,7 @@ def tables_from_parsed(parsed: DataFrame, cfg: ScoringConfig = AS_CODED, strict:
     (the streaming ingest relies on this while pages are still arriving).
     """
     x = Extracts(
-        tournament_index=P.extract_tournaments(parsed),
+        tournament_index=P.extract_tournaments(parsed, P.row_label().alias(SOURCE_ROW)),
         event_rulesets=P.extract_ruleset(parsed),
         event_standings=P.extract_standings(parsed),
         species=P.extract_catalog(parsed),

@@ -22,13 +22,12 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from podium import schemas
-from podium.functions.columns import detail_event_id, last_path_segment, parse_int, parse_long
+from podium.functions.columns import detail_event_id, event_url, last_path_segment, parse_int, parse_long
 from podium.sources import html_dom
 
 # URL layout of the two sites.
 INDEX_PREFIX = "https://results.example/events/?"
 DETAIL_PATTERN = r"^https://results\.example/events/[0-9]+/$"
-DETAIL_PREFIX = "https://results.example/events/"
 SPECIES_PREFIX = "https://species.example/list/"
 
 
@@ -182,12 +181,13 @@ def _cell(i: int) -> Column:
     return F.get(F.col("cells"), i)
 
 
-def _row_label() -> Column:
+def row_label() -> Column:
+    """The page and position of a parsed row."""
     return F.concat(F.col("url"), F.lit(" row "), F.col("row_pos").cast("string"))
 
 
-def extract_tournaments(parsed: DataFrame) -> DataFrame:
-    """Raw tournament rows of the event index pages."""
+def extract_tournaments(parsed: DataFrame, *more: Column) -> DataFrame:
+    """Raw tournament rows of the event index pages, with ``more`` columns of the parsed rows."""
     rows = html_table_rows(parsed.where(F.col("kind") == "index"))
     country = F.get(_cell(1).getField("span_titles"), 0)
     href = _cell(2).getField("href")
@@ -198,13 +198,14 @@ def extract_tournaments(parsed: DataFrame) -> DataFrame:
         .when(href.isNull(), F.lit("index row without an event link"))
         .when(event_id.isNull(), F.lit("event link does not end in an integer"))
     )
-    return guard(rows, problem, _row_label()).select(
+    return guard(rows, problem, row_label()).select(
         event_id.alias("event_id"),
         _cell(0).getField("text").alias("event_date"),
         country.alias("event_country"),
         _cell(2).getField("text").alias("event_name"),
         _cell(3).getField("text").alias("num_players"),
         _cell(4).getField("text").alias("winner"),
+        *more,
     )
 
 
@@ -215,7 +216,7 @@ def extract_standings(parsed: DataFrame) -> DataFrame:
     problem = F.when(F.size("cells") != 5, F.lit("standings row without exactly 5 cells")).when(
         country.isNull(), F.lit("standings row without a country flag title")
     )
-    return guard(rows, problem, _row_label()).select(
+    return guard(rows, problem, row_label()).select(
         detail_event_id("url").alias("event_id"),
         _cell(0).getField("text").alias("placement"),
         _cell(1).getField("text").alias("player"),
@@ -260,13 +261,8 @@ def extract_catalog(parsed: DataFrame) -> DataFrame:
     )
 
 
-def detail_url(event_id: str | Column = "event_id") -> Column:
-    e = F.col(event_id) if isinstance(event_id, str) else event_id
-    return F.concat(F.lit(DETAIL_PREFIX), e.cast("string"), F.lit("/"))
-
-
 def missing_detail_pages(index_rows: DataFrame, pages: DataFrame) -> DataFrame:
     """Indexed events whose detail page has no usable fetch: event_id, url."""
-    wanted = index_rows.select("event_id").distinct().select("event_id", detail_url().alias("url"))
+    wanted = index_rows.select("event_id").distinct().select("event_id", event_url().alias("url"))
     have = pages.where(F.col("kind") == "detail").select("url")
     return wanted.join(have, "url", "left_anti").select("event_id", "url")

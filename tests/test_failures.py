@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
+import dataclasses
+import re
+
 import pytest
+from pyspark.sql import functions as F
+
+from golden import extracts
+from pages_render import render_crawl
 
 from podium.operators.quality import ValidationError
 from podium.plans import jobs
@@ -51,3 +58,22 @@ def test_placement_is_read_only_where_a_member_remains(spark, folder, tmp_store)
     path = folder(event_standings=rows)
     assert jobs.load_extracts(spark, path, tmp_store).count() == 1
     assert jobs.affix_name_join(spark, path).count() == 1
+
+
+@pytest.mark.parametrize(
+    ("event", "placement", "players", "message"),
+    [
+        ((7, "Lima Open", "VGC 2016"), "DQ", None, "placement: not an integer: 'DQ' in https://results.example/events/7/ row 0"),
+        ((7, "Lima Open", "Unheard Of"), "1", None, "ruleset label: 'Unheard Of' in https://results.example/events/7/"),
+        ((7, "Lima Open", "VGC 2016"), "1", "many", "num_players: not an integer: 'many' in https://results.example/events/?page=1 row 0"),
+    ],
+)
+def test_a_failed_crawl_names_the_page(spark, tmp_path, tmp_store, event, placement, players, message):
+    """The pages are made up for the test."""
+    tables = extracts(spark, events=[event], standings=[(7, placement, "Ann", ["Coro"])])
+    if players:
+        tables = dataclasses.replace(tables, tournament_index=tables.tournament_index.withColumn("num_players", F.lit(players)))
+    render_crawl(spark, tables).write.parquet(str(tmp_path / "crawl_pages.parquet"))
+    with pytest.raises(Exception, match=re.escape(message)):
+        jobs.ingest_crawl(spark, str(tmp_path), tmp_store)
+    assert not tmp_store.exists("standings")
