@@ -9,6 +9,7 @@ jobs that maintain stored tables write them to ``store`` (by default
 from __future__ import annotations
 
 import hashlib
+import itertools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -434,9 +435,13 @@ def leaderboard_preset_diff(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _stream_store(spark: SparkSession, base_dir: str, kind: str) -> tuple[ParquetStore, str]:
-    """Store and stream checkpoint of one input folder, so different inputs never share progress."""
+    """Store and stream checkpoint of one input folder, so different inputs never share progress.
+
+    When crawl files that were read have been replaced, the next store starts over.
+    """
     tag = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
-    store = default_store(spark, f"{kind}/{tag}")
+    stores = (default_store(spark, f"{kind}/{tag}-{start}") for start in itertools.count())
+    store = next(s for s in stores if not crawl_stream.files_replaced(s, table_path(base_dir, "crawl_pages")))
     return store, f"{store.root}/_stream_checkpoint"
 
 

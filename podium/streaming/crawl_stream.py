@@ -38,6 +38,7 @@ from podium.sinks.store import ParquetStore
 from podium.sources import pages as P
 
 STATE_TABLE = "crawl_parsed"
+FILES_TABLE = "crawl_files"
 STATE_BUCKETS = 64
 
 
@@ -57,6 +58,40 @@ def read_crawl_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
+def _files(spark: SparkSession, path: str) -> DataFrame:
+    """Path, size and modification time of every file of the crawl; no contents are read."""
+    found = spark.read.format("binaryFile").load(path)
+    return found.select(F.col("path").alias("file"), F.col("length").alias("size"), F.col("modificationTime").alias("changed_at"))
+
+
+def _files_read(store: ParquetStore) -> DataFrame | None:
+    """The files that the store's stream was started on so far, as they were then."""
+    try:
+        return store.spark.read.parquet(f"{store.root}/{FILES_TABLE}")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def files_replaced(store: ParquetStore, path: str) -> bool:
+    """Whether a crawl file that the store's stream has read was changed or removed since.
+
+    A stream reads every file once, so its tables then no longer stand for the
+    crawl; a new store and checkpoint have to start over.
+    """
+    read = _files_read(store)
+    return read is not None and not read.join(_files(store.spark, path), ["file", "size", "changed_at"], "left_anti").isEmpty()
+
+
+def _note_files(store: ParquetStore, path: str) -> None:
+    files, read = _files(store.spark, path), _files_read(store)
+    if read is not None:
+        files = files.join(read, "file", "left_anti")
+    if not files.isEmpty():
+        files.write.mode("append").parquet(f"{store.root}/{FILES_TABLE}")
+
+
 def _bucket() -> F.Column:
     return F.pmod(F.xxhash64("url"), F.lit(STATE_BUCKETS)).cast("int")
 
@@ -156,7 +191,12 @@ def run_crawl_stream(
     with_ranking: bool = False,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Process every crawl file not yet seen by ``checkpoint`` and stop (available-now trigger)."""
+    """Process every crawl file not yet seen by ``checkpoint`` and stop (available-now trigger).
+
+    A file that was read before is not read again, even if it was replaced;
+    ``files_replaced`` tells so beforehand.
+    """
+    _note_files(store, crawl_path)
     stream = read_crawl_stream(spark, crawl_path, max_files_per_trigger)
     query = (
         stream.writeStream.foreachBatch(lambda df, _batch_id: process_batch(store, df, cfg, with_ranking))

@@ -8,6 +8,10 @@ from collections import Counter
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from golden import extracts
+from pages_render import render_crawl
+
+from podium.plans import jobs
 from podium.plans.crawl import crawl_leaderboard, ingest_crawl
 from podium.sinks.store import ParquetStore
 from podium.sources.pages import read_crawl
@@ -55,3 +59,17 @@ def test_stream_in_batches_with_restart_equals_one_shot(spark, data_dir, scratch
     run_crawl_stream(spark, incoming + "/*", store, checkpoint, with_ranking=True)
     assert _bag(store.read("standings")) == want["standings"]
     assert _bag(store.read("ranking")) == ranking
+
+
+def test_a_replaced_crawl_is_read_anew(spark, scratch):
+    """The pages are made up for the test."""
+    base = tempfile.mkdtemp(prefix="replaced-", dir=scratch)
+
+    def streamed(player: str) -> list[str]:
+        crawl = render_crawl(spark, extracts(spark, events=[(1, "Lima Open", "VGC 2016")], standings=[(1, "1", player, ["Coro"])]))
+        crawl.write.mode("overwrite").parquet(f"{base}/crawl_pages.parquet")
+        return [r["player_name"] for r in jobs.stream_crawl_ingest(spark, base).collect()]
+
+    assert streamed("Ann") == ["Ann"]
+    assert [r["player_name"] for r in jobs.stream_crawl_ingest(spark, base).collect()] == ["Ann"]
+    assert streamed("Bob") == ["Bob"]
