@@ -92,13 +92,14 @@ def train(labelled: DataFrame, domains: list[str]) -> Classifier:
     differs = ((having - expected) ** 2 / np.maximum(expected, 1)).sum(axis=0) * (having.sum(axis=0) >= 5)
     cells = np.sort(np.argsort(-differs, kind="stable")[:WORDS])
     centre, scale = measures.mean(axis=0), measures.std(axis=0) + 1e-6
-    x, wanted = _matrix(own, (measures - centre) / scale, cells), np.eye(len(domains))[label]
-    weights, speed = np.zeros((x.shape[1], len(domains))), np.full((x.shape[1], len(domains)), 1e-8)
+    # all in single precision: a product of mixed precisions copies the whole matrix
+    x, wanted = _matrix(own, (measures - centre) / scale, cells), np.eye(len(domains), dtype=np.float32)[label]
+    weights, speed = np.zeros((x.shape[1], len(domains)), np.float32), np.full((x.shape[1], len(domains)), 1e-8, np.float32)
     for _ in range(200):
         slope = x.T @ (_softmax(x @ weights) - wanted) / len(x) + 1e-4 * weights
         speed += slope**2
         weights -= 0.3 * slope / np.sqrt(speed)
-    return Classifier(domains, cells, centre, scale, weights)
+    return Classifier(domains, cells, centre, scale, weights.astype(float))
 
 
 def domain_posteriors(documents: DataFrame, classifier: Classifier) -> DataFrame:
