@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from podium.config import AS_CODED, ScoringConfig
 from podium.functions.columns import parse_int, tenths_to_score, tier_of
+from podium.operators.clean import member_names, readable_entries
 from podium.operators.matching import affix_pairs, credit_species
 from podium.sinks.store import ensure_checkpoint_dir
 from podium.operators.scoring import event_tiers, name_multiplicity
@@ -33,48 +34,43 @@ def _entries(standings: DataFrame, tournaments: DataFrame, cfg: ScoringConfig) -
     return standings.select("event_id", "player_name", "pokemon_name", "placement").join(tiers, "event_id", "inner")
 
 
-def entry_teams(standings: DataFrame, tournaments: DataFrame, cfg: ScoringConfig = AS_CODED) -> DataFrame:
-    """One row per player entry (format, event_id, player_name) with its distinct member names.
+def entry_species(
+    event_standings: DataFrame, tournaments: DataFrame, catalog: DataFrame, cfg: ScoringConfig = AS_CODED
+) -> DataFrame:
+    """One row per player entry (format, event_id, player) with the sorted ids of the species its members credit.
 
-    Orphan events are left out. A team holds a handful of members, so the
-    name arrays are small; the usage statistics all start from this table,
-    which callers materialise once (see ``podium.plans.jobs``).
+    Entries that credit none have an empty list; those of orphan events are left
+    out. Each distinct name is resolved once, and the members of an entry are
+    combined where its row is read, so that one shuffle moves one row per entry.
     """
+    formats = event_tiers(tournaments, cfg).where(F.col("format").isNotNull()).select("event_id", "format")
+    credited = affix_pairs(member_names(event_standings), catalog).groupBy("raw_name").agg(F.collect_set("pokemon_id").alias("ids"))
     return (
-        _entries(standings, tournaments, cfg)
-        .groupBy("format", "event_id", "player_name")
-        .agg(F.collect_set("pokemon_name").alias("names"))
+        readable_entries(event_standings)
+        .join(formats, "event_id")
+        .select("format", "event_id", "player", F.explode_outer("team").alias("raw_name"))
+        .join(credited, "raw_name", "left")
+        .groupBy("format", "event_id", "player")
+        .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("ids")))).alias("ids"))
     )
 
 
-def entry_species(teams: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per entry, the sorted distinct ids of the species its members credit (entries crediting none dropped)."""
-    members = teams.select("format", "event_id", "player_name", F.explode("names").alias("raw_name"))
-    pairs = name_pairs(teams.select(F.explode("names").alias("raw_name")), catalog, "raw_name")
-    return (
-        members.join(pairs, "raw_name", "inner")
-        .groupBy("format", "event_id", "player_name")
-        .agg(F.array_sort(F.collect_set("pokemon_id")).alias("ids"))
-    )
+def species_usage_share_by_format(entries: DataFrame) -> DataFrame:
+    """Share of each format's player entries (``entry_species``) whose team credits each species.
 
-
-def species_usage_share_by_format(teams: DataFrame, credits: DataFrame) -> DataFrame:
-    """Share of each format's player entries whose team credits each species.
-
-    ``teams`` is ``entry_teams`` and ``credits`` is ``entry_species`` of it.
+    Every entry is also counted under a NULL species, which gives the format's
+    total in the same pass. A window partition is one format's species.
     """
-    using = (
-        credits.select("format", F.explode("ids").alias("pokemon_id"))
+    counts = (
+        entries.select("format", F.explode(F.array_append("ids", F.lit(None))).alias("pokemon_id"))
         .groupBy("format", "pokemon_id")
         .agg(F.count(F.lit(1)).alias("using"))
     )
-    totals = teams.groupBy("format").agg(F.count(F.lit(1)).alias("entries"))
-    return using.join(totals, "format", "inner").select(
-        "format",
-        "pokemon_id",
-        "using",
-        "entries",
-        (F.col("using") / F.col("entries")).cast("double").alias("usage_share"),
+    total = F.max(F.when(F.col("pokemon_id").isNull(), F.col("using"))).over(Window.partitionBy("format"))
+    return (
+        counts.withColumn("entries", total)
+        .where(F.col("pokemon_id").isNotNull())
+        .withColumn("usage_share", F.col("using") / F.col("entries"))
     )
 
 
@@ -92,50 +88,37 @@ def top_species_per_format(usage: DataFrame, catalog: DataFrame, k: int = 10) ->
     )
 
 
-def species_pair_cooccurrence(usage: DataFrame, credits: DataFrame, min_together: int = 20) -> DataFrame:
+def species_pair_cooccurrence(entries: DataFrame, min_together: int = 20) -> DataFrame:
     """Pairs of species credited on the same team, per format, with lift.
 
-    Pairs are formed inside one entry's set of credited species, which is as
-    small as a team (a few members, each crediting a few species), so the pair
-    expansion is bounded per row; the counting is an ordinary aggregation.
-    ``usage`` is ``species_usage_share_by_format`` of the same entries.
+    Pairs are formed inside one entry's list of credited species (``entry_species``),
+    which is as small as a team. A species paired with itself counts the entries
+    that use it, and a pair of NULLs counts all entries, so one aggregation gives
+    everything that lift needs. Rare pairs are dropped before the windows.
     """
-    n = F.size("ids")
-    pairs = credits.where(n >= 2).select(
-        "format",
-        F.explode(
-            F.flatten(
-                F.transform(
-                    F.sequence(F.lit(1), n - 1),
-                    lambda i: F.transform(
-                        F.slice("ids", i + 1, n - i),
-                        lambda b: F.struct(F.get(F.col("ids"), i - 1).alias("a"), b.alias("b")),
-                    ),
-                )
-            )
-        ).alias("p"),
+    ids = F.col("ids")
+    pairs = F.flatten(
+        F.transform(ids, lambda a, i: F.transform(F.slice(ids, i + 1, F.size(ids)), lambda b: F.struct(a.alias("a"), b.alias("b"))))
     )
-    together = (
-        pairs.groupBy("format", F.col("p.a").alias("pokemon_id_a"), F.col("p.b").alias("pokemon_id_b"))
+    every = F.struct(F.lit(None).cast("int").alias("a"), F.lit(None).cast("int").alias("b"))
+    a, b, n = F.col("pair.a"), F.col("pair.b"), F.col("together")
+    counts = (
+        entries.select("format", F.explode(F.array_append(pairs, every)).alias("pair"))
+        .groupBy("format", "pair")
         .agg(F.count(F.lit(1)).alias("together"))
-        .where(F.col("together") >= min_together)
+        .where(a.eqNullSafe(b) | (n >= min_together))
     )
-    ua = usage.select("format", F.col("pokemon_id").alias("pokemon_id_a"), F.col("using").alias("using_a"), "entries")
-    ub = usage.select("format", F.col("pokemon_id").alias("pokemon_id_b"), F.col("using").alias("using_b"))
+
+    def using(species: Column) -> Column:
+        return F.max(F.when(a == b, n)).over(Window.partitionBy("format", species))
+
+    lift = n.cast("double") * F.col("entries") / (F.col("using_a").cast("double") * F.col("using_b"))
     return (
-        together.join(ua, ["format", "pokemon_id_a"], "inner")
-        .join(ub, ["format", "pokemon_id_b"], "inner")
-        .select(
-            "format",
-            "pokemon_id_a",
-            "pokemon_id_b",
-            "together",
-            (
-                F.col("together").cast("double")
-                * F.col("entries")
-                / (F.col("using_a").cast("double") * F.col("using_b"))
-            ).alias("lift"),
-        )
+        counts.withColumn("entries", F.max(F.when(a.isNull(), n)).over(Window.partitionBy("format")))
+        .withColumn("using_a", using(a))
+        .withColumn("using_b", using(b))
+        .where(a < b)
+        .select("format", a.alias("pokemon_id_a"), b.alias("pokemon_id_b"), "together", lift.alias("lift"))
     )
 
 

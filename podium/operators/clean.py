@@ -146,6 +146,14 @@ def standings_table(event_standings: DataFrame) -> DataFrame:
     )
 
 
+def readable_entries(event_standings: DataFrame) -> DataFrame:
+    """The raw rows that yield standings; placement text that is no integer stops the job."""
+    bad = not_an_integer("placement", "placement", standings_row())
+    return with_members(event_standings).where(
+        F.when(parse_int("placement").isNull(), F.raise_error(bad)).otherwise(F.lit(True))
+    )
+
+
 def member_names(event_standings: DataFrame) -> DataFrame:
     """Distinct non-NULL member names of the clean standings, as raw_name.
 
@@ -153,10 +161,9 @@ def member_names(event_standings: DataFrame) -> DataFrame:
     straight from the exploded rows (one map-side-combined aggregation);
     placement texts are still checked, as loading the standings would.
     """
-    bad = not_an_integer("placement", "placement", standings_row())
-    checked = with_members(event_standings).where(F.when(parse_int("placement").isNull(), F.raise_error(bad)).otherwise(F.lit(True)))
     return (
-        checked.select(F.explode("team").alias("raw_name"))
+        readable_entries(event_standings)
+        .select(F.explode("team").alias("raw_name"))
         .where(F.col("raw_name").isNotNull() & (F.col("raw_name") != ""))
         .distinct()
     )

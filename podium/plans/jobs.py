@@ -24,7 +24,6 @@ from podium.plans.refresh import (
     BaseTables,
     clean_extracts,
     load_extracts as refresh_from_extracts,
-    materialise,
     publish,
 )
 from podium.sinks.store import JdbcStore, ParquetStore, TableStore, default_store
@@ -345,29 +344,23 @@ def incremental_crawl_upsert(spark: SparkSession, base_dir: str, store: TableSto
 # --- usage statistics and reports ---------------------------------------------------
 
 
-def _entry_tables(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(teams, credits, catalog): per-entry teams and credited species, each computed once."""
-    t = _clean(spark, base_dir)
-    staged = materialise({"teams": analytics.entry_teams(t.standings, t.tournaments)})
-    teams = staged["teams"]
-    credits = materialise({"credits": analytics.entry_species(teams, t.catalog)})["credits"]
-    return teams, credits, t.catalog
+def _entry_species(spark: SparkSession, base_dir: str) -> DataFrame:
+    x = read_extracts(spark, base_dir)
+    t = clean_extracts(x)
+    return analytics.entry_species(x.event_standings, t.tournaments, t.catalog)
 
 
 def species_usage_share_by_format(spark: SparkSession, base_dir: str) -> DataFrame:
-    teams, credits, _ = _entry_tables(spark, base_dir)
-    return analytics.species_usage_share_by_format(teams, credits)
+    return analytics.species_usage_share_by_format(_entry_species(spark, base_dir))
 
 
 def top_species_per_format(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
-    teams, credits, catalog = _entry_tables(spark, base_dir)
-    return analytics.top_species_per_format(analytics.species_usage_share_by_format(teams, credits), catalog, k)
+    usage = species_usage_share_by_format(spark, base_dir)
+    return analytics.top_species_per_format(usage, _clean(spark, base_dir).catalog, k)
 
 
 def species_pair_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
-    teams, credits, _ = _entry_tables(spark, base_dir)
-    usage = analytics.species_usage_share_by_format(teams, credits)
-    return analytics.species_pair_cooccurrence(usage, credits)
+    return analytics.species_pair_cooccurrence(_entry_species(spark, base_dir))
 
 
 def approx_distinct_players_by_species(spark: SparkSession, base_dir: str) -> DataFrame:
