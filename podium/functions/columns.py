@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from podium.config import ScoringConfig
 
-_SURROUNDING_SPACE = r"^\s+|\s+$"
-_PLAIN_INTEGER = r"^[+-]?[0-9]+$"
+_PLAIN_INTEGER = r"^\s*[+-]?[0-9]+\s*$"
 
 DETAIL_URL_PREFIX = "https://results.example/events/"
 
@@ -23,24 +22,17 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def trim_space(c: str | Column) -> Column:
-    """Remove surrounding white space (spaces, tabs, newlines), unlike ``trim``."""
-    return F.regexp_replace(col(c), _SURROUNDING_SPACE, "")
-
-
 def parse_int(c: str | Column) -> Column:
     """Integer value of a text after trimming surrounding white space.
 
     Accepts an optional sign and leading zeros; anything else, and values out
     of ``int`` range, give NULL.
     """
-    t = trim_space(c)
-    return F.when(t.rlike(_PLAIN_INTEGER), t.try_cast("int"))
+    return F.when(col(c).rlike(_PLAIN_INTEGER), col(c).try_cast("int"))
 
 
 def parse_long(c: str | Column) -> Column:
-    t = trim_space(c)
-    return F.when(t.rlike(_PLAIN_INTEGER), t.try_cast("bigint"))
+    return F.when(col(c).rlike(_PLAIN_INTEGER), col(c).try_cast("bigint"))
 
 
 def fail_if(condition: Column, message: Column, value: Column) -> Column:

@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 
 from podium.functions.columns import col
 
+
 def affix_keys(name: str | Column) -> Column:
     """Distinct word runs of a name that begin at its first word or end at its last.
 
     Words are split on U+0020 only and empty words are kept, so 'Arbo ' yields
-    'Arbo', 'Arbo ' and ''.
+    'Arbo', 'Arbo ' and ''. Explode them in the expression that builds them: the
+    optimizer filters the rows of a generator over a column, and would build the
+    keys once more for that below the aggregation that makes the names distinct.
     """
     words = F.split(col(name), " ", -1)
     n = F.size(words)
@@ -37,8 +40,8 @@ def affix_pairs(raw_names: DataFrame, catalog: DataFrame, name_col: str = "raw_n
     """
     keys = (
         raw_names.where(F.col(name_col).isNotNull())
-        .withColumn("_keys", affix_keys(name_col))
-        .select(F.col(name_col).alias("raw_name"), F.explode("_keys").alias("_key"))
+        .withColumn("_key", F.explode(affix_keys(name_col)))
+        .select(F.col(name_col).alias("raw_name"), "_key")
     )
     species = (
         catalog.where(F.col("pokemon_name").isNotNull()).select(
@@ -62,12 +65,7 @@ def credit_species(rows: DataFrame, catalog: DataFrame, name_col: str = "pokemon
             "pokemon_id", F.col("pokemon_name").alias("species_name")
         )
     )
-    keyed = (
-        rows.where(F.col(name_col).isNotNull())
-        .withColumn("_keys", affix_keys(name_col))
-        .withColumn("_key", F.explode("_keys"))
-        .drop("_keys")
-    )
+    keyed = rows.where(F.col(name_col).isNotNull()).withColumn("_key", F.explode(affix_keys(name_col)))
     return keyed.join(species, keyed["_key"] == species["species_name"], "inner").drop("_key")
 
 
