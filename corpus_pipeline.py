@@ -17,6 +17,8 @@ from podium.llm.storage import shared_folder
 
 #: A document whose main language holds a smaller share of its letters has no clear language.
 LEAST_LANGUAGE_SHARE = 0.5
+#: Documents of this similarity, in percent, or more are copies of each other.
+LEAST_COPY_PERCENT = 80
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +35,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates."""
-    kept = near_duplicates.near_duplicates(docs).where("kept").select("doc_id").distinct()
+    kept = near_duplicates.near_duplicates(docs, LEAST_COPY_PERCENT).where("kept").select("doc_id").distinct()
     chosen = docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
     # documents without an id have only their text to tell them apart
     return chosen.withColumn("_text", F.when(F.col("doc_id").isNull(), F.xxhash64("text"))).dropDuplicates(["doc_id", "_text"]).drop("_text")

@@ -51,7 +51,7 @@ def deduplicate_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def group_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
-    return near_duplicates.near_duplicates(_table(spark, base_dir, "documents"))
+    return near_duplicates.near_duplicates(_table(spark, base_dir, "documents"), least_percent=85)
 
 
 def identify_languages(spark: SparkSession, base_dir: str) -> DataFrame:

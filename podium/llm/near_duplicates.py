@@ -11,7 +11,9 @@ decides. Only links of a spanning forest leave a task, never all pairs.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
+from functools import partial
 from itertools import groupby
 
 import numpy as np
@@ -23,14 +25,13 @@ from podium.llm import wordarrays as wa
 from podium.llm.components import components
 from podium.llm.storage import stored
 
-#: Words in a shingle, and the least similarity of linked documents in percent.
+#: Words in a shingle, and the usual least similarity of linked documents in percent.
 SHINGLE_WORDS = 5
 LEAST_PERCENT = 85
 
-#: Two sets of similarity 0.85 share no band with a probability of 3 in 10 million.
-BANDS = 32
 BAND_REGISTERS = 6
-REGISTERS = BANDS * BAND_REGISTERS
+#: The probability that two sets of the least similarity share no band.
+MISSED = 3e-7
 
 #: Spacing and rate of the register scale; the largest 16-bit value truncates it.
 BASE = 1.001
@@ -44,15 +45,20 @@ MARGIN = 16.0
 BLOCK_DOCUMENTS = 1000
 BLOCK_SHINGLES = 1_000_000
 
-_FACTORS = (wa.constants(3, REGISTERS) >> wa.U(32)).astype(np.uint32) | np.uint32(1)
 
+def bands_for(percent: int) -> int:
+    """How many bands find all but ``MISSED`` of the pairs with a similarity of ``percent``."""
+    shared = (percent / 100) ** BAND_REGISTERS
+    return 1 if shared >= 1 else math.ceil(math.log(MISSED) / math.log1p(-shared))
 
-def registers(shingles: np.ndarray) -> np.ndarray:
+
+def registers(shingles: np.ndarray, bands: int) -> np.ndarray:
     """The sketch of a non-empty set of 64-bit hashes."""
+    factors = (wa.constants(3, bands * BAND_REGISTERS) >> wa.U(32)).astype(np.uint32) | np.uint32(1)
     values = (shingles >> wa.U(32)).astype(np.uint32)
-    least = np.full(REGISTERS, np.iinfo(np.uint32).max, np.uint32)
+    least = np.full(len(factors), np.iinfo(np.uint32).max, np.uint32)
     for start in range(0, len(values), 1024):
-        np.minimum(least, (values[start : start + 1024, None] * _FACTORS).min(axis=0), out=least)
+        np.minimum(least, (values[start : start + 1024, None] * factors).min(axis=0), out=least)
     exponential = -np.log1p(-(least + 0.5) / 2.0**32) / RATE
     return np.clip(np.floor(1 - np.log(exponential) / np.log(BASE)), 0, 65535).astype(np.uint16)
 
@@ -66,7 +72,7 @@ def likely_links(mine: np.ndarray, size: int, others: np.ndarray, sizes: np.ndar
     """
     above = (mine > others).sum(axis=1)[:, None]
     below = (mine < others).sum(axis=1)[:, None]
-    equal = REGISTERS - above - below
+    equal = len(mine) - above - below
     u, v = size / (size + sizes)[:, None], (sizes / (size + sizes))[:, None]
     most = np.minimum(u / v, v / u)
     tried = np.concatenate([np.linspace(0, 1, 41)[None, :] * most, np.maximum(least, 0) + np.zeros_like(most)], axis=1)
@@ -114,7 +120,7 @@ def _sets(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         yield np.unique(hashes[start:end])
 
 
-def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketched(batches: Iterator[pa.RecordBatch], n_bands: int) -> Iterator[pa.RecordBatch]:
     factors = wa.constants(4, BAND_REGISTERS)
     for batch in wa.slices(batches, "text"):
         counts, digests, bands = [], [], []
@@ -122,9 +128,9 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts.append(len(own))
             digests.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest() if len(own) else None)
             if len(own):
-                values = registers(own).reshape(BANDS, BAND_REGISTERS).astype(wa.U)
+                values = registers(own, n_bands).reshape(n_bands, BAND_REGISTERS).astype(wa.U)
                 with np.errstate(over="ignore"):
-                    keys = wa.mixed((values * factors).sum(axis=1, dtype=wa.U) + np.arange(BANDS, dtype=wa.U))
+                    keys = wa.mixed((values * factors).sum(axis=1, dtype=wa.U) + np.arange(n_bands, dtype=wa.U))
                 bands.append(keys.view(np.int64))
             else:
                 bands.append(None)
@@ -134,7 +140,7 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _linked(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Compare the documents of each task; the rows of one task stand together."""
 
     def rows() -> Iterator[tuple]:
@@ -146,7 +152,7 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for _, task in groupby(rows(), key=lambda row: row[0]):
         ids, sets = zip(*((doc_id, data) for _, doc_id, data in task))
-        links = spanning_links(list(sets), np.stack([registers(s) for s in sets]), LEAST_PERCENT) if len(sets) > 1 else []
+        links = spanning_links(list(sets), np.stack([registers(s, bands_for(percent)) for s in sets]), percent) if len(sets) > 1 else []
         if links:
             left, right = zip(*links)
             yield pa.RecordBatch.from_pydict({"a": [ids[i] for i in left], "b": [ids[i] for i in right]}, pa.schema([("a", pa.int64()), ("b", pa.int64())]))
@@ -159,8 +165,8 @@ def _with_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), data], [*kept, "shingles"])
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
-    """Group documents whose shingle sets are linked by a similarity of 0.85 or more.
+def near_duplicates(documents: DataFrame, least_percent: int = LEAST_PERCENT) -> DataFrame:
+    """Group documents whose shingle sets are linked by a similarity of ``least_percent`` or more.
 
     Returns one row per input row: doc_id, n_shingles, component_id (the
     smallest doc_id reachable over links) and kept (whether it is that one).
@@ -171,7 +177,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     without a doc_id keep a null component_id and are kept. Other columns are ignored.
     """
     documents = documents.select("doc_id", "text")
-    sketched = stored(documents.mapInArrow(_sketched, "doc_id long, n_shingles long, digest binary, bands array<long>"))
+    sketched = stored(documents.mapInArrow(partial(_sketched, n_bands=bands_for(least_percent)), "doc_id long, n_shingles long, digest binary, bands array<long>"))
     classes = (
         sketched.where("digest is not null and doc_id is not null")
         .groupBy("digest")
@@ -206,7 +212,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         .repartition("cluster", "low", "high")
         .sortWithinPartitions("cluster", "low", "high")
     )
-    links = compared.mapInArrow(_linked, "a long, b long")
+    links = compared.mapInArrow(partial(_linked, percent=least_percent), "a long, b long")
 
     same = sketched.join(classes.select("digest", F.col("doc_id").alias("first")), "digest").select("doc_id", "first")
     repeated = same.where("doc_id <> first").join(

@@ -9,6 +9,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from podium.llm import lines, mixing, near_duplicates, packing
 from tests.llm.documents import ODD, prose, table
 
@@ -36,7 +37,8 @@ def test_later_copies_of_repeated_runs_go(spark):
     assert lines.deduplicated(table(spark, [])).count() == 0
 
 
-def test_near_duplicate_groups_equal_brute_force(spark):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_near_duplicate_groups_equal_brute_force(spark, percent):
     base = prose(1, 150).split()
     texts = [*ODD, (8, prose(6, 80).upper())]
     for i in range(60):  # copies with up to four changed words, and chains of them
@@ -54,10 +56,10 @@ def test_near_duplicate_groups_equal_brute_force(spark):
     group = {i: i for i in sets}
     for a in sets:
         for b in sets:
-            if a < b and sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            if a < b and sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 low, high = sorted((group[a], group[b]))
                 group = {i: low if g == high else g for i, g in group.items()}
-    rows = near_duplicates.near_duplicates(table(spark, texts)).collect()
+    rows = near_duplicates.near_duplicates(table(spark, texts), percent).collect()
     assert len(rows) == len(texts)
     for r in rows:
         if r.doc_id is not None:
@@ -65,6 +67,13 @@ def test_near_duplicate_groups_equal_brute_force(spark):
     assert near_duplicates.near_duplicates(table(spark, [])).count() == 0
 
 
+def test_the_pipeline_drops_copies_of_similarity_four_fifths(spark):
+    base = prose(1, 150).split()
+    changed = [f"new{i}" if i in (20, 60, 100) else word for i, word in enumerate(base)]  # 131 of 161 runs are shared
+    docs = table(spark, [(1, " ".join(base)), (2, " ".join(changed)), (3, prose(3, 150))])
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == [1, 3]
+
+
 def test_large_groups_are_linked_across_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 10)
     base = prose(1, 200).split()
