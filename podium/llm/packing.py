@@ -1,7 +1,8 @@
 """Pack documents into training sequences next to documents on the same subject.
 
-Documents are dealt into shards of bounded size. Each shard has a BM25 inverted
-index over its tokens. A window starts with a seed document; the unused
+Documents are ordered by the terms that weigh most in them, as counted over the
+whole corpus, and cut into shards of bounded size, so that likely neighbours
+share a shard. Each shard has a BM25 inverted index over its tokens. A window starts with a seed document; the unused
 documents that match it best fill the window, the last one is cut to fit, and
 its rest seeds the next window. So only the last window of a shard has padding.
 """
@@ -16,13 +17,19 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from podium.llm.storage import stored
+
 WINDOW = 2048
 END_OF_DOCUMENT = 1
-#: Characters of text in a shard, on average.
-SHARD_CHARS = 8_000_000
+#: Tokens in a shard, on average; none has more than twice as many, except for a single longer document.
+SHARD_TOKENS = 2_000_000
+#: Terms that name the subject of a document, and how many documents must have such a term.
+SUBJECT_TERMS = 4
+LEAST_HAVING = 20
 #: Terms of the seed that are looked up: those that weigh most.
 QUERY_TERMS = 16
 #: The usual saturation of term counts and weight of document length.
@@ -38,10 +45,30 @@ def tokenizer(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={"<|endoftext|>": len(merges)})
 
 
+class Corpus:
+    """What BM25 needs to know of all documents: their number and tokens, and how many have each term."""
+
+    def __init__(self, documents: int, tokens: int, having: np.ndarray):
+        self.tokens, self.having = tokens, having
+        self.mean_length = tokens / max(documents, 1)
+        self.idf = np.log1p((documents - having + 0.5) / (having + 0.5)).astype(np.float32)
+
+    def weights(self, terms: np.ndarray, counts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+        """The BM25 weight of each term that stands ``counts`` times in a document of ``lengths`` tokens."""
+        return self.idf[terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths / self.mean_length))
+
+    def subject(self, ids: np.ndarray) -> np.ndarray:
+        """The terms that weigh most in a document, of those that it can share with enough others."""
+        terms, counts = np.unique(ids, return_counts=True)
+        shared = self.having[terms] >= LEAST_HAVING
+        terms, counts = terms[shared], counts[shared]
+        return terms[np.argsort(-self.weights(terms, counts, len(ids)), kind="stable")[:SUBJECT_TERMS]].astype(np.int32)
+
+
 class Index:
     """BM25 weights of all terms in a few thousand documents, listed by term."""
 
-    def __init__(self, documents: list[np.ndarray]):
+    def __init__(self, documents: list[np.ndarray], corpus: Corpus):
         found = [np.unique(ids, return_counts=True) for ids in documents]
         sizes = np.array([len(terms) for terms, _ in found])
         terms = np.concatenate([terms for terms, _ in found])
@@ -49,8 +76,7 @@ class Index:
         lengths = np.array([len(ids) for ids in documents], np.float32)
         owner = np.repeat(np.arange(len(documents)), sizes)
         having = np.bincount(terms)
-        idf = np.log1p((len(documents) - having + 0.5) / (having + 0.5)).astype(np.float32)
-        weights = idf[terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths / lengths.mean())[owner])
+        weights = corpus.weights(terms, counts, lengths[owner])
         order = np.argsort(terms, kind="stable")
         self.documents, self.weights = owner[order], weights[order]
         self.first = np.concatenate([[0], np.cumsum(having)])
@@ -67,9 +93,9 @@ class Index:
         return np.bincount(self.documents[at], self.weights[at], minlength=len(self.of) - 1)
 
 
-def packed(documents: list[np.ndarray], window: int = WINDOW) -> Iterator[tuple[int, int, int, int, int]]:
+def packed(documents: list[np.ndarray], corpus: Corpus, window: int = WINDOW) -> Iterator[tuple[int, int, int, int, int]]:
     """Pieces (document, start, length, sequence, offset) that fill windows one after another."""
-    index = Index(documents)
+    index = Index(documents, corpus)
     unused = np.ones(len(documents), bool)
     sequence, offset, following = 0, 0, 0
     ranked: list[int] = []
@@ -99,6 +125,28 @@ def packed(documents: list[np.ndarray], window: int = WINDOW) -> Iterator[tuple[
             ranked = [int(i) for i in best if scores[i] > 0]
 
 
+def _unpacked(column: pa.Array, dtype: np.dtype) -> list[np.ndarray]:
+    return [np.frombuffer(ids.as_buffer(), dtype) for ids in column]
+
+
+def _corpus(tokenised: DataFrame, dtype: np.dtype, vocabulary: int) -> Corpus:
+    """Count over all documents how many have each term."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        having = np.zeros(vocabulary, np.int64)
+        for batch in batches:
+            for ids in _unpacked(batch.column("ids"), dtype):
+                having[np.unique(ids)] += 1
+        terms = np.flatnonzero(having)
+        yield pa.RecordBatch.from_pydict({"term": terms, "having": having[terms]})
+
+    having = np.zeros(vocabulary, np.int64)
+    for term, n in tokenised.select("ids").mapInArrow(count, "term long, having long").groupBy("term").sum("having").collect():
+        having[term] = n
+    documents, size = tokenised.agg(F.count("*"), F.sum(F.length("ids"))).first()
+    return Corpus(documents, (size or 0) // dtype.itemsize, having)
+
+
 def pack(documents: DataFrame, ranks_file: str | None = None, window: int = WINDOW, with_ids: bool = True) -> DataFrame:
     """Tokenise all documents and pack them into sequences of ``window`` tokens.
 
@@ -111,37 +159,65 @@ def pack(documents: DataFrame, ranks_file: str | None = None, window: int = WIND
     """
     path = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     with open(path, "rb") as file:
-        ranks = documents.sparkSession.sparkContext.broadcast(file.read())
-    documents = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    chars = documents.agg(F.sum(F.length("text"))).first()[0] or 0
-    shards = chars // SHARD_CHARS + 1
-    made: list[tiktoken.Encoding] = []
-
-    def pack_shard(key: tuple[pa.Scalar], shard: pa.Table) -> pa.Table:
-        if not made:
-            made.append(tokenizer(ranks.value))
-        # the order in which rows arrive differs when a task is repeated
-        shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        tokens = [
-            np.append(made[0].encode_to_numpy(text.as_py(), allowed_special="all"), np.uint32(END_OF_DOCUMENT)).astype("<u4")
-            for text in shard.column("text")
-        ]
-        document, start, length, sequence, offset = map(np.array, zip(*packed(tokens, window)))
-        pieces = [tokens[d][s : s + n] for d, s, n in zip(document, start, length)]
+        content = file.read()
+    ranks = documents.sparkSession.sparkContext.broadcast(content)
+    vocabulary = tokenizer(content).n_vocab
+    dtype = np.dtype("<u2" if vocabulary <= 1 << 16 else "<u4")
+
+    def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoding = tokenizer(ranks.value)
+        for batch in batches:
+            ids = [
+                np.append(encoding.encode_to_numpy(text.as_py(), allowed_special="all"), END_OF_DOCUMENT).astype(dtype).tobytes()
+                for text in batch.column("text")
+            ]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    tokenised = stored(texts.mapInArrow(tokenise, "doc_id long, ids binary"))
+    corpus = _corpus(tokenised, dtype, vocabulary)
+    most = 2 * SHARD_TOKENS
+
+    def add_subject(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            subjects = [corpus.subject(ids) for ids in _unpacked(batch.column("ids"), dtype)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(subjects, pa.list_(pa.int32()))], ["doc_id", "ids", "subject"])
+
+    def pack_shard(doc_ids: list[int | None], tokens: list[np.ndarray], first: int) -> pa.RecordBatch:
+        document, start, length, sequence, offset = map(np.array, zip(*packed(tokens, corpus, window)))
+        pieces = [tokens[d][s : s + n].astype("<u4") for d, s, n in zip(document, start, length)]
         columns = {
-            "doc_id": shard.column("doc_id").take(pa.array(document)),
+            "doc_id": pa.array(doc_ids, pa.int64()).take(pa.array(document)),
             "start": start,
             "length": length,
             "ids_crc32": np.array([zlib.crc32(piece) for piece in pieces], np.int64),
             "doc_tokens": np.array([len(ids) for ids in tokens])[document],
-            "sequence_id": sequence + (key[0].as_py() << 32),
+            "sequence_id": sequence + first,
             "offset": offset,
         }
-        return pa.table(columns | ({"ids": pa.array([piece.astype(np.int32) for piece in pieces])} if with_ids else {}))
+        return pa.RecordBatch.from_pydict(columns | ({"ids": pa.array([piece.astype(np.int32) for piece in pieces])} if with_ids else {}))
+
+    def pack_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        following = TaskContext.get().partitionId() << 32
+        doc_ids, tokens, size = [], [], 0
+        for batch in batches:
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), _unpacked(batch.column("ids"), dtype)):
+                if tokens and size + len(ids) > most:
+                    yield pack_shard(doc_ids, tokens, following)
+                    following += -(-size // window)
+                    doc_ids, tokens, size = [], [], 0
+                doc_ids.append(doc_id)
+                tokens.append(ids)
+                size += len(ids)
+        if tokens:
+            yield pack_shard(doc_ids, tokens, following)
 
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
     return (
-        documents.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)))
-        .groupBy("shard")
-        .applyInArrow(pack_shard, schema + (", ids array<int>" if with_ids else ""))
+        tokenised.mapInArrow(add_subject, "doc_id long, ids binary, subject array<int>")
+        # documents on one subject that fill several shards are told apart by their id and content
+        .repartitionByRange(corpus.tokens // SHARD_TOKENS + 1, "subject", "doc_id", F.xxhash64("ids"))
+        .sortWithinPartitions("subject", "doc_id", "ids")
+        .select("doc_id", "ids")
+        .mapInArrow(pack_shards, schema + (", ids array<int>" if with_ids else ""))
     )

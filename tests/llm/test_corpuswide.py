@@ -109,6 +109,25 @@ def test_packing_loses_no_token_and_pads_the_last_window_only(spark):
     assert packing.pack(table(spark, [])).count() == 0
 
 
+def test_documents_on_one_subject_share_a_shard(spark, monkeypatch):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR names the folder of the vocabulary files")
+    monkeypatch.setattr(packing, "SHARD_TOKENS", 1200)
+    subjects = ["volcano magma crater", "violin sonata orchestra", "glacier iceberg arctic", "tractor harvest wheat"]
+    texts = [(i, prose(i, 12) + f" {subjects[i % 4]}" * 8) for i in range(240)]
+    rows = packing.pack(table(spark, texts), window=256).collect()
+    shards = defaultdict(list)
+    for doc_id, shard in {(r.doc_id, r.sequence_id >> 32) for r in rows}:
+        shards[shard].append(doc_id % 4)
+    assert len(shards) > 8 and sum(map(len, shards.values())) == len(texts)
+    assert sum(max(map(own.count, range(4))) for own in shards.values()) > 0.6 * len(texts)
+    assert sum(r.length for r in rows) == sum({r.doc_id: r.doc_tokens for r in rows}.values())
+    filled = defaultdict(int)
+    for r in rows:
+        filled[r.sequence_id] += r.length
+    assert max(filled.values()) == 256
+
+
 def test_mixing_meets_the_targets(spark):
     # made-up insults and junk stand for the domains
     texts = [(i, prose(i, 80) + (" zonk flurb zonk" if i % 5 == 1 else " ### ||| ###" * 9 if i % 5 == 2 else "")) for i in range(300)]
