@@ -3,8 +3,9 @@
 Identifiers are found by their form. The corpus then tells which terms near
 them give them away: by how much knowing the term raises the probability of the
 identifier, in relation to all that there is to know about it (pointwise mutual
-information over information content). A term at or above the upper threshold
-is removed, and one between both thresholds is replaced by its kind.
+information over information content). Wherever it stands in any text, a term at
+or above the upper threshold is removed, and one between both thresholds is
+replaced by its kind.
 """
 
 from __future__ import annotations
@@ -47,9 +48,10 @@ FEW_TERMS = 10_000
 _BYTE_PART = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 
-def matches(text: Column, pattern: str) -> Column:
+def matches(text: Column, pattern: str | Column) -> Column:
     """All matches in order, as structs of start, end (characters from 0, end exclusive) and value."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    pattern = F.lit(pattern)
+    found = F.regexp_extract_all(text, pattern, F.lit(0))
 
     def placed(found: Column, between: Column) -> Column:
         empty = F.array().cast("array<struct<start: int, end: int, value: string>>")
@@ -154,10 +156,32 @@ def revealing_terms(documents: DataFrame, near: DataFrame) -> DataFrame:
     )
 
 
+def _terms_in(texts: DataFrame, revealing: DataFrame) -> DataFrame:
+    """(document, words): the revealing terms of each text as it spells them, with their disclosure."""
+    revealing = stored(revealing.groupBy("term").agg(F.max("disclosure").alias("disclosure")))
+    words = texts.select("document", F.explode(F.array_distinct(F.split("text", SPACE))).alias("word")).withColumn("term", F.lower("word"))
+    found = words.join(F.broadcast(revealing) if revealing.count() <= FEW_TERMS else revealing, "term")
+    return found.groupBy("document").agg(F.collect_set(F.struct("word", "disclosure")).alias("words"))
+
+
+def _places(text: Column, words: Column, base: Column) -> Column:
+    """Where the given words stand in the text outside identifiers, as spans."""
+    quoted = F.transform(words, lambda w: F.concat(F.lit(r"\Q"), F.replace(w["word"], F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E")))
+    pattern = F.concat(F.lit(r"(?<![^\x20\x09-\x0D])(?:"), F.array_join(quoted, "|"), F.lit(r")(?![^\x20\x09-\x0D])"))
+    free = F.filter(matches(text, pattern), lambda m: ~F.exists(base, lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
+
+    def span(m: Column) -> Column:
+        disclosure = F.get(F.filter(words, lambda w: w["word"] == m["value"]), F.lit(0))["disclosure"]
+        return F.struct(F.lit(len(KINDS)).alias("kind"), m["start"].alias("start"), m["end"].alias("end"), disclosure.alias("disclosure"))
+
+    return F.transform(free, span)
+
+
 def found_personal_data(documents: DataFrame) -> DataFrame:
     """Add ``spans`` to every row of (doc_id, text) and other columns: structs of kind, start, end and disclosure, by kind and start.
 
-    Kinds below ``len(KINDS)`` are identifiers, the next one revealing terms.
+    Kinds below ``len(KINDS)`` are identifiers, the next one revealing terms,
+    which are marked in every text, with the most that they disclose.
     Rows equal in doc_id and text have equal spans. A null text is searched as
     an empty one.
     """
@@ -165,13 +189,12 @@ def found_personal_data(documents: DataFrame) -> DataFrame:
     keyed = documents.withColumns({"document": F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_id")), "text": text}).withColumn("base", identifiers(F.col("text")))
     near = stored(_terms_near(keyed))
     revealing = revealing_terms(documents.select(text.alias("text")), near)
-    term = F.struct(F.lit(len(KINDS)).alias("kind"), "start", "end", "disclosure")
-    terms = near.join(revealing, ["entity", "term"]).groupBy("document").agg(F.collect_set(term).alias("terms"))
+    terms = _terms_in(keyed.select("document", "text"), revealing)
     none = F.array().cast("array<struct<kind: int, start: int, end: int, disclosure: double>>")
     base = F.transform("base", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), F.lit(1.0).alias("disclosure")))
     return (
         keyed.join(terms, "document", "left")
-        .withColumn("spans", F.concat(base, F.sort_array(F.coalesce("terms", none))))
+        .withColumn("spans", F.concat(base, F.coalesce(F.when(F.col("words").isNotNull(), _places(F.col("text"), F.col("words"), F.col("base"))), none)))
         .select(*documents.columns, "spans")
     )
 

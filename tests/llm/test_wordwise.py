@@ -60,6 +60,19 @@ def test_terms_that_stand_with_one_identifier_only_are_sanitised(spark):
     assert cleaned[100].text == dict(texts)[100] and cleaned[999].text is None and cleaned[0].spans == "own"
 
 
+def test_revealing_terms_are_sanitised_in_every_text(spark):
+    # an invented nickname beside one invented address, far from it, and in a text without it
+    texts = [(i, f"{prose(i, 30)} write to zor\\E(blax at z9@mail.example.org {prose(100 + i, 30)} Zor\\E(blax left") for i in range(8)]
+    texts += [(50, "here ZOR\\E(BLAX and zor\\E(blaxes meet zor\\E(blax")]
+    texts += [(100 + i, f"{prose(200 + i, 40)} write to someone at the office") for i in range(60)]
+    documents = table(spark, texts)
+    cleaned = {r.doc_id: r.text for r in personal_data.sanitised(documents).collect()}
+    assert all("blax" not in cleaned[i].lower() for i in range(8))
+    assert cleaned[50] == "here [word] and zor\\E(blaxes meet [word]"
+    spans = {r.doc_id: r.spans for r in personal_data.personal_data_report(documents).collect()}
+    assert spans[50] == "term:5:15,term:38:48" and spans[100] == ""
+
+
 def test_license_phrases_stand_word_for_word(spark):
     texts = [*ODD, (30, "CC BY-NC 4.0. All rights reserved; cc by"), (31, "general public domain license"), (32, "Licensed under the new Apache License, Version 2.0")]
     rows = {r.doc_id: r for r in licenses.license_report(table(spark, texts)).collect()}
