@@ -34,11 +34,17 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
-    kept = near_duplicates.near_duplicates(docs, LEAST_COPY_PERCENT).where("kept").select("doc_id").distinct()
-    chosen = docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
-    # documents without an id have only their text to tell them apart
-    return chosen.withColumn("_text", F.when(F.col("doc_id").isNull(), F.xxhash64("text"))).dropDuplicates(["doc_id", "_text"]).drop("_text")
+    """Keep the document with the smallest doc_id of each group of near-duplicates.
+
+    Rows are one document when both doc_id and text are equal: different texts
+    that share a doc_id, or have none, are grouped and kept each on their own.
+    """
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    found = near_duplicates.near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"), LEAST_COPY_PERCENT)
+    groups = found.select(F.col("doc_id").alias("_row"), "component_id").distinct()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = keyed.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return keyed.join(first.select("first._row"), "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

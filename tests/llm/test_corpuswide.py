@@ -74,6 +74,13 @@ def test_the_pipeline_drops_copies_of_similarity_four_fifths(spark):
     assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == [1, 3]
 
 
+def test_the_pipeline_keeps_different_texts_that_share_an_id(spark):
+    a, b, c = (prose(i, 100) for i in (1, 2, 3))
+    docs = table(spark, [(1, a), (1, b), (1, b), (2, b), (None, c), (None, a), (3, c), (4, None)])
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.text or "") for r in kept) == sorted([(1, a), (1, b), (3, c), (4, "")])
+
+
 def test_large_groups_are_linked_across_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 10)
     base = prose(1, 200).split()
