@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from podium.llm import archives, fingerprints, languages, licenses, lines, mixing, near_duplicates, packing, personal_data, quality
+from podium.llm import alignment, archives, fingerprints, languages, licenses, lines, mixing, near_duplicates, packing, personal_data, quality, simhash
 from podium.llm.storage import shared_folder
 
 
@@ -64,3 +64,13 @@ def archive_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = f"{shared_folder(spark)}/archives-{uuid.uuid4()}"
     archives.write_archives(_table(spark, base_dir, "pages"), folder)
     return archives.resolved(archives.read_archives(spark, folder))
+
+
+def align_vocabularies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document."""
+    return alignment.alignment_report(_table(spark, base_dir, "documents"))
+
+
+def group_similar_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the group that it belongs to."""
+    return simhash.simhash_groups(_table(spark, base_dir, "documents"))
