@@ -31,22 +31,22 @@ from podium.llm.storage import shared_folder
 from podium.llm.tokens import ByteTokenizer, vocabulary_file
 
 #: Bytes of text in a slice, unless one text is longer.
-SLICE = 1 << 23
+SLICE = 1 << 22
 
 
 class Vocabularies:
-    """Both vocabularies and the number of bytes of their tokens."""
+    """Both vocabularies and the number of bytes of their tokens. Each task reads what it needs once."""
 
-    def __init__(self, ranks: bytes, model: bytes):
-        self.ranks, self.model = ranks, model
+    def __init__(self, files: Broadcast):
+        self.files = files
 
     @cached_property
     def bytewise(self) -> ByteTokenizer:
-        return ByteTokenizer(self.ranks)
+        return ByteTokenizer(self.files.value[0])
 
     @cached_property
     def pieces(self) -> sentencepiece.SentencePieceProcessor:
-        return sentencepiece.SentencePieceProcessor(model_proto=self.model)
+        return sentencepiece.SentencePieceProcessor(model_proto=self.files.value[1])
 
     @cached_property
     def piece_bytes(self) -> list[bytes]:
@@ -129,15 +129,29 @@ class Aligned:
 
 
 _SLICE = pa.schema(
-    [("slice", pa.int64())]
-    + [(name, pa.list_(pa.int64())) for name in ("doc_ids",)]
+    [("doc_ids", pa.list_(pa.int64()))]
     + [(name, pa.list_(pa.int32())) for name in ("n_chunks", "chunks", "ours", "our_sizes", "theirs", "their_sizes")]
 )
 
 
-def _encoded(batches: Iterator[pa.RecordBatch], vocabularies: Broadcast) -> Iterator[pa.RecordBatch]:
+def _packed(columns: list) -> bytes:
+    """The lists of one slice as compressed bytes, which are a third as large as Spark's arrays."""
+    row = pa.RecordBatch.from_arrays([pa.array([column], field.type) for column, field in zip(columns, _SLICE)], schema=_SLICE)
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, _SLICE, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_batch(row)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(content: pa.BinaryScalar) -> dict[str, np.ndarray]:
+    """The lists of a slice; the ids of documents, which may be null, stay an Arrow array."""
+    row = pa.ipc.open_stream(content.as_buffer()).read_next_batch()
+    lists = {name: row.column(name).values for name in row.schema.names}
+    return {name: values if name == "doc_ids" else values.to_numpy() for name, values in lists.items()}
+
+
+def _encoded(batches: Iterator[pa.RecordBatch], known: Vocabularies) -> Iterator[pa.RecordBatch]:
     """One row per slice: the documents as numbers of chunks, and the chunks' ids."""
-    known = Vocabularies(*vocabularies.value)
     number = TaskContext.get().partitionId() << 32
     for batch in wa.slices(batches, "text", SLICE):
         data, offsets = wa.text_bytes(pc.binary_join_element_wise(" ", pc.fill_null(batch.column("text"), ""), ""))
@@ -149,47 +163,39 @@ def _encoded(batches: Iterator[pa.RecordBatch], vocabularies: Broadcast) -> Iter
         chunks = coded.indices.to_numpy()
         first = np.searchsorted(starts, offsets)
         whole = np.logical_and.reduceat(spelled[chunks], first[:-1])
-        sizes = np.where(whole, np.diff(first), 0)
-        kept = np.flatnonzero(spelled)
+        # only chunks that both vocabularies spell are kept, and numbered anew
         renumbered = (np.cumsum(spelled) - 1)[chunks[np.repeat(whole, np.diff(first))]]
-        ours, theirs = [ours[i] for i in kept], [theirs[i] for i in kept]
-        columns = [
-            [number], [batch.column("doc_id").to_pylist()], [sizes], [renumbered],
-            [np.concatenate([[], *ours])], [list(map(len, ours))], [np.fromiter(chain.from_iterable(theirs), np.int32)], [list(map(len, theirs))],
-        ]
-        yield pa.RecordBatch.from_arrays([pa.array(c if i < 2 else [np.asarray(c[0], np.int32)], f.type) for i, (c, f) in enumerate(zip(columns, _SLICE))], schema=_SLICE)
+        ours, theirs = ([side[i] for i in np.flatnonzero(spelled)] for side in (ours, theirs))
+        doc_ids = batch.column("doc_id").to_pylist()
+        ids = [np.concatenate([np.zeros(0, np.int32), *ours]).astype(np.int32), np.fromiter(chain.from_iterable(theirs), np.int32)]
+        content = _packed([doc_ids, np.where(whole, np.diff(first), 0).astype(np.int32), renumbered.astype(np.int32), ids[0], list(map(len, ours)), ids[1], list(map(len, theirs))])
+        yield pa.RecordBatch.from_pydict({"slice": [number], "content": [content]})
         number += 1
 
 
-def _row(table: pa.Table | pa.RecordBatch, at: int) -> dict[str, np.ndarray]:
-    return {name: table.column(name)[at].values.to_numpy(zero_copy_only=False) for name in table.schema.names if name != "slice"}
-
-
 def _aligned(row: dict[str, np.ndarray], known: Vocabularies) -> Aligned:
     return Aligned(row["ours"], row["our_sizes"], row["theirs"], row["their_sizes"], known)
 
 
-def _pairs(batches: Iterator[pa.RecordBatch], vocabularies: Broadcast) -> Iterator[pa.RecordBatch]:
+def _pairs(batches: Iterator[pa.RecordBatch], known: Vocabularies) -> Iterator[pa.RecordBatch]:
     """How often each pair of tokens is linked in each slice."""
-    known = Vocabularies(*vocabularies.value)
     for batch in batches:
-        for at in range(batch.num_rows):
-            row = _row(batch, at)
+        for number, content in zip(batch.column("slice").to_pylist(), batch.column("content")):
+            row = _unpacked(content)
             aligned = _aligned(row, known)
             used = np.bincount(row["chunks"], minlength=len(row["our_sizes"]))
             pairs, place = np.unique(aligned.pairs, return_inverse=True)
             counts = np.zeros(len(pairs), np.int64)
             np.add.at(counts, place, used[aligned.link_chunk])
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(pairs), batch.column("slice")[at].as_py())), pa.array(pairs), pa.array(counts)], ["slice", "pair", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(pairs), number)), pa.array(pairs), pa.array(counts)], ["slice", "pair", "n"])
 
 
 _REPORT = "doc_id long, groups string, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long"
 
 
-def _reported(slices: pa.Table, counts: pa.Table, vocabularies: Broadcast) -> pa.Table:
+def _reported(slices: pa.Table, counts: pa.Table, known: Vocabularies) -> pa.Table:
     """The documents of one slice, given the corpus-wide counts of its pairs."""
-    known = Vocabularies(*vocabularies.value)
-    row = _row(slices.combine_chunks(), 0)
+    row = _unpacked(slices.column("content")[0])
     aligned = _aligned(row, known)
     n_chunks = len(row["our_sizes"])
     order = np.argsort(counts.column("pair").to_numpy())
@@ -204,7 +210,7 @@ def _reported(slices: pa.Table, counts: pa.Table, vocabularies: Broadcast) -> pa
 
     texts, chunks = aligned.texts(), row["chunks"].tolist()
     columns = {
-        "doc_id": pa.array(slices.column("doc_ids")[0].values),
+        "doc_id": row["doc_ids"],
         "groups": pa.array([";".join(map(texts.__getitem__, chunks[start:end])) for start, end in zip(first, first[1:])], pa.string()),
         "n_a": summed(row["our_sizes"]),
         "n_b": summed(row["their_sizes"]),
@@ -233,26 +239,25 @@ def align(documents: DataFrame, ranks_file: str | None = None, model_file: str |
     """
     spark = documents.sparkSession
     files = vocabulary_file(ranks_file, "byte_bpe_50k.tiktoken"), vocabulary_file(model_file, "piece_bpe_32k.model")
-    vocabularies = spark.sparkContext.broadcast(files)
+    known = Vocabularies(spark.sparkContext.broadcast(files))
 
     def kept(table: DataFrame) -> DataFrame:
         path = f"{shared_folder(spark)}/alignment-{uuid.uuid4()}"
         table.write.parquet(path)
         return spark.read.parquet(path)
 
-    lists = ", ".join(f"{field.name} array<int>" for field in list(_SLICE)[2:])
-    slices = kept(documents.select("doc_id", "text").mapInArrow(partial(_encoded, vocabularies=vocabularies), f"slice long, doc_ids array<long>, {lists}"))
-    pairs = kept(slices.mapInArrow(partial(_pairs, vocabularies=vocabularies), "slice long, pair long, n long"))
+    slices = kept(documents.select("doc_id", "text").mapInArrow(partial(_encoded, known=known), "slice long, content binary"))
+    pairs = kept(slices.mapInArrow(partial(_pairs, known=known), "slice long, pair long, n long"))
     totals = pairs.groupBy("pair").agg(F.sum("n").alias("total")).withColumn("piece", F.col("pair").bitwiseAND(F.lit((1 << 32) - 1)))
     # one row per piece of the vocabulary at most
     most = totals.groupBy("piece").agg(F.max("total").alias("most"))
     counts = totals.join(F.broadcast(most), "piece").select("pair", "total", (F.col("total") == F.col("most")).alias("best"))
-    known = pairs.select("slice", "pair").join(counts, "pair")
+    counted = pairs.select("slice", "pair").join(counts, "pair")
 
     def report(left: pa.Table, right: pa.Table) -> pa.Table:
-        return _reported(left, right, vocabularies)
+        return _reported(left, right, known)
 
-    return slices.groupBy("slice").cogroup(known.groupBy("slice")).applyInArrow(report, _REPORT)
+    return slices.groupBy("slice").cogroup(counted.groupBy("slice")).applyInArrow(report, _REPORT)
 
 
 def alignment_report(documents: DataFrame) -> DataFrame:

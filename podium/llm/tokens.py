@@ -30,12 +30,15 @@ class ByteTokenizer:
         self.merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines()) if token}
         self.special = special
         self.vocabulary = len(self.merges) + (special is not None)
-        self._usual = self._encoding(SPLIT)
 
     def _encoding(self, pattern: str) -> tiktoken.Encoding:
         special = {self.special: len(self.merges)} if self.special else {}
         return tiktoken.Encoding("byte_bpe", pat_str=pattern, mergeable_ranks=self.merges, special_tokens=special)
 
+    @cached_property
+    def _usual(self) -> tiktoken.Encoding:
+        return self._encoding(SPLIT)
+
     @cached_property
     def _whole(self) -> tiktoken.Encoding:
         return self._encoding(r"\s+")
