@@ -31,7 +31,7 @@ from podium.llm.storage import shared_folder
 from podium.llm.tokens import ByteTokenizer, vocabulary_file
 
 #: Bytes of text in a slice, unless one text is longer.
-SLICE = 1 << 22
+SLICE = 1 << 21
 
 
 class Vocabularies:
