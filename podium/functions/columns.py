@@ -55,14 +55,19 @@ def event_url(event_id: str | Column = "event_id") -> Column:
     return F.concat(F.lit(DETAIL_URL_PREFIX), col(event_id).cast("string"), F.lit("/"))
 
 
-def with_strict_int(df: DataFrame, source: str, target: str, what: str, where: Column | None = None) -> DataFrame:
+def with_strict_int(
+    df: DataFrame, source: str, target: str, what: str, where: Column | None = None, unless: Column | None = None
+) -> DataFrame:
     """``df`` plus ``target`` = integer of the text column ``source``; bad text stops the job, naming ``where``.
 
     The text is parsed once, in its own projection, and only then checked, so
-    the parse is not repeated for the check.
+    the parse is not repeated for the check. The optimizer drops the check with
+    the column where a caller doesn't use it. With ``unless`` it always runs:
+    that is a condition no row of ``df`` meets, on the column by which rows were
+    left out before, and keeps the check above the step that left them out.
     """
     parsed = f"_{target}_parsed"
-    return (
+    typed = (
         df.withColumn(parsed, parse_int(source))
         .withColumn(
             target,
@@ -74,6 +79,7 @@ def with_strict_int(df: DataFrame, source: str, target: str, what: str, where: C
         )
         .drop(parsed)
     )
+    return typed if unless is None else typed.where(F.when(unless, True).otherwise(F.col(target).isNotNull()))
 
 
 def not_equal_null_safe(c: str | Column, value: str) -> Column:
@@ -131,6 +137,11 @@ def placement_points_of(placement_type: str | Column, cfg: ScoringConfig) -> Col
     return F.when(pt.isNull(), F.lit(0)).otherwise(out).cast("int")
 
 
+def appearance_points_of(tier: str | Column, placement: str | Column, cfg: ScoringConfig) -> Column:
+    """What one appearance is worth before the longevity bonus: tier weight x placement points."""
+    return tier_weight_of(tier, cfg).cast("bigint") * placement_points_of(placement_type_of(placement, cfg), cfg)
+
+
 def generation_of(pokemon_id: str | Column, cfg: ScoringConfig) -> Column:
     """Generation by inclusive upper bounds; above the last bound is the next one."""
     pid = col(pokemon_id)

@@ -90,7 +90,7 @@ def dedupe_keep_first(members: DataFrame) -> DataFrame:
 
 def cast_placement(standings_text: DataFrame) -> DataFrame:
     """placement text -> int; any other text stops the job naming the value."""
-    return with_strict_int(standings_text, "placement", "placement", "placement")
+    return with_strict_int(standings_text, "placement", "placement", "placement", unless=F.col("pokemon_name").eqNullSafe(""))
 
 
 def clean_standings_text(event_standings: DataFrame) -> DataFrame:
@@ -230,7 +230,7 @@ def clean_tournaments(
     """Indexed events with a ruleset, their format and a typed player count."""
     kept = map_ruleset(drop_blank_rulesets(attach_ruleset(tournament_index, event_rulesets)), cfg)
     where = F.col(SOURCE_ROW) if SOURCE_ROW in kept.columns else event_url()
-    typed = with_strict_int(kept, "num_players", "num_players", "num_players", where)
+    typed = with_strict_int(kept, "num_players", "num_players", "num_players", where, unless=F.col("ruleset").eqNullSafe(""))
     return typed.select("event_id", "event_date", "event_country", "event_name", "num_players", "winner", "format")
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from podium import schemas
 from podium.config import AS_CODED, ScoringConfig
 from podium.operators.clean import SOURCE_ROW, clean_catalog, clean_tournaments, standings_table
-from podium.operators.quality import KEY_COLLISION, ValidationError
+from podium.operators.analytics import positions
+from podium.operators.quality import KEY_COLLISION, ValidationError, assert_keys
 from podium.plans.leaderboard import leaderboard
 from podium.plans.refresh import BASE_KEYS, BaseTables, materialise, publish
 from podium.sinks.store import TableStore
@@ -49,11 +50,14 @@ def tables_from_parsed(parsed: DataFrame, cfg: ScoringConfig = AS_CODED, strict:
     )
 
 
-def clean_crawl(crawl: DataFrame, cfg: ScoringConfig = AS_CODED) -> BaseTables:
-    """The three clean tables of a crawl; fails if an indexed event lacks its detail page."""
-    pages = P.page_scan(crawl)
-    parsed = materialise({"parsed": P.parse_pages(pages)})["parsed"]
-    return tables_from_parsed(parsed, cfg, strict=True)
+def parsed_once(crawl: DataFrame) -> DataFrame:
+    """The parsed pages of a crawl, computed once for all that is read from them."""
+    return materialise({"parsed": P.parse_pages(P.page_scan(crawl))})["parsed"]
+
+
+def clean_crawl(crawl: DataFrame, cfg: ScoringConfig = AS_CODED, strict: bool = True) -> BaseTables:
+    """The three clean tables of a crawl; if ``strict``, fails where an indexed event lacks its detail page."""
+    return tables_from_parsed(parsed_once(crawl), cfg, strict)
 
 
 def ingest_crawl(store: TableStore, crawl: DataFrame, cfg: ScoringConfig = AS_CODED) -> BaseTables:
@@ -80,6 +84,11 @@ def crawl_leaderboard(store: TableStore, crawl: DataFrame, cfg: ScoringConfig =
     return written["ranking"].orderBy(F.col("greatness_metric").desc(), F.col("pokemon_id"))
 
 
+def events_of(tables: BaseTables) -> DataFrame:
+    """The events that have a tournament or standings."""
+    return tables.tournaments.select("event_id").unionByName(tables.standings.select("event_id")).distinct()
+
+
 def merge_base_tables(stored: BaseTables, fresh: BaseTables) -> BaseTables:
     """Upsert ``fresh`` into ``stored``.
 
@@ -88,13 +97,10 @@ def merge_base_tables(stored: BaseTables, fresh: BaseTables) -> BaseTables:
     catalog rows are replaced by pokemon_id. All three are anti-joins on a
     key plus a union, so each side is shuffled once by its key.
     """
-    fresh_events = (
-        fresh.tournaments.select("event_id").unionByName(fresh.standings.select("event_id")).distinct()
-    )
     tournaments = stored.tournaments.join(fresh.tournaments.select("event_id"), "event_id", "left_anti").unionByName(
         fresh.tournaments
     )
-    kept = stored.standings.join(fresh_events, "event_id", "left_anti")
+    kept = stored.standings.join(events_of(fresh), "event_id", "left_anti")
     if KEY_COLLISION in fresh.standings.columns and KEY_COLLISION not in kept.columns:
         # Stored events and fresh events are disjoint here, so stored rows cannot collide.
         kept = kept.withColumn(KEY_COLLISION, F.lit(False))
@@ -119,3 +125,59 @@ def incremental_crawl_upsert(store: TableStore, crawl: DataFrame, cfg: ScoringCo
         BASE_KEYS,
     )
     return BaseTables(written["tournaments"], written["standings"], written["catalog"])
+
+
+def crawl_event_changes(stored: DataFrame, crawl: DataFrame, cfg: ScoringConfig = AS_CODED) -> DataFrame:
+    """The standings rows that merging a crawl would add, remove or change, for the events it covers.
+
+    ``stored`` are the clean standings. Rows are compared by their key; one whose
+    player's country differs is changed. Applied to the stored standings, the
+    changes give the merged ones. Events whose detail page is missing are left
+    out; broken keys on either side stop the job, as they would stop the merge.
+    """
+    fresh = clean_crawl(crawl, cfg, strict=False)
+    sides = materialise({"stored": stored, "crawl": fresh.standings})
+    keys = list(schemas.STANDINGS_KEY)
+    assert_keys({name: (df, keys) for name, df in sides.items()} | {"tournaments": (fresh.tournaments, schemas.TOURNAMENTS_KEY)})
+    known = sides["stored"].join(events_of(BaseTables(fresh.tournaments, sides["crawl"], fresh.catalog)), "event_id", "left_semi")
+    before = known.select(*keys, F.col("player_country").alias("stored_country"), F.lit(True).alias("_stored"))
+    after = sides["crawl"].select(*keys, F.col("player_country").alias("crawl_country"), F.lit(True).alias("_crawl"))
+    change = (
+        F.when(F.col("_stored").isNull(), "added")
+        .when(F.col("_crawl").isNull(), "removed")
+        .when(~F.col("stored_country").eqNullSafe(F.col("crawl_country")), "changed")
+    )
+    return (
+        before.join(after, keys, "full")
+        .withColumn("change", change)
+        .where("change is not null")
+        .select(*keys, "change", "stored_country", "crawl_country")
+    )
+
+
+def _ranked(ranking: DataFrame, when: str) -> DataFrame:
+    order = [F.col("greatness_metric").desc(), F.col("pokemon_id").asc()]
+    placed = positions(ranking.select("pokemon_id", "greatness_metric"), order, f"rank_{when}")
+    return placed.withColumnRenamed("greatness_metric", f"greatness_{when}")
+
+
+def refresh_leaderboard(store: TableStore, stored: BaseTables, crawl: DataFrame, cfg: ScoringConfig = AS_CODED) -> DataFrame:
+    """Merge a crawl into ``stored`` tables, rank the species anew and say how each one moved.
+
+    The three merged tables and the new ranking are validated and then switched
+    to together; when anything fails, all four stay as they were.
+    """
+    merged = merge_base_tables(stored, clean_crawl(crawl, cfg))
+    tables = {"tournaments": merged.tournaments, "standings": merged.standings, "catalog": merged.catalog}
+    staged = {name: store.stage(name, df) for name, df in tables.items()}
+    before = _ranked(leaderboard(stored.standings, stored.tournaments, stored.catalog, cfg), "before")
+    ranking = leaderboard(staged["standings"], staged["tournaments"], staged["catalog"], cfg)
+    written = publish(store, {**staged, "ranking": ranking}, {**BASE_KEYS, "ranking": schemas.RANKING_KEY}, already_staged=list(staged))
+    return (
+        before.join(_ranked(written["ranking"], "after"), "pokemon_id", "full")
+        .join(written["catalog"].select("pokemon_id", "pokemon_name"), "pokemon_id", "left")
+        .select(
+            "pokemon_id", "pokemon_name", "greatness_before", "greatness_after", "rank_before", "rank_after",
+            (F.col("rank_before") - F.col("rank_after")).alias("rank_change"),
+        )
+    )

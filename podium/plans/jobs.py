@@ -16,15 +16,18 @@ from pyspark.sql import functions as F
 
 from podium import schemas
 from podium.config import AS_CODED, AS_DOCUMENTED, ScoringConfig, preset
-from podium.operators import analytics, clean, quality, scoring
+from podium.operators import analytics, clean, crawl_checks, history, quality, scoring
 from podium.operators import matching
 from podium.plans import crawl
 from podium.plans import leaderboard as fused
 from podium.plans.refresh import (
+    BASE_KEYS,
     BaseTables,
     clean_extracts,
     load_extracts as refresh_from_extracts,
+    materialise,
     publish,
+    tables_to_load,
 )
 from podium.sinks.store import JdbcStore, ParquetStore, TableStore, default_store
 from podium.sources import pages
@@ -264,8 +267,8 @@ def sort_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- crawl jobs ---------------------------------------------------------------------
 
 
-def _crawl(spark: SparkSession, base_dir: str) -> DataFrame:
-    return pages.read_crawl(spark, table_path(base_dir, "crawl_pages"))
+def _crawl(spark: SparkSession, base_dir: str, name: str = "crawl_pages") -> DataFrame:
+    return pages.read_crawl(spark, table_path(base_dir, name))
 
 
 def _parsed(spark: SparkSession, base_dir: str, *kinds: str) -> DataFrame:
@@ -341,6 +344,28 @@ def incremental_crawl_upsert(spark: SparkSession, base_dir: str, store: TableSto
     return crawl.incremental_crawl_upsert(target, _crawl(spark, base_dir)).standings
 
 
+def crawl_defects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Everything in the crawl that would make its ingest fail."""
+    return crawl_checks.crawl_defects(crawl.parsed_once(_crawl(spark, base_dir)))
+
+
+def crawl_event_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What merging the newest crawl would change in the standings, for review before it is merged."""
+    return crawl.crawl_event_changes(tables_to_load(read_extracts(spark, base_dir)).standings, _crawl(spark, base_dir, "recrawl_pages"))
+
+
+def leaderboard_refresh(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Merge the newest crawl into the extracted tables, rank the species anew and report how each one moved.
+
+    Nothing is written unless the extracts, the merge and the ranking all pass their checks.
+    """
+    x = tables_to_load(read_extracts(spark, base_dir))
+    tables = materialise({"tournaments": x.tournaments, "standings": x.standings, "catalog": x.catalog})
+    quality.assert_keys({name: (df, BASE_KEYS[name]) for name, df in tables.items()})
+    stored = BaseTables(tables["tournaments"], tables["standings"].drop(quality.KEY_COLLISION), tables["catalog"])
+    return crawl.refresh_leaderboard(_store(spark, store, "leaderboard_refresh"), stored, _crawl(spark, base_dir, "recrawl_pages"))
+
+
 # --- usage statistics and reports ---------------------------------------------------
 
 
@@ -416,6 +441,12 @@ def species_longevity_by_format(spark: SparkSession, base_dir: str) -> DataFrame
     return analytics.species_longevity_by_format(t.standings, t.tournaments, t.catalog)
 
 
+def leaderboard_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The species ranking as it stood at the end of each year."""
+    t = _clean(spark, base_dir)
+    return history.leaderboard_history(t.standings, t.tournaments, t.catalog, read_extracts(spark, base_dir).tournament_index)
+
+
 def leaderboard_preset_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     """Both presets over the same cleaned tables, compared species by species."""
     t = _clean(spark, base_dir)

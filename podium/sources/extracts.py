@@ -20,6 +20,7 @@ EXTRACT_SCHEMAS: dict[str, T.StructType] = {
     "event_rulesets": schemas.EVENT_RULESETS,
     "event_standings": schemas.EVENT_STANDINGS,
     "crawl_pages": schemas.CRAWL_PAGES,
+    "recrawl_pages": schemas.CRAWL_PAGES,
 }
 
 

@@ -186,44 +186,65 @@ def row_label() -> Column:
     return F.concat(F.col("url"), F.lit(" row "), F.col("row_pos").cast("string"))
 
 
-def extract_tournaments(parsed: DataFrame, *more: Column) -> DataFrame:
-    """Raw tournament rows of the event index pages, with ``more`` columns of the parsed rows."""
-    rows = html_table_rows(parsed.where(F.col("kind") == "index"))
-    country = F.get(_cell(1).getField("span_titles"), 0)
-    href = _cell(2).getField("href")
-    event_id = parse_long(last_path_segment(href))
-    problem = (
+def _country(cell: int) -> Column:
+    return F.get(_cell(cell).getField("span_titles"), 0)
+
+
+def _linked_event() -> Column:
+    return parse_long(last_path_segment(_cell(2).getField("href")))
+
+
+def index_row_problem() -> Column:
+    """What keeps a row of an index page from being a tournament; NULL if nothing does."""
+    return (
         F.when(F.size("cells") != 5, F.lit("index row without exactly 5 cells"))
-        .when(country.isNull(), F.lit("index row without a country flag title"))
-        .when(href.isNull(), F.lit("index row without an event link"))
-        .when(event_id.isNull(), F.lit("event link does not end in an integer"))
+        .when(_country(1).isNull(), F.lit("index row without a country flag title"))
+        .when(_cell(2).getField("href").isNull(), F.lit("index row without an event link"))
+        .when(_linked_event().isNull(), F.lit("event link does not end in an integer"))
     )
-    return guard(rows, problem, row_label()).select(
-        event_id.alias("event_id"),
+
+
+def index_row_columns() -> list[Column]:
+    """The raw tournament that a row of an index page stands for."""
+    return [
+        _linked_event().alias("event_id"),
         _cell(0).getField("text").alias("event_date"),
-        country.alias("event_country"),
+        _country(1).alias("event_country"),
         _cell(2).getField("text").alias("event_name"),
         _cell(3).getField("text").alias("num_players"),
         _cell(4).getField("text").alias("winner"),
-        *more,
-    )
+    ]
 
 
-def extract_standings(parsed: DataFrame) -> DataFrame:
-    """Raw standings rows of the event detail pages, each team as a list of sprite titles."""
-    rows = html_table_rows(parsed.where(F.col("kind") == "detail"))
-    country = F.get(_cell(2).getField("span_titles"), 0)
-    problem = F.when(F.size("cells") != 5, F.lit("standings row without exactly 5 cells")).when(
-        country.isNull(), F.lit("standings row without a country flag title")
+def extract_tournaments(parsed: DataFrame, *more: Column) -> DataFrame:
+    """Raw tournament rows of the event index pages, with ``more`` columns of the parsed rows."""
+    rows = html_table_rows(parsed.where(F.col("kind") == "index"))
+    return guard(rows, index_row_problem(), row_label()).select(*index_row_columns(), *more)
+
+
+def standings_row_problem() -> Column:
+    """What keeps a row of a detail page from being a player's entry; NULL if nothing does."""
+    return F.when(F.size("cells") != 5, F.lit("standings row without exactly 5 cells")).when(
+        _country(2).isNull(), F.lit("standings row without a country flag title")
     )
-    return guard(rows, problem, row_label()).select(
+
+
+def standings_row_columns() -> list[Column]:
+    """The raw entry that a row of a detail page stands for."""
+    return [
         detail_event_id("url").alias("event_id"),
         _cell(0).getField("text").alias("placement"),
         _cell(1).getField("text").alias("player"),
-        country.alias("country"),
+        _country(2).alias("country"),
         _cell(3).getField("span_titles").alias("team"),
         F.col("row_pos").cast("int").alias("row_pos"),
-    )
+    ]
+
+
+def extract_standings(parsed: DataFrame) -> DataFrame:
+    """Raw standings rows of the event detail pages, each team as a list of sprite titles."""
+    rows = html_table_rows(parsed.where(F.col("kind") == "detail"))
+    return guard(rows, standings_row_problem(), row_label()).select(*standings_row_columns())
 
 
 def extract_ruleset(parsed: DataFrame) -> DataFrame:
@@ -237,30 +258,35 @@ def _species_row_is_bad(cells: Column) -> Column:
     return (F.size(cells) < 4) | pid.isNull() | F.get(cells, 1).getField("img_src").isNull()
 
 
-def extract_catalog(parsed: DataFrame) -> DataFrame:
-    """Species rows of the list pages, keeping each table's rows before its first bad row.
+def catalog_rows(parsed: DataFrame) -> DataFrame:
+    """Species rows of the list pages with their url, keeping each table's rows before its first bad row.
 
     The cut is computed inside each table's row array, so it needs no shuffle.
     """
-    tables = parsed.where(F.col("kind") == "species").select(F.explode("list_tables").alias("rows"))
+    tables = parsed.where(F.col("kind") == "species").select("url", F.explode("list_tables").alias("rows"))
     first_bad = F.array_position(F.transform("rows", _species_row_is_bad), True)
     kept = tables.select(
-        F.when(first_bad == 0, F.col("rows")).otherwise(F.slice("rows", 1, first_bad - 1)).alias("rows")
+        "url", F.when(first_bad == 0, F.col("rows")).otherwise(F.slice("rows", 1, first_bad - 1)).alias("rows")
     )
     cells = F.col("cells")
     return (
-        kept.select(F.explode("rows").alias("cells"))
+        kept.select("url", F.explode("rows").alias("cells"))
         .select(
+            "url",
             parse_int(F.regexp_replace(F.get(cells, 0).getField("text"), "#", "")).alias("pokemon_id"),
             F.get(cells, 2).getField("text").alias("name"),
             F.regexp_replace(F.get(cells, 3).getField("text"), "\n", "").alias("type_1"),
             F.when(F.size(cells) > 4, F.regexp_replace(F.get(cells, 4).getField("text"), "\n", "")).alias("type_2"),
             F.get(cells, 1).getField("img_src").alias("img_url"),
         )
-        .orderBy("pokemon_id")
     )
 
 
+def extract_catalog(parsed: DataFrame) -> DataFrame:
+    """The species of the list pages, ordered by number."""
+    return catalog_rows(parsed).drop("url").orderBy("pokemon_id")
+
+
 def missing_detail_pages(index_rows: DataFrame, pages: DataFrame) -> DataFrame:
     """Indexed events whose detail page has no usable fetch: event_id, url."""
     wanted = index_rows.select("event_id").distinct().select("event_id", event_url().alias("url"))

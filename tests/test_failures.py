@@ -53,6 +53,26 @@ def test_unknown_ruleset_labels_stop_reports_that_do_not_show_them(spark, folder
         job(spark, folder(event_rulesets=[(1, "Unheard Of")])).collect()
 
 
+@pytest.mark.parametrize("job", [jobs.join_standings_tournaments, jobs.orphan_standings, jobs.species_longevity_by_format, jobs.drop_unscored, jobs.species_usage_share_by_format])
+def test_bad_player_counts_stop_jobs_that_do_not_show_them(spark, folder, job):
+    with pytest.raises(Exception, match="1,024"):
+        job(spark, folder(tournament_index=[(1, "1 Jan 20", "", "Open", "1,024", "Ann")])).collect()
+
+
+@pytest.mark.parametrize("job", [jobs.event_size_mismatch, jobs.approx_distinct_players_by_species])
+def test_bad_placements_stop_jobs_that_do_not_show_them(spark, folder, job):
+    with pytest.raises(Exception, match="DQ"):
+        job(spark, folder(event_standings=[(1, "DQ", "Ann", "", ["Fox"], 0)])).collect()
+
+
+def test_player_counts_are_read_only_where_a_ruleset_is_named(spark, folder):
+    event = (1, "1 Jan 20", "", "Open", "1,024", "Ann")
+    path = folder(tournament_index=[event], event_rulesets=[(1, "")], event_standings=[(1, "1", "Ann", "", ["Fox"], 0), (1, "DQ", "Bob", "", [""], 1)])
+    assert jobs.clean_tournaments(spark, path).collect() == []
+    assert [r.event_id for r in jobs.orphan_standings(spark, path).collect()] == [1]
+    assert jobs.approx_distinct_players_by_species(spark, path).count() == 1
+
+
 def test_placement_is_read_only_where_a_member_remains(spark, folder, tmp_store):
     rows = [(1, "1", "Ann", "", ["Fox"], 0), (1, "DQ", "Bob", "", ["", ""], 1)]
     path = folder(event_standings=rows)
