@@ -41,11 +41,13 @@ SCRIPTS = (
     (0x0E80, "other asian"),
     (0x1E00, "latin"),
     (0x1F00, "greek"),
-    (0x2000, "other"),
+    (0x2000, "symbols"),
     (0x3040, "kana"),
     (0x3100, "han"),
     (0xAC00, "hangul"),
     (0xD7B0, "other"),
+    (0x1F000, "symbols"),
+    (0x20000, "han"),
 )
 _SCRIPT_STARTS = np.array([start for start, _ in SCRIPTS])
 _SCRIPT_NAMES = sorted({name for _, name in SCRIPTS})
@@ -88,9 +90,11 @@ def _trigrams(found: wa.Words) -> tuple[np.ndarray, np.ndarray]:
 
 def _scripts(found: wa.Words) -> np.ndarray:
     """The script of each word, which is that of its first character."""
-    data = np.concatenate([found.data, np.zeros(3, np.uint8)]).astype(np.int64)
-    a, b, c = (data[found.starts + i] for i in range(3))
-    point = np.where(a < 0x80, a, np.where(a < 0xE0, (a & 0x1F) << 6 | b & 0x3F, (a & 0x0F) << 12 | (b & 0x3F) << 6 | c & 0x3F))
+    data = np.concatenate([found.data, np.zeros(3, np.uint8)])
+    a, b, c, d = (data[found.starts + i].astype(np.int64) for i in range(4))
+    two, three = (a & 0x1F) << 6 | b & 0x3F, (a & 0x0F) << 12 | (b & 0x3F) << 6 | c & 0x3F
+    four = (a & 0x07) << 18 | (b & 0x3F) << 12 | (c & 0x3F) << 6 | d & 0x3F
+    point = np.select([a < 0x80, a < 0xE0, a < 0xF0], [a, two, three], four)
     return _SCRIPT_OF[np.searchsorted(_SCRIPT_STARTS, point, "right") - 1]
 
 
@@ -171,15 +175,21 @@ def _labelled(batch: pa.RecordBatch, model: Model) -> pa.RecordBatch:
     if len(found.starts) and model.languages:
         grams, inside = _trigrams(found)
         scores = np.stack([np.add.reduceat(cells[grams] * inside, found.starts) for cells in model.cells], axis=1)
-        fits = model.scripts[_scripts(found)]
+        scripts = _scripts(found)
+        # a word of symbols alone says nothing about the language
+        plain = np.concatenate([[0], np.cumsum(LETTERS[found.data] & (found.data < 128))])
+        symbols = (scripts == _SCRIPT_NAMES.index("symbols")) & (plain[found.ends] == plain[found.starts])
+        fits = model.scripts[scripts]
         fits |= ~fits.any(axis=1, keepdims=True)
         scores = np.where(fits, scores - scores.max(axis=1, keepdims=True), -50.0)
+        scores[symbols] = 0
         label = best_path(scores, found.first, SWITCH_PENALTY)
     else:
         label = np.full(len(found.starts), len(model.languages), np.int16)
+        symbols = np.zeros(len(found.starts), bool)
     text = np.repeat(np.arange(n), found.counts)
     letters = np.zeros((n, len(languages)))
-    np.add.at(letters, (text, label), found.ends - found.starts)
+    np.add.at(letters, (text, label), np.where(symbols, 0, found.ends - found.starts))
     total = letters.sum(axis=1)
     best = np.where(total > 0, letters.argmax(axis=1), len(model.languages))
     plain = np.concatenate([[0], np.cumsum(LETTERS[found.data] & (found.data < 128))])[found.offsets]

@@ -4,7 +4,9 @@ Every pair of neighbouring words of every text is joined to the places where
 the same pair stands in a template. Hits whose text position minus template
 position is equal lie on one diagonal, so a template that occurs word for word
 fills its diagonal, and one with inserted or missing words fills a few
-neighbouring ones.
+neighbouring ones. An occurrence is verified by how many different places of the
+template stand on such neighbours, so that a text that repeats a few of its
+words again and again doesn't pass for it.
 """
 
 from __future__ import annotations
@@ -39,11 +41,17 @@ TEMPLATES = (
     Template("reserved", "all rights reserved", True),
     Template("apache", "licensed under the apache license version 2 0"),
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
+    Template("boost", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software"),
+    Template("cc-by-sa", "licensed under a creative commons attribution sharealike license"),
     Template("cc0", "to the extent possible under law the author has waived all copyright and related rights"),
+    Template("epl", "made available under the terms of the eclipse public license which is available at"),
     Template("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license"),
+    Template("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
     Template("mit", "released under the mit license"),
     Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
     Template("mpl", "this source code form is subject to the terms of the mozilla public license"),
+    Template("unlicense", "this is free and unencumbered software released into the public domain"),
+    Template("zlib", "this software is provided as is without any express or implied warranty in no event will the authors be held liable"),
 )
 
 
@@ -86,15 +94,18 @@ def license_spans(documents: DataFrame, templates: tuple[Template, ...] = TEMPLA
         .withColumn("diagonal", F.col("at") - F.col("place"))
     )
     key = ["row", "doc_id", "n_words"]
-    votes = hits.groupBy(*key, "template", "label", "phrase", "runs", "diagonal").agg(F.count("place").alias("votes"))
+    votes = hits.groupBy(*key, "template", "label", "phrase", "runs", "diagonal").agg(F.collect_set("place").alias("places"))
     order = Window.partitionBy("row", "template").orderBy("diagonal")
     apart = F.col("diagonal") - F.lag("diagonal").over(order)
     occurrence = F.sum(F.when(F.col("phrase") | (apart > DRIFT), 1).otherwise(0)).over(order)
-    share = F.least(F.lit(1.0), F.sum("votes") / F.first("runs"))
+    near = F.array_distinct(F.flatten(F.collect_list("places").over(order.rangeBetween(0, DRIFT))))
+    found = F.size(F.when(F.col("phrase"), F.col("places")).otherwise(near)) / F.col("runs")
+    share = F.max("found")
     verified = F.when(F.first("phrase"), share == 1.0).otherwise(share >= LEAST_SHARE)
-    span = F.struct(F.min("diagonal").cast("long").alias("first_word"), "label", F.first("phrase").alias("phrase"), share.alias("share"))
+    start = F.greatest(F.min_by("diagonal", F.struct(-F.col("found"), "diagonal")), F.lit(0)).cast("long")
+    span = F.struct(start.alias("first_word"), "label", F.first("phrase").alias("phrase"), share.alias("share"))
     return (
-        votes.withColumn("occurrence", occurrence)
+        votes.withColumns({"occurrence": occurrence, "found": found})
         .groupBy(*key, "template", "label", "occurrence")
         .agg(F.when(F.first("template").isNotNull() & verified, span).alias("span"))
         .groupBy(*key)

@@ -9,22 +9,22 @@ its rest seeds the next window. So only the last window of a shard has padding.
 
 from __future__ import annotations
 
-import base64
-import os
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.llm.storage import stored
+from podium.llm.tokens import ByteTokenizer, vocabulary_file
 
 WINDOW = 2048
 END_OF_DOCUMENT = 1
+#: A token of its own wherever a text names it.
+SPECIAL = "<|endoftext|>"
 #: Tokens in a shard, on average; none has more than twice as many, except for a single longer document.
 SHARD_TOKENS = 2_000_000
 #: Terms that name the subject of a document, and how many documents must have such a term.
@@ -35,16 +35,6 @@ QUERY_TERMS = 16
 #: The usual saturation of term counts and weight of document length.
 K1, B = 1.2, 0.75
 
-#: How the vocabulary splits texts before merging bytes.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
-def tokenizer(ranks: bytes) -> tiktoken.Encoding:
-    """The byte-level BPE of a rank file; its special token is recognised in texts."""
-    merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines()) if token}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={"<|endoftext|>": len(merges)})
-
-
 class Corpus:
     """What BM25 needs to know of all documents: their number and tokens, and how many have each term."""
 
@@ -157,18 +147,16 @@ def pack(documents: DataFrame, ranks_file: str | None = None, window: int = WIND
     packed each on their own; other columns are ignored. ``ranks_file`` defaults
     to the byte-level vocabulary in the folder that TOKENIZER_DIR names.
     """
-    path = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    with open(path, "rb") as file:
-        content = file.read()
+    content = vocabulary_file(ranks_file, "byte_bpe_50k.tiktoken")
     ranks = documents.sparkSession.sparkContext.broadcast(content)
-    vocabulary = tokenizer(content).n_vocab
+    vocabulary = ByteTokenizer(content, SPECIAL).vocabulary
     dtype = np.dtype("<u2" if vocabulary <= 1 << 16 else "<u4")
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tokenizer(ranks.value)
+        tokenizer = ByteTokenizer(ranks.value, SPECIAL)
         for batch in batches:
             ids = [
-                np.append(encoding.encode_to_numpy(text.as_py(), allowed_special="all"), END_OF_DOCUMENT).astype(dtype).tobytes()
+                np.append(tokenizer.encode(text.as_py()), END_OF_DOCUMENT).astype(dtype).tobytes()
                 for text in batch.column("text")
             ]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
@@ -176,6 +164,8 @@ def pack(documents: DataFrame, ranks_file: str | None = None, window: int = WIND
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     tokenised = stored(texts.mapInArrow(tokenise, "doc_id long, ids binary"))
     corpus = _corpus(tokenised, dtype, vocabulary)
+    # a task packs several shards of a large corpus
+    tasks = min(corpus.tokens // SHARD_TOKENS + 1, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     most = 2 * SHARD_TOKENS
 
     def add_subject(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,7 +206,7 @@ def pack(documents: DataFrame, ranks_file: str | None = None, window: int = WIND
     return (
         tokenised.mapInArrow(add_subject, "doc_id long, ids binary, subject array<int>")
         # documents on one subject that fill several shards are told apart by their id and content
-        .repartitionByRange(corpus.tokens // SHARD_TOKENS + 1, "subject", "doc_id", F.xxhash64("ids"))
+        .repartitionByRange(tasks, "subject", "doc_id", F.xxhash64("ids"))
         .sortWithinPartitions("subject", "doc_id", "ids")
         .select("doc_id", "ids")
         .mapInArrow(pack_shards, schema + (", ids array<int>" if with_ids else ""))

@@ -48,20 +48,41 @@ FEW_TERMS = 10_000
 _BYTE_PART = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 
+def totals_before(numbers: Column) -> Column:
+    """For each number of an array, the sum of those before it.
+
+    An array can only grow by being copied, so the totals are built in blocks of
+    about the square root of the array's size, and the blocks are then joined.
+    """
+    none = F.array().cast("array<int>")
+
+    def running(some: Column) -> Column:
+        state = F.struct(F.lit(0).alias("sum"), none.alias("before"))
+        add = lambda done, n: F.struct((done["sum"] + n).alias("sum"), F.concat(done["before"], F.array(done["sum"])).alias("before"))
+        return F.aggregate(some, state, add)
+
+    def joined(blocks: Column) -> Column:
+        offsets = running(F.transform(blocks, lambda block: block["sum"]))["before"]
+        return let(offsets, lambda offsets: F.flatten(F.transform(blocks, lambda block, i: F.transform(block["before"], lambda n: n + F.get(offsets, i)))))
+
+    size = F.ceil(F.sqrt(F.size(numbers))).cast("int")
+    blocks = F.transform(F.sequence(F.lit(0), size - 1), lambda i: running(F.slice(numbers, i * size + 1, size)))
+    return F.when(F.size(numbers) > 0, let(blocks, joined)).otherwise(none)
+
+
 def matches(text: Column, pattern: str | Column) -> Column:
     """All matches in order, as structs of start, end (characters from 0, end exclusive) and value."""
     pattern = F.lit(pattern)
     found = F.regexp_extract_all(text, pattern, F.lit(0))
 
     def placed(found: Column, between: Column) -> Column:
-        empty = F.array().cast("array<struct<start: int, end: int, value: string>>")
+        sizes = F.transform(found, lambda value, i: F.length(F.get(between, i)) + F.length(value))
 
-        def add(done: Column, i: Column) -> Column:
-            last = F.when(i > 0, F.get(done, F.greatest(i - 1, F.lit(0)))["end"]).otherwise(0)
-            start, value = last + F.length(F.get(between, i)), F.get(found, i)
-            return F.concat(done, F.array(F.struct(start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value"))))
+        def place(before: Column) -> Column:
+            start = lambda i: F.get(before, i) + F.length(F.get(between, i))
+            return F.transform(found, lambda value, i: F.struct(start(i).alias("start"), (start(i) + F.length(value)).alias("end"), value.alias("value")))
 
-        return F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), empty, add)
+        return let(sizes, lambda sizes: let(totals_before(sizes), place))
 
     return let(
         found, lambda found: F.when(F.size(found) > 0, let(F.split(text, pattern, -1), lambda between: placed(found, between)))

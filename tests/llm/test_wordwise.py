@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from podium.llm import archives, fingerprints, languages, licenses, personal_data, quality
 from tests.llm.documents import ODD, prose, table
@@ -82,6 +84,61 @@ def test_license_phrases_stand_word_for_word(spark):
     assert rows[1].n_words == 0 and licenses.license_report(table(spark, texts)).count() == len(texts)
 
 
+def test_license_notices_equal_a_plain_comparison(spark):
+    rng = random.Random(9)
+    notices = [t for t in licenses.TEMPLATES if not t.phrase]
+    texts = [(1, "Subject to the terms of the terms of the terms of the terms of the deal")]
+    for doc_id in range(2, 80):
+        words = prose(doc_id, 20).split()
+        for notice in rng.choices(notices, k=rng.randint(1, 2)):
+            own = [word for word in notice.words.split() if rng.random() > rng.choice([0, 0.1, 0.4])]
+            words += own * rng.choice([1, 1, 3]) + prose(-doc_id, rng.randint(0, 9)).split()
+        texts.append((doc_id, " ".join(words)))
+
+    def share(template: str, text: str) -> float:
+        """The most places of a template whose word pairs stand at most three words farther apart than there."""
+        own, words = template.split(), re.findall(r"[^\x00-/:-`{-\x7f]+", text.lower())
+        pairs = {i: set() for i in range(-len(own), len(words))}
+        for place, pair in enumerate(zip(own, own[1:])):
+            for at in range(len(words) - 1):
+                if (words[at], words[at + 1]) == pair:
+                    pairs[at - place].add(place)
+        return max(len(set().union(*(pairs.get(i + k, set()) for k in range(licenses.DRIFT + 1)))) for i in pairs) / (len(own) - 1)
+
+    for row in licenses.license_spans(table(spark, texts)).collect():
+        text = dict(texts)[row.doc_id]
+        want = {t.label for t in notices if share(t.words, text) >= licenses.LEAST_SHARE}
+        assert {s.label for s in row.spans if not s.phrase} == want, text
+        assert row.doc_id > 1 or not want
+
+
+def test_symbols_say_nothing_about_the_language(spark):
+    rows = [(i, text, lang) for i in range(20) for text, lang in [("the dog went home", "en"), ("ذهب الكلب إلى البيت", "ar")]]
+    model = languages.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    found = languages.identify(table(spark, [(1, "the dog 😀😀😀😀😀 went home"), (2, "😀 😀 ⇒"), (3, "ذهب 😀😀😀😀😀😀😀😀😀")]), model).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {1: "en", 2: "und", 3: "ar"}
+
+
+def test_identifiers_equal_a_plain_search(spark):
+    rng = random.Random(3)
+    parts = ["7", "4111 1111 1111 1111", "10.0.0.1", "999.1.1.1", "a@b.co", "@", ".", " ", " ", "+49 (30) 1234-567", "+", "-", "é", "😀", "x", "12"]
+    texts = [(i, "".join(rng.choices(parts, k=rng.randint(0, 200)))) for i in range(60)]
+    texts.append((100, "7 , " * 200_000 + "a@b.co 4111-1111-1111-1111"))
+
+    def luhn(digits: str) -> bool:
+        return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    def valid(kind: int, value: str) -> bool:
+        digits = re.sub("[^0-9]", "", value)
+        return [True, all(int(part) < 256 for part in value.split(".")) if kind == 1 else False, 13 <= len(digits) <= 19 and luhn(digits), 9 <= len(digits) <= 15][kind]
+
+    patterns = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", r"[0-9]([ -]?[0-9])+", r"\+[0-9][ ().0-9-]+[0-9]"]
+    found = table(spark, texts).select("doc_id", personal_data.identifiers(F.col("text")).alias("found")).collect()
+    for row in found:
+        want = [(kind, *m.span(), m[0]) for kind, pattern in enumerate(patterns) for m in re.finditer(pattern, dict(texts)[row.doc_id]) if valid(kind, m[0])]
+        assert [tuple(one) for one in row.found] == want
+
+
 def test_languages_of_held_out_and_mixed_texts(spark):
     tongues = {"xa": "ta re mi lo su ven", "xb": "gro kna zwi buk haf drim"}
     rows = [(i, prose(i, 40, tongues[lang]), lang) for i in range(200) for lang in [("xa", "xb")[i % 2]]]
