@@ -111,19 +111,39 @@ def merge_base_tables(stored: BaseTables, fresh: BaseTables) -> BaseTables:
     return BaseTables(tournaments, standings, catalog)
 
 
+def stage_standings(store: TableStore, events: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Stage the standings with all rows of ``events`` replaced by the ``fresh`` ones; returns what was written.
+
+    Only the buckets of these events are read and written again.
+    """
+
+    def replaced(stored: DataFrame | None) -> DataFrame:
+        if stored is None:
+            return fresh
+        # stored and fresh rows are of different events, so stored rows can't collide
+        kept = stored.join(events, "event_id", "left_anti").withColumn(KEY_COLLISION, F.lit(False))
+        return kept.unionByName(fresh)
+
+    return store.stage_changed("standings", "event_id", events, replaced)
+
+
 def incremental_crawl_upsert(store: TableStore, crawl: DataFrame, cfg: ScoringConfig = AS_CODED) -> BaseTables:
     """Merge a crawl into the stored base tables; validated before anything is written.
 
-    The merged tables are written beside the stored ones they are read from. Merging the same crawl
+    The merged tables are written beside the stored ones they are read from, and
+    of the standings only the buckets of the crawl's events. Merging the same crawl
     again changes nothing.
     """
+    fresh = clean_crawl(crawl, cfg)
     stored = BaseTables(store.read("tournaments"), store.read("standings"), store.read("catalog"))
-    merged = merge_base_tables(stored, clean_crawl(crawl, cfg))
-    written = publish(
-        store,
-        {"tournaments": merged.tournaments, "standings": merged.standings, "catalog": merged.catalog},
-        BASE_KEYS,
-    )
+    merged = merge_base_tables(stored, fresh)
+    events = materialise({"events": events_of(fresh)})["events"]
+    tables = {
+        "tournaments": merged.tournaments,
+        "standings": stage_standings(store, events, fresh.standings),
+        "catalog": merged.catalog,
+    }
+    written = publish(store, tables, BASE_KEYS, already_staged=["standings"])
     return BaseTables(written["tournaments"], written["standings"], written["catalog"])
 
 

@@ -65,10 +65,15 @@ def publish(
 ) -> dict[str, DataFrame]:
     """Stage and validate all tables, then switch to them together; returns them read back.
 
-    Tables named in ``already_staged`` are results of ``store.stage``.
+    Tables named in ``already_staged`` are results of ``store.stage``, or of
+    ``store.stage_changed``, whose other rows were validated before.
     """
-    staged = {name: df if name in already_staged else store.stage(name, df) for name, df in tables.items()}
-    assert_keys({name: (staged[name], keys[name]) for name in staged if name in keys})
+    try:
+        staged = {name: df if name in already_staged else store.stage(name, df) for name, df in tables.items()}
+        assert_keys({name: (staged[name], keys[name]) for name in staged if name in keys})
+    except Exception:
+        store.discard()
+        raise
     store.switch(staged)
     return {name: store.read(name) for name in staged}
 

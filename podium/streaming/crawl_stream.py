@@ -4,18 +4,17 @@ Fetches arrive as new files of a crawl table. Each micro-batch:
 
 1. keeps the latest usable fetch of each URL in the batch and parses those
    pages (each page is parsed once, when it arrives);
-2. merges them into the parsed-page state, a Parquet table partitioned by
-   page kind and a hash of the URL: only the buckets the batch touches are read
-   and rewritten (dynamic partition overwrite), and a newer fetch of a URL
-   replaces the older one while an older, late-arriving fetch is ignored;
-3. recomputes the standings of the events whose detail page changed, keeps the
-   stored standings of all other events, rebuilds tournaments and catalog from
-   the state's index and species pages, and publishes them (validated before
-   writing). Events whose detail page has not arrived yet are held back
+2. merges them into the parsed pages so far, a table in buckets of the URL: only
+   the buckets the batch touches are read and written again, and a newer fetch of
+   a URL replaces the older one while an older, late-arriving fetch is ignored;
+3. recomputes the standings of the events whose detail page changed, again in
+   the buckets of these events only, rebuilds tournaments and catalog from
+   all index and species pages, and switches to all new versions together
+   (validated before). Events whose detail page has not arrived yet are held back
    instead of failing the stream.
 
-Progress lives in the stream's checkpoint folder, and every batch rewrites its
-outputs from the state, so a batch replayed after a failure, a stop or a
+Progress lives in the stream's checkpoint folder, and a batch adds nothing to
+tables that hold its pages already, so a batch replayed after a failure, a stop or a
 restart leaves the same tables. Once every page has been read, the tables equal
 those of a one-shot ingest of the same crawl.
 """
@@ -23,15 +22,14 @@ those of a one-shot ingest of the same crawl.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from podium import schemas
 from podium.config import AS_CODED, ScoringConfig
 from podium.functions.columns import detail_event_id
 from podium.operators.clean import standings_table
-from podium.operators.quality import KEY_COLLISION
-from podium.plans.crawl import tables_from_parsed
+from podium.plans.crawl import stage_standings, tables_from_parsed
 from podium.plans.leaderboard import leaderboard
 from podium.plans.refresh import BASE_KEYS, materialise, publish
 from podium.sinks.store import ParquetStore
@@ -39,7 +37,6 @@ from podium.sources import pages as P
 
 STATE_TABLE = "crawl_parsed"
 FILES_TABLE = "crawl_files"
-STATE_BUCKETS = 64
 
 
 def read_crawl_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -92,92 +89,41 @@ def _note_files(store: ParquetStore, path: str) -> None:
         files.write.mode("append").parquet(f"{store.root}/{FILES_TABLE}")
 
 
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("url"), F.lit(STATE_BUCKETS)).cast("int")
-
-
-def state_path(store: ParquetStore) -> str:
-    """The parsed pages so far: one dataset whose touched partitions each batch replaces."""
-    return f"{store.root}/{STATE_TABLE}"
-
-
-def has_state(store: ParquetStore) -> bool:
-    try:
-        store.spark.read.parquet(state_path(store))
-    except AnalysisException:
-        return False
-    return True
-
-
-def merge_parsed_state(store: ParquetStore, parsed_new: DataFrame) -> DataFrame:
-    """Merge newly parsed pages into the state, rewriting only touched buckets.
-
-    Returns the pages of the batch that became the latest fetch of their URL.
-    """
-    new = parsed_new.withColumn("bucket", _bucket())
-    if not has_state(store):
-        new.write.partitionBy("kind", "bucket").mode("overwrite").parquet(state_path(store))
-        return parsed_new
-    touched = [r["bucket"] for r in new.select("bucket").distinct().collect()]
-    if not touched:
-        return parsed_new
-    old = store.spark.read.parquet(state_path(store)).where(F.col("bucket").isin(touched))
-    newest = new.groupBy("url").agg(F.max("fetched_at").alias("_new_at"))
-    kept_old = old.join(newest, "url", "left").where(
-        F.col("_new_at").isNull() | (F.col("fetched_at") > F.col("_new_at"))
-    ).drop("_new_at")
-    latest_old = old.groupBy("url").agg(F.max("fetched_at").alias("_old_at"))
-    kept_new = new.join(latest_old, "url", "left").where(
-        F.col("_old_at").isNull() | (F.col("fetched_at") >= F.col("_old_at"))
-    ).drop("_old_at")
-    staged = materialise({"state": kept_old.unionByName(kept_new), "accepted": kept_new})
-    (
-        staged["state"].write.partitionBy("kind", "bucket")
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .parquet(state_path(store))
-    )
-    return staged["accepted"].drop("bucket")
-
-
-def current_standings(store: ParquetStore, state: DataFrame, accepted: DataFrame) -> DataFrame:
-    """The standings after a batch: recomputed only for events whose detail page changed.
-
-    An event's standings depend on its detail page alone, so the stored rows of
-    every other event are kept as they are.
-    """
-    if not store.exists("standings"):
-        return standings_table(P.extract_standings(state))
-    changed = accepted.where(F.col("kind") == "detail")
-    fresh = standings_table(P.extract_standings(changed))
-    changed_events = changed.select(detail_event_id("url").alias("event_id"))
-    kept = (
-        store.read("standings")
-        .join(changed_events, "event_id", "left_anti")
-        .withColumn(KEY_COLLISION, F.lit(False))
-    )
-    return kept.unionByName(fresh)
+def newest_pages(stored: DataFrame | None, parsed: DataFrame) -> DataFrame:
+    """The latest fetch of each URL; of equally late ones, the newly parsed."""
+    pages = parsed.withColumn("_new", F.lit(True))
+    if stored is not None:
+        pages = pages.unionByName(stored.withColumn("_new", F.lit(False)))
+    latest = Window.partitionBy("url").orderBy(F.col("fetched_at").desc(), F.col("_new").desc())
+    return pages.withColumn("_rank", F.row_number().over(latest)).where("_rank = 1").drop("_rank", "_new")
 
 
 def process_batch(
     store: ParquetStore, batch: DataFrame, cfg: ScoringConfig = AS_CODED, with_ranking: bool = False
 ) -> None:
-    """One micro-batch: parse the batch's pages, merge them, republish the tables."""
-    parsed_new = materialise({"parsed": P.parse_pages(P.page_scan(batch))})["parsed"]
-    accepted = merge_parsed_state(store, parsed_new)
-    if not has_state(store):
+    """One micro-batch: parse the batch's pages, merge them, republish the tables.
+
+    The parsed pages and all tables switch to their new versions together, so a
+    stop at any point leaves the state of the batch before.
+    """
+    parsed = materialise({"parsed": P.parse_pages(P.page_scan(batch))})["parsed"]
+    if parsed.isEmpty():
         return
-    state = store.spark.read.parquet(state_path(store)).drop("bucket")
-    t = tables_from_parsed(state, cfg, strict=False)
+    merged = store.stage_changed(STATE_TABLE, "url", parsed, lambda stored: newest_pages(stored, parsed))
+    accepted = merged.join(parsed.select("url", "fetched_at"), ["url", "fetched_at"], "left_semi")
+    t = tables_from_parsed(store.staged(STATE_TABLE), cfg, strict=False)
+    # an event's standings depend on its detail page alone
+    changed = accepted.where("kind = 'detail'")
+    events = materialise({"events": changed.select(detail_event_id("url").alias("event_id"))})["events"]
     staged = {
+        STATE_TABLE: merged,
         "tournaments": store.stage("tournaments", t.tournaments),
-        "standings": store.stage("standings", current_standings(store, state, accepted)),
+        "standings": stage_standings(store, events, standings_table(P.extract_standings(changed))),
         "catalog": store.stage("catalog", t.catalog),
     }
-    tables = dict(staged)
-    keys = dict(BASE_KEYS)
+    tables, keys = dict(staged), dict(BASE_KEYS)
     if with_ranking:
-        tables["ranking"] = leaderboard(staged["standings"], staged["tournaments"], staged["catalog"], cfg)
+        tables["ranking"] = leaderboard(store.staged("standings"), staged["tournaments"], staged["catalog"], cfg)
         keys["ranking"] = schemas.RANKING_KEY
     publish(store, tables, keys, already_staged=list(staged))
 

@@ -123,8 +123,8 @@ def test_a_failed_refresh_leaves_all_tables(spark, tmp_store):
     stored = load_extracts(tmp_store, extracts(spark))
     tmp_store.overwrite("ranking", leaderboard(stored.standings, stored.tournaments, stored.catalog))
     names = ("tournaments", "standings", "catalog", "ranking")
-    before = {name: tmp_store.path(name) for name in names}
+    before = {name: tmp_store.version(name) for name in names}
     repeated = dict(LATER, standings=[(3, "5", "p1", ["Arbo"]), (3, " 5", "p1", ["Arbo"])])
     with pytest.raises(Exception, match="standings: key"):
         refresh_leaderboard(tmp_store, stored, render_crawl(spark, extracts(spark, **repeated)))
-    assert {name: tmp_store.path(name) for name in names} == before
+    assert {name: tmp_store.version(name) for name in names} == before

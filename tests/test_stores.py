@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 from collections import Counter
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from podium import schemas
 from podium.operators.quality import ValidationError
-from podium.plans.refresh import clean_extracts, load_extracts
+from podium.plans.refresh import clean_extracts, load_extracts, publish
 from podium.sinks.store import CatalogStore, JdbcStore, ParquetStore
 
 
@@ -77,8 +78,6 @@ def test_jdbc_round_trip_keeps_null_types(spark):
 
 
 def test_a_failed_write_leaves_the_stored_tables(spark, tmp_store):
-    from podium.plans.refresh import publish
-
     tmp_store.overwrite("numbers", spark.range(5))
     before = tmp_store.read("numbers")
     broken = spark.range(3).select(F.raise_error(F.lit("stop")).cast("long").alias("id"))
@@ -95,3 +94,45 @@ def test_appending_keeps_a_callers_rows(spark, tmp_store, data_dir):
     folder = str(data_dir / "sf0.001")
     once = jobs.table_append(spark, folder, tmp_store).count()
     assert jobs.table_append(spark, folder, tmp_store).count() == 2 * once
+
+
+def _folders(store, name):
+    return set(store.version(name).folders.items())
+
+
+def test_a_change_by_key_rewrites_its_bucket_only(spark, tmp_store):
+    rows = spark.range(1000).selectExpr("id as key", "0 as value")
+    store = tmp_store
+
+    def changed(keys, value):
+        some = spark.createDataFrame([(k,) for k in keys], "key long")
+        new = some.selectExpr("key", f"{value} as value")
+
+        def change(stored):
+            return rows if stored is None else stored.join(some, "key", "left_anti").unionByName(new)
+
+        publish(store, {"numbers": store.stage_changed("numbers", "key", some, change)}, {"numbers": ["key"]}, already_staged=["numbers"])
+
+    changed([], 0)
+    before = _folders(store, "numbers")
+    changed([7], 5)
+    assert len(before - _folders(store, "numbers")) == 1
+    changed([2000], 6)
+    assert _bag(store.read("numbers")) == Counter([(i, 5 if i == 7 else 0) for i in range(1000)] + [(2000, 6)])
+
+
+def test_storage_stays_bounded_and_recent_frames_valid(spark, tmp_store):
+    frames = []
+    for n in range(20):
+        publish(tmp_store, {"numbers": spark.range(n)}, {})
+        frames.append(tmp_store.read("numbers"))
+    assert [frame.count() for frame in frames[-tmp_store.keep :]] == [17, 18, 19]
+    assert len(os.listdir(f"{tmp_store.root}/numbers")) == tmp_store.keep
+
+
+def test_another_stores_versions_are_left_alone(spark, tmp_store):
+    tmp_store.overwrite("numbers", spark.range(5))
+    before, other = tmp_store.read("numbers"), ParquetStore(spark, tmp_store.root)
+    for n in range(6):
+        other.overwrite("numbers", spark.range(n))
+    assert before.count() == 5

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from podium.plans import jobs
 from podium.plans.crawl import crawl_leaderboard, ingest_crawl
 from podium.sinks.store import ParquetStore
 from podium.sources.pages import read_crawl
-from podium.streaming.crawl_stream import run_crawl_stream
+from podium.streaming.crawl_stream import process_batch, run_crawl_stream
 
 
 def _bag(df):
@@ -61,6 +62,30 @@ def test_stream_in_batches_with_restart_equals_one_shot(spark, data_dir, scratch
     assert _bag(store.read("ranking")) == ranking
 
 
+def test_a_stop_while_a_batch_is_written_loses_no_pages(spark, scratch, monkeypatch):
+    """The pages are made up for the test."""
+    store = ParquetStore(spark, tempfile.mkdtemp(prefix="stopped-", dir=scratch))
+
+    def crawl(player: str, *events: int):
+        rows = [(e, "1", player, ["Coro"]) for e in events]
+        return render_crawl(spark, extracts(spark, events=[(e, "Lima Open", "VGC 2016") for e in events], standings=rows))
+
+    def players() -> dict[int, str]:
+        return {r.event_id: r.player_name for r in store.read("standings").collect()}
+
+    process_batch(store, crawl("Ann", *range(1, 40)))
+    later = crawl("Bob", 3, 50).withColumn("fetched_at", F.expr("fetched_at + interval 1 day"))
+    for moment in ("stage", "switch"):
+        with monkeypatch.context() as stopped:
+            stopped.setattr(store, moment, lambda *a: (_ for _ in ()).throw(KeyboardInterrupt))
+            with pytest.raises(KeyboardInterrupt):
+                process_batch(store, later)
+        assert players() == {e: "Ann" for e in range(1, 40)}
+    process_batch(store, later)
+    process_batch(store, crawl("Late", 3))
+    assert players() == {e: "Ann" for e in range(1, 40)} | {3: "Bob", 50: "Bob"}
+
+
 def test_a_replaced_crawl_is_read_anew(spark, scratch):
     """The pages are made up for the test."""
     base = tempfile.mkdtemp(prefix="replaced-", dir=scratch)
