@@ -37,7 +37,7 @@ def _entries(standings: DataFrame, tournaments: DataFrame, cfg: ScoringConfig) -
 def entry_species(
     event_standings: DataFrame, tournaments: DataFrame, catalog: DataFrame, cfg: ScoringConfig = AS_CODED
 ) -> DataFrame:
-    """One row per player entry (format, event_id, player) with the sorted ids of the species its members credit.
+    """One row per player entry (format, event_id, player) with the sorted ids of the species its members credit, and its best placement.
 
     Entries that credit none have an empty list; those of orphan events are left
     out. Each distinct name is resolved once, and the members of an entry are
@@ -48,10 +48,10 @@ def entry_species(
     return (
         readable_entries(event_standings)
         .join(formats, "event_id")
-        .select("format", "event_id", "player", F.explode_outer("team").alias("raw_name"))
+        .select("format", "event_id", "player", parse_int("placement").alias("placement"), F.explode_outer("team").alias("raw_name"))
         .join(credited, "raw_name", "left")
         .groupBy("format", "event_id", "player")
-        .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("ids")))).alias("ids"))
+        .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("ids")))).alias("ids"), F.min("placement").alias("placement"))
     )
 
 

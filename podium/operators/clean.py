@@ -109,9 +109,12 @@ def with_members(event_standings: DataFrame) -> DataFrame:
     return event_standings.where(F.coalesce(F.size("team") < 1, F.lit(True)) | kept)
 
 
-def standings_table(event_standings: DataFrame) -> DataFrame:
+def standings_table(event_standings: DataFrame, *version: str) -> DataFrame:
     """The standings table in a single aggregation, ready for validation.
 
+    Columns named in ``version`` tell apart several versions of an event's
+    standings: each is cleaned alone, and they come first in the result.
+
     Rows are grouped by the stored key, with placement read as an integer.
     Such a group is exactly one keep-first group unless several placement
     texts ('5' and ' 5') read as the same integer; those groups would break
@@ -121,6 +124,7 @@ def standings_table(event_standings: DataFrame) -> DataFrame:
     """
     typed = with_strict_int(with_members(event_standings), "placement", "_placement", "placement", standings_row())
     members = typed.select(
+        *version,
         "event_id",
         "row_pos",
         F.posexplode_outer("team").alias("slot_pos", "member"),
@@ -130,12 +134,13 @@ def standings_table(event_standings: DataFrame) -> DataFrame:
         "country",
     ).where(not_equal_null_safe("member", ""))
     return (
-        members.groupBy("event_id", "_placement", "player", "member")
+        members.groupBy(*version, "event_id", "_placement", "player", "member")
         .agg(
             F.min(F.struct("row_pos", "slot_pos", "country")).alias("first"),
             (F.min("placement") != F.max("placement")).alias(KEY_COLLISION),
         )
         .select(
+            *version,
             "event_id",
             F.col("_placement").alias("placement"),
             F.col("player").alias("player_name"),

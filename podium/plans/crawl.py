@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium import schemas
 from podium.config import AS_CODED, ScoringConfig
+from podium.functions.columns import detail_event_id
 from podium.operators.clean import SOURCE_ROW, clean_catalog, clean_tournaments, standings_table
 from podium.operators.analytics import positions
+from podium.operators.crawl_checks import crawl_defects
 from podium.operators.quality import KEY_COLLISION, ValidationError, assert_keys
 from podium.plans.leaderboard import leaderboard
 from podium.plans.refresh import BASE_KEYS, BaseTables, materialise, publish
@@ -60,12 +66,25 @@ def clean_crawl(crawl: DataFrame, cfg: ScoringConfig = AS_CODED, strict: bool =
     return tables_from_parsed(parsed_once(crawl), cfg, strict)
 
 
+@contextmanager
+def naming_places(parsed: DataFrame, cfg: ScoringConfig = AS_CODED, examples: int = 5) -> Iterator[None]:
+    """Let a failed key check also name the pages and rows that the keys come from."""
+    try:
+        yield
+    except ValidationError as broken:
+        places = crawl_defects(parsed, cfg).where("defect = 'key'").orderBy("url", "row_pos").limit(examples).collect()
+        named = ", ".join(r.url if r.row_pos is None else f"{r.url} row {r.row_pos}" for r in places)
+        raise ValidationError(f"{broken} (read from {named})") from broken
+
+
 def ingest_crawl(store: TableStore, crawl: DataFrame, cfg: ScoringConfig = AS_CODED) -> BaseTables:
     """Validated full refresh of the base tables from a crawl."""
-    t = clean_crawl(crawl, cfg)
-    written = publish(
-        store, {"tournaments": t.tournaments, "standings": t.standings, "catalog": t.catalog}, BASE_KEYS
-    )
+    parsed = parsed_once(crawl)
+    t = tables_from_parsed(parsed, cfg)
+    with naming_places(parsed, cfg):
+        written = publish(
+            store, {"tournaments": t.tournaments, "standings": t.standings, "catalog": t.catalog}, BASE_KEYS
+        )
     return BaseTables(written["tournaments"], written["standings"], written["catalog"])
 
 
@@ -175,6 +194,44 @@ def crawl_event_changes(stored: DataFrame, crawl: DataFrame, cfg: ScoringConfig
     )
 
 
+def standings_history(store: TableStore, event_standings: DataFrame, *crawls: DataFrame) -> DataFrame:
+    """Write the history table: every standings row with the time from and until which it was valid.
+
+    An event's first version is its extracted rows (if any), and each usable fetch
+    of its detail page is another. Every version is cleaned and checked alone
+    before anything is written. A row whose player's country changes ends there
+    and begins anew. NULL stands for the extracted version in valid_from, and
+    for no end in valid_to.
+    """
+    fetches = reduce(DataFrame.unionByName, crawls)
+    details = P.usable(fetches).withColumn("kind", P.page_kind()).where("kind = 'detail'").select("url", "kind", "fetched_at", "html").distinct()
+    by_time = Window.partitionBy("event_id").orderBy("fetched_at", F.xxhash64("html"), "html")
+    numbered = details.withColumn("event_id", detail_event_id("url")).withColumn("version", F.row_number().over(by_time))
+    # the number goes through the parser as the end of the URL
+    marked = numbered.withColumn("url", F.concat("url", F.lit("#"), F.col("version").cast("string")))
+    version = F.substring_index("url", "#", -1).cast("int").alias("version")
+    parsed = materialise({"parsed": P.parse_pages(marked)})["parsed"]
+    seen = parsed.select(detail_event_id("url").alias("event_id"), version, "fetched_at")
+
+    raw = event_standings.withColumn("version", F.lit(0)).unionByName(P.extract_standings(parsed, version))
+    keys = list(schemas.STANDINGS_KEY)
+    rows = materialise({"rows": standings_table(raw, "version")})["rows"]
+    assert_keys({"standings": (rows, ["version", *keys])})
+    order = Window.partitionBy(*keys).orderBy("version")
+    before = F.lag(F.struct("version", "player_country")).over(order)
+    goes_on = before.eqNullSafe(F.struct((F.col("version") - 1).alias("version"), "player_country"))
+    runs = (
+        rows.withColumn("_opens", (~goes_on).cast("int"))
+        .withColumn("_run", F.sum("_opens").over(order))
+        .groupBy(*keys, "player_country", "_run")
+        .agg(F.min("version").alias("_first"), (F.max("version") + 1).alias("_next"))
+    )
+    first = seen.select("event_id", F.col("version").alias("_first"), F.col("fetched_at").alias("valid_from"))
+    following = seen.select("event_id", F.col("version").alias("_next"), F.col("fetched_at").alias("valid_to"))
+    history = runs.join(first, ["event_id", "_first"], "left").join(following, ["event_id", "_next"], "left")
+    return publish(store, {"history": history.select(*keys, "player_country", "valid_from", "valid_to")}, {})["history"]
+
+
 def _ranked(ranking: DataFrame, when: str) -> DataFrame:
     order = [F.col("greatness_metric").desc(), F.col("pokemon_id").asc()]
     placed = positions(ranking.select("pokemon_id", "greatness_metric"), order, f"rank_{when}")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from podium import schemas
 from podium.config import AS_CODED, AS_DOCUMENTED, ScoringConfig, preset
-from podium.operators import analytics, clean, crawl_checks, history, quality, scoring
+from podium.operators import analytics, clean, crawl_checks, duplicates, history, quality, repairs, scoring, strength
 from podium.operators import matching
 from podium.plans import crawl
 from podium.plans import leaderboard as fused
@@ -366,6 +366,12 @@ def leaderboard_refresh(spark: SparkSession, base_dir: str, store: TableStore |
     return crawl.refresh_leaderboard(_store(spark, store, "leaderboard_refresh"), stored, _crawl(spark, base_dir, "recrawl_pages"))
 
 
+def standings_history(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Every version of each event's results, from the extracted standings through both crawls."""
+    crawls = [_crawl(spark, base_dir, name) for name in ("crawl_pages", "recrawl_pages")]
+    return crawl.standings_history(_store(spark, store, "standings_history"), read_extracts(spark, base_dir).event_standings, *crawls)
+
+
 # --- usage statistics and reports ---------------------------------------------------
 
 
@@ -388,6 +394,11 @@ def species_pair_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.species_pair_cooccurrence(_entry_species(spark, base_dir))
 
 
+def species_strength(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much each species raises a team's odds of a top 8, given its teammates and the event."""
+    return strength.species_strength(_entry_species(spark, base_dir))
+
+
 def approx_distinct_players_by_species(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _clean(spark, base_dir)
     return analytics.approx_distinct_players_by_species(t.standings, t.catalog)
@@ -411,6 +422,16 @@ def unmatched_team_names(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.unmatched_team_names(drop_unscored(spark, base_dir), clean_catalog(spark, base_dir))
 
 
+def team_name_repairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The species that unmatched team-member names were probably meant to name."""
+    return repairs.team_name_repairs(unmatched_team_names(spark, base_dir), clean_catalog(spark, base_dir))
+
+
+def duplicate_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of events that share most of their results."""
+    return duplicates.duplicate_events(read_extracts(spark, base_dir).event_standings)
+
+
 def multi_species_names(spark: SparkSession, base_dir: str) -> DataFrame:
     x = read_extracts(spark, base_dir)
     return analytics.multi_species_names(clean.member_names(x.event_standings), clean.clean_catalog(x.species))

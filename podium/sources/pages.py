@@ -241,10 +241,10 @@ def standings_row_columns() -> list[Column]:
     ]
 
 
-def extract_standings(parsed: DataFrame) -> DataFrame:
-    """Raw standings rows of the event detail pages, each team as a list of sprite titles."""
+def extract_standings(parsed: DataFrame, *more: Column) -> DataFrame:
+    """Raw standings rows of the event detail pages, each team as a list of sprite titles, with ``more`` columns."""
     rows = html_table_rows(parsed.where(F.col("kind") == "detail"))
-    return guard(rows, standings_row_problem(), row_label()).select(*standings_row_columns())
+    return guard(rows, standings_row_problem(), row_label()).select(*standings_row_columns(), *more)
 
 
 def extract_ruleset(parsed: DataFrame) -> DataFrame:
