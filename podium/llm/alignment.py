@@ -15,7 +15,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from functools import cached_property, partial
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,8 @@ from podium.llm.tokens import ByteTokenizer, vocabulary_file
 
 #: Bytes of text in a slice, unless one text is longer.
 SLICE = 1 << 21
+#: A task remembers the ids of so many chunks of at most so many bytes.
+REMEMBERED, SHORT = 100_000, 32
 
 
 class Vocabularies:
@@ -39,6 +41,8 @@ class Vocabularies:
 
     def __init__(self, files: Broadcast):
         self.files = files
+        #: The ids of short chunks that the task has met before.
+        self.remembered: dict[bytes, tuple[np.ndarray, list[int], bool]] = {}
 
     @cached_property
     def bytewise(self) -> ByteTokenizer:
@@ -64,13 +68,21 @@ class Vocabularies:
         own[list(self.bytewise.merges.values())] = list(map(len, self.bytewise.merges))
         return own, np.array(list(map(len, self.piece_bytes)))
 
-    def encode(self, chunks: list[bytes]) -> tuple[list[np.ndarray], list[list[int]], np.ndarray]:
-        """The ids of each chunk in both vocabularies, and whether the pieces spell the chunk."""
+    def _encoded(self, chunks: list[bytes]) -> Iterator[tuple[np.ndarray, list[int], bool]]:
         texts = [chunk.decode() for chunk in chunks]
-        ours = list(map(self.bytewise.encode, texts))
         # the model adds the blank that every chunk starts with
         theirs = self.pieces.encode([text[1:] for text in texts], num_threads=1)
-        spelled = [b"".join(map(self.piece_bytes.__getitem__, ids)) == chunk for ids, chunk in zip(theirs, chunks)]
+        for chunk, text, ids in zip(chunks, texts, theirs):
+            yield self.bytewise.encode(text), ids, b"".join(map(self.piece_bytes.__getitem__, ids)) == chunk
+
+    def encode(self, chunks: list[bytes]) -> tuple[list[np.ndarray], list[list[int]], np.ndarray]:
+        """The ids of each chunk in both vocabularies, and whether the pieces spell the chunk."""
+        new = [chunk for chunk in chunks if chunk not in self.remembered]
+        found = dict(zip(new, self._encoded(new)))
+        ours, theirs, spelled = zip(*(found.get(chunk) or self.remembered[chunk] for chunk in chunks)) if chunks else ((), (), ())
+        if len(self.remembered) + len(found) > REMEMBERED:
+            self.remembered.clear()
+        self.remembered.update((chunk, ids) for chunk, ids in islice(found.items(), REMEMBERED) if len(chunk) <= SHORT)
         return ours, theirs, np.array(spelled, bool)
 
 
