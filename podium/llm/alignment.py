@@ -12,10 +12,11 @@ that what is shuffled grows with the distinct pairs of a slice, not with its tok
 
 from __future__ import annotations
 
+import gc
 import uuid
 from collections.abc import Iterator
 from functools import cached_property, partial
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,20 +33,22 @@ from podium.llm.tokens import ByteTokenizer, vocabulary_file
 
 #: Bytes of text in a slice, unless one text is longer.
 SLICE = 1 << 21
-#: A task remembers the ids of so many chunks of at most so many bytes.
-REMEMBERED, SHORT = 100_000, 32
+#: Bytes of chunks that are encoded together.
+TOGETHER = 1 << 13
 
 
 class Vocabularies:
-    """Both vocabularies and the number of bytes of their tokens. Each task reads what it needs once."""
+    """Both vocabularies and the number of bytes of their tokens.
+
+    Tasks are sent the numbers, and only those that encode texts read the vocabularies.
+    """
 
     def __init__(self, files: Broadcast):
         self.files = files
-        #: The ids of short chunks that the task has met before.
-        self.remembered: dict[bytes, tuple[np.ndarray, list[int], bool]] = {}
 
     @cached_property
     def bytewise(self) -> ByteTokenizer:
+        gc.collect()  # a worker may still hold the vocabularies of its last task
         return ByteTokenizer(self.files.value[0])
 
     @cached_property
@@ -68,22 +71,37 @@ class Vocabularies:
         own[list(self.bytewise.merges.values())] = list(map(len, self.bytewise.merges))
         return own, np.array(list(map(len, self.piece_bytes)))
 
-    def _encoded(self, chunks: list[bytes]) -> Iterator[tuple[np.ndarray, list[int], bool]]:
-        texts = [chunk.decode() for chunk in chunks]
-        # the model adds the blank that every chunk starts with
-        theirs = self.pieces.encode([text[1:] for text in texts], num_threads=1)
-        for chunk, text, ids in zip(chunks, texts, theirs):
-            yield self.bytewise.encode(text), ids, b"".join(map(self.piece_bytes.__getitem__, ids)) == chunk
+    def spelled(self, ids: list[int]) -> bytes:
+        return b"".join(map(self.piece_bytes.__getitem__, ids))
 
-    def encode(self, chunks: list[bytes]) -> tuple[list[np.ndarray], list[list[int]], np.ndarray]:
-        """The ids of each chunk in both vocabularies, and whether the pieces spell the chunk."""
-        new = [chunk for chunk in chunks if chunk not in self.remembered]
-        found = dict(zip(new, self._encoded(new)))
-        ours, theirs, spelled = zip(*(found.get(chunk) or self.remembered[chunk] for chunk in chunks)) if chunks else ((), (), ())
-        if len(self.remembered) + len(found) > REMEMBERED:
-            self.remembered.clear()
-        self.remembered.update((chunk, ids) for chunk, ids in islice(found.items(), REMEMBERED) if len(chunk) <= SHORT)
-        return ours, theirs, np.array(spelled, bool)
+    def encode(self, data: bytes, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all chunks in both vocabularies, each with their numbers by chunk, and whether pieces spell the chunk.
+
+        Neighbours that could be cut apart in a text are encoded together.
+        """
+        ends = np.append(starts[1:], len(data))
+        apart = ~np.isin(starts, chunk_starts(np.frombuffer(data, np.uint8), starts[:1])) | (np.diff(starts // TOGETHER, prepend=-1) > 0)
+        first = np.flatnonzero(apart) if self.cuts_allowed else np.arange(len(starts))
+        parts = [data[start:end] for start, end in zip(starts[first], np.append(starts[first[1:]], len(data)))]
+        texts = [part.decode() for part in parts]
+        ours = np.concatenate([np.zeros(0, np.int64), *map(self.bytewise.encode, texts)]).astype(np.int32)
+        our_sizes = np.diff(np.searchsorted(np.cumsum(self.sizes[0][ours]), ends, "right"), prepend=0)
+
+        theirs, their_sizes, good = [], np.zeros(len(starts), np.int64), np.ones(len(starts), bool)
+        # the model adds the blank that every chunk starts with
+        for part, ids, start, end in zip(parts, self.pieces.encode([text[1:] for text in texts], num_threads=1), first, [*first[1:], len(starts)]):
+            if self.spelled(ids) == part:
+                reached = starts[start] + np.cumsum(self.sizes[1][ids])
+                their_sizes[start:end] = np.diff(np.searchsorted(reached, ends[start:end], "right"), prepend=0)
+                theirs += ids
+                continue
+            for i in range(start, end):
+                chunk = data[starts[i] : ends[i]]
+                ids = self.pieces.encode(chunk.decode()[1:])
+                good[i] = self.spelled(ids) == chunk
+                their_sizes[i] = len(ids)
+                theirs += ids
+        return ours, our_sizes, np.array(theirs, np.int32), their_sizes, good
 
 
 def chunk_starts(data: np.ndarray, texts: np.ndarray) -> np.ndarray:
@@ -171,16 +189,18 @@ def _encoded(batches: Iterator[pa.RecordBatch], known: Vocabularies) -> Iterator
         ends = np.append(starts, len(data)).astype(np.int64)
         listed = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(data))])
         coded = listed.dictionary_encode()
-        ours, theirs, spelled = known.encode(coded.dictionary.to_pylist())
+        lengths = pc.binary_length(coded.dictionary).to_numpy()
+        ours, our_sizes, theirs, their_sizes, spelled = known.encode(b"".join(coded.dictionary.to_pylist()), np.cumsum(lengths) - lengths)
         chunks = coded.indices.to_numpy()
         first = np.searchsorted(starts, offsets)
         whole = np.logical_and.reduceat(spelled[chunks], first[:-1])
         # only chunks that both vocabularies spell are kept, and numbered anew
         renumbered = (np.cumsum(spelled) - 1)[chunks[np.repeat(whole, np.diff(first))]]
-        ours, theirs = ([side[i] for i in np.flatnonzero(spelled)] for side in (ours, theirs))
-        doc_ids = batch.column("doc_id").to_pylist()
-        ids = [np.concatenate([np.zeros(0, np.int32), *ours]).astype(np.int32), np.fromiter(chain.from_iterable(theirs), np.int32)]
-        content = _packed([doc_ids, np.where(whole, np.diff(first), 0).astype(np.int32), renumbered.astype(np.int32), ids[0], list(map(len, ours)), ids[1], list(map(len, theirs))])
+        columns = [
+            np.where(whole, np.diff(first), 0), renumbered,
+            ours[np.repeat(spelled, our_sizes)], our_sizes[spelled], theirs[np.repeat(spelled, their_sizes)], their_sizes[spelled],
+        ]
+        content = _packed([batch.column("doc_id").to_pylist(), *(column.astype(np.int32) for column in columns)])
         yield pa.RecordBatch.from_pydict({"slice": [number], "content": [content]})
         number += 1
 
@@ -251,7 +271,9 @@ def align(documents: DataFrame, ranks_file: str | None = None, model_file: str |
     """
     spark = documents.sparkSession
     files = vocabulary_file(ranks_file, "byte_bpe_50k.tiktoken"), vocabulary_file(model_file, "piece_bpe_32k.model")
-    known = Vocabularies(spark.sparkContext.broadcast(files))
+    shared = spark.sparkContext.broadcast(files)
+    known = Vocabularies(shared)
+    known.sizes = Vocabularies(shared).sizes
 
     def kept(table: DataFrame) -> DataFrame:
         path = f"{shared_folder(spark)}/alignment-{uuid.uuid4()}"
