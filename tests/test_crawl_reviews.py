@@ -57,6 +57,12 @@ def test_each_defect_is_listed_and_stops_the_ingest(spark, tmp_store, case):
     assert not tmp_store.exists("standings")
 
 
+def test_a_failed_ingest_names_the_rows_that_share_a_key(spark, tmp_store):
+    rows = [(3, "5", "p1", ["Arbo"]), (3, " 5", "p1", ["Arbo"])]
+    with pytest.raises(Exception, match="events/3/ row 0, .*events/3/ row 1"):
+        ingest_crawl(tmp_store, render_crawl(spark, extracts(spark, standings=rows)))
+
+
 def test_standings_rows_that_share_a_key_are_all_listed(spark):
     rows = [(3, "5", "p1", ["Arbo"]), (3, " 5", "p1", ["Arbo", "Coro"]), (3, "5", "p1", ["Arbo"]), (3, "6", "p2", [])]
     crawl = render_crawl(spark, extracts(spark, standings=rows))
