@@ -1,10 +1,14 @@
 """Line de-duplication: delete later copies of line runs that the corpus repeats.
 
-The corpus is one sequence of line ids. Prefix doubling names the runs of 1, 2,
-4, ... lines from every position on: two runs get the same name exactly when
-they are equal, that is when the positions' suffixes share a prefix of that
-length. The name is the place of the first such run, so a run that is not its
-own name has an earlier copy. A repeated run counts when it has enough words.
+The corpus is one sequence of line ids with a separator after every document.
+Prefix doubling ranks the suffixes of this sequence by their first 1, 2, 4, ...
+lines, for as long as such prefixes repeat. Suffixes that share a prefix form
+an interval of the suffix array; from the ranks, intervals are split off from the
+longest prefixes down to single lines, until each knows the exact length of its
+common prefix. An interval is known by its first place and that length, so no
+order is needed between the suffixes in it. Where the first place of an
+interval differs from that of the interval around it, a maximal run starts that
+stands earlier in the corpus, too.
 """
 
 from __future__ import annotations
@@ -12,70 +16,84 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from podium.llm.frequent import join_frequent
 from podium.llm.quality import SPACE, SPACES, let
 from podium.llm.storage import stored
 
 #: The least number of words in a repeated run.
 LEAST_WORDS = 5
+#: The place of the interval around all others, whose suffixes share nothing.
+ROOT = -1
 
 
-def _named(places: DataFrame, key: list[str], name: str) -> DataFrame:
-    """Add the first place of each key. Rows whose key stands once are dropped: nothing repeats there."""
-    first = places.groupBy(*key).agg(F.min("place").alias(name), F.count("*").alias("_n")).where("_n > 1").drop("_n")
-    return places.join(first, key)
+def _ranked(places: DataFrame, key: list[str]) -> DataFrame:
+    """(place, rank): equal keys have equal ranks, the first place of the key. Keys that stand once are left out."""
+    repeated = stored(places.groupBy(*key).agg(F.min("place").alias("rank"), F.count("*").alias("n")).where("n > 1"))
+    return stored(join_frequent(places, repeated, key).select("place", "rank"))
 
 
-def repeated_lines(lines: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """The places of all lines in later copies of repeated runs of ``least_words`` words or more.
+def prefix_ranks(lines: DataFrame) -> list[DataFrame]:
+    """Ranks by the first 1, 2, 4, ... lines from each place on, up to the longest that repeat.
 
-    ``lines`` has place, a struct (document, line) that counts lines with words
-    only, line_id and n_words. A run never crosses documents.
+    ``lines`` has place and line_id, and no row for separators.
     """
-    document = Window.partitionBy("place.document").orderBy("place.line")
-
-    def ahead(column: str, by: int):
-        """The column's value so many lines on, if all lines between are there."""
-        return F.when(F.lead("place.line", by).over(document) == F.col("place.line") + by, F.lead(column, by).over(document))
-
-    names = stored(_named(lines, ["line_id"], "run1").drop("line_id"))
-    lengths = [1]
-    while 2 * lengths[-1] <= least_words:
-        half = lengths[-1]
-        longer = names.withColumn("next", ahead(f"run{half}", half)).where("next is not null")
-        named = _named(longer.select("place", f"run{half}", "next"), [f"run{half}", "next"], f"run{2 * half}")
-        names = stored(names.join(named.select("place", f"run{2 * half}"), "place", "left"))
-        lengths.append(2 * half)
-
-    # the shortest run from each line forwards, and up to each line, that has enough words: in
-    # every repeated run with enough words these cover all lines, so no longer runs need names
-    def shortest(step: int):
-        total, size = F.lit(0), F.lit(None).cast("int")
-        for n in range(least_words):
-            words = F.col("n_words") if n == 0 else F.when(
-                F.lead("place.line", step * n).over(document) == F.col("place.line") + step * n, F.lead("n_words", step * n).over(document)
-            )
-            total = total + words
-            size = F.coalesce(size, F.when(total >= least_words, n + 1))
-        return size
-
-    candidates = []
-    for size in range(1, least_words + 1):
-        half = max(n for n in lengths if n <= size)
-        # two overlapping runs of a named length make one of this size
-        second = ahead(f"run{half}", size - half) if size > half else F.col(f"run{half}")
-        chosen = (F.col("forwards") == size) | (F.lead("backwards", size - 1).over(document) == size)
-        run = F.struct(F.lit(size).alias("size"), F.col(f"run{half}").alias("first"), second.alias("second"))
-        candidates.append(F.when(chosen & F.col(f"run{half}").isNotNull() & second.isNotNull(), run))
-    every = (
-        names.withColumns({"forwards": shortest(1), "backwards": shortest(-1)})
-        .select("place", F.array_compact(F.array(*candidates)).alias("runs"))
-        .select("place", F.inline("runs"))
+    levels = [_ranked(lines, ["line_id"])]
+    while not levels[-1].isEmpty():
+        size = 1 << len(levels) - 1
+        following = levels[-1].select((F.col("place") - size).alias("place"), F.col("rank").alias("next"))
+        levels.append(_ranked(stored(levels[-1].withColumnRenamed("rank", "own").join(following, "place")), ["own", "next"]))
+    return levels[:-1]
+
+
+def repeated_runs(lines: DataFrame) -> DataFrame:
+    """(place, length): the longest run from each place on that also starts at an earlier place.
+
+    ``lines`` has place, which counts on within a document and skips at least one
+    number between documents, and line_id. Places without such a run are left out.
+    """
+    levels = prefix_ranks(lines)
+    # suffixes and intervals by their first place, in the interval (parent, shared) around them
+    inner = lines.sparkSession.createDataFrame([], "place long, parent long, shared long")
+    for level in reversed(range(len(levels))):
+        size, ranks = 1 << level, levels[level]
+        new = ranks if level == len(levels) - 1 else ranks.join(levels[level + 1], "place", "left_anti")
+        inner = inner.union(new.select("place", F.lit(ROOT).cast("long"), F.lit(0).cast("long")))
+        # those that go on alike for ``size`` more lines form an interval of their own
+        ahead = ranks.select(F.col("place").alias("at"), "rank")
+        going_on = stored(inner.withColumn("at", F.col("place") + F.col("shared")).join(ahead, "at", "left").drop("at"))
+        key = ["parent", "shared", "rank"]
+        alike = stored(going_on.where("rank is not null").groupBy(*key).agg(F.min("place").alias("first"), F.count("*").alias("n")))
+        joined = join_frequent(going_on, alike.withColumn("first", F.when(F.col("n") > 1, F.col("first"))), key)
+        inner = stored(
+            going_on.where("rank is null").drop("rank")
+            .union(joined.select("place", F.coalesce("first", "parent"), F.col("shared") + F.when(F.col("first").isNull(), 0).otherwise(size)))
+            .union(alike.where("n > 1").select("first", "parent", "shared"))
+        )
+    return inner.where((F.col("parent") != ROOT) & (F.col("parent") < F.col("place"))).select("place", F.col("shared").alias("length"))
+
+
+def _later_copies(lines: DataFrame, least_words: int) -> DataFrame:
+    """(document, deleted): the numbers of all lines in later copies of runs of ``least_words`` words or more.
+
+    ``lines`` has document, line, line_id, place and before, the words before the
+    line in its document; the last row of each document is its separator.
+    """
+    runs = repeated_runs(lines.where("line_id is not null").select("place", "line_id"))
+    ends = lines.select(F.col("place").alias("end"), F.col("before").alias("words"))
+    long_enough = (
+        runs.join(lines.select("document", "line", "place", "before"), "place")
+        .withColumn("end", F.col("place") + F.col("length"))
+        .join(ends, "end")
+        .where(F.col("words") - F.col("before") >= least_words)
+        .select("document", "line", (F.col("line") + F.col("length")).cast("int").alias("until"))
     )
+    # runs overlap: each adds the lines that none before it has reached
+    earlier = Window.partitionBy("document").orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        _named(every, ["size", "first", "second"], "earliest")
-        .where("earliest < place")
-        .select("place.document", F.explode(F.sequence(F.col("place.line"), F.col("place.line") + F.col("size") - 1)).alias("line"))
-        .distinct()
+        long_enough.withColumn("line", F.greatest("line", F.max("until").over(earlier)))
+        .where("line < until")
+        .groupBy("document")
+        .agg(F.flatten(F.collect_list(F.sequence("line", F.col("until") - 1))).alias("deleted"))
     )
 
 
@@ -97,17 +115,18 @@ def deduplicated(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
         counted,
         lambda line: F.struct(
             F.struct(F.xxhash64(line).alias("a"), F.crc32(line).alias("b")).alias("line_id"),
-            F.least(F.size(F.array_remove(F.split(line, SPACE), "")), F.lit(least_words)).alias("n_words"),
+            F.size(F.array_remove(F.split(line, SPACE), "")).alias("n_words"),
         ),
     )
-    lines = (
-        documents.select(key.alias("document"), hashed.alias("lines"))
-        .groupBy("document")
-        .agg(F.first("lines").alias("lines"))
-        .select("document", F.posexplode("lines").alias("line", "own"))
-        .select(F.struct("document", "line").alias("place"), "own.*")
+    once = documents.select(key.alias("document"), hashed.alias("lines")).groupBy("document").agg(F.first("lines").alias("lines"))
+    before = Window.partitionBy("document").orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
+    lines = stored(
+        once.repartitionByRange("document")
+        .select("document", F.posexplode(F.concat("lines", F.array(F.lit(None)))).alias("line", "own"))
+        .withColumn("before", F.coalesce(F.sum("own.n_words").over(before), F.lit(0)))
+        .select("document", "line", "own.line_id", "before", F.monotonically_increasing_id().alias("place"))
     )
-    deleted = repeated_lines(lines, least_words).groupBy("document").agg(F.collect_list("line").alias("_deleted"))
+    deleted = _later_copies(lines, least_words).withColumnRenamed("deleted", "_deleted")
 
     def kept(lines: Column) -> Column:
         """Number the lines that have words, and leave out the deleted ones."""

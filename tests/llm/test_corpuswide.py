@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 from collections import defaultdict
 
@@ -37,6 +38,26 @@ def test_later_copies_of_repeated_runs_go(spark):
     assert lines.deduplicated(table(spark, [])).count() == 0
 
 
+def test_runs_are_the_longest_that_start_earlier_too(spark):
+    rng = random.Random(5)
+    documents = [rng.choices("abc", k=rng.randint(1, 25)) for _ in range(12)] + [["d"] * 9, ["e", "f"]]
+    documents.append(list(documents[3]))
+    places, start = {}, 0
+    for own in documents:
+        places |= {start + i: line for i, line in enumerate(own)}
+        start += len(own) + 1
+
+    def shared(a, b):
+        n = 0
+        while a + n in places and places[a + n] == places.get(b + n):
+            n += 1
+        return n
+
+    longest = {b: max((shared(a, b) for a in places if a < b), default=0) for b in places}
+    found = lines.repeated_runs(spark.createDataFrame(list(places.items()), "place long, line_id string")).collect()
+    assert sorted((r.place, r.length) for r in found) == sorted((b, n) for b, n in longest.items() if n)
+
+
 @pytest.mark.parametrize("percent", [80, 85])
 def test_near_duplicate_groups_equal_brute_force(spark, percent):
     base = prose(1, 150).split()
