@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from podium.llm.frequent import join_frequent
 from podium.llm.quality import SPACE, SPACES, let
-from podium.llm.storage import stored
+from podium.llm.storage import written
 
 #: The least number of words in a repeated run.
 LEAST_WORDS = 5
@@ -28,8 +28,8 @@ ROOT = -1
 
 def _ranked(places: DataFrame, key: list[str]) -> DataFrame:
     """(place, rank): equal keys have equal ranks, the first place of the key. Keys that stand once are left out."""
-    repeated = stored(places.groupBy(*key).agg(F.min("place").alias("rank"), F.count("*").alias("n")).where("n > 1"))
-    return stored(join_frequent(places, repeated, key).select("place", "rank"))
+    repeated = written(places.groupBy(*key).agg(F.min("place").alias("rank"), F.count("*").alias("n")).where("n > 1"))
+    return written(join_frequent(places, repeated, key).select("place", "rank"))
 
 
 def prefix_ranks(lines: DataFrame) -> list[DataFrame]:
@@ -41,7 +41,7 @@ def prefix_ranks(lines: DataFrame) -> list[DataFrame]:
     while not levels[-1].isEmpty():
         size = 1 << len(levels) - 1
         following = levels[-1].select((F.col("place") - size).alias("place"), F.col("rank").alias("next"))
-        levels.append(_ranked(stored(levels[-1].withColumnRenamed("rank", "own").join(following, "place")), ["own", "next"]))
+        levels.append(_ranked(written(levels[-1].withColumnRenamed("rank", "own").join(following, "place")), ["own", "next"]))
     return levels[:-1]
 
 
@@ -60,11 +60,11 @@ def repeated_runs(lines: DataFrame) -> DataFrame:
         inner = inner.union(new.select("place", F.lit(ROOT).cast("long"), F.lit(0).cast("long")))
         # those that go on alike for ``size`` more lines form an interval of their own
         ahead = ranks.select(F.col("place").alias("at"), "rank")
-        going_on = stored(inner.withColumn("at", F.col("place") + F.col("shared")).join(ahead, "at", "left").drop("at"))
+        going_on = written(inner.withColumn("at", F.col("place") + F.col("shared")).join(ahead, "at", "left").drop("at"))
         key = ["parent", "shared", "rank"]
-        alike = stored(going_on.where("rank is not null").groupBy(*key).agg(F.min("place").alias("first"), F.count("*").alias("n")))
+        alike = written(going_on.where("rank is not null").groupBy(*key).agg(F.min("place").alias("first"), F.count("*").alias("n")))
         joined = join_frequent(going_on, alike.withColumn("first", F.when(F.col("n") > 1, F.col("first"))), key)
-        inner = stored(
+        inner = written(
             going_on.where("rank is null").drop("rank")
             .union(joined.select("place", F.coalesce("first", "parent"), F.col("shared") + F.when(F.col("first").isNull(), 0).otherwise(size)))
             .union(alike.where("n > 1").select("first", "parent", "shared"))
@@ -120,7 +120,7 @@ def deduplicated(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     )
     once = documents.select(key.alias("document"), hashed.alias("lines")).groupBy("document").agg(F.first("lines").alias("lines"))
     before = Window.partitionBy("document").orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
-    lines = stored(
+    lines = written(
         once.repartitionByRange("document")
         .select("document", F.posexplode(F.concat("lines", F.array(F.lit(None)))).alias("line", "own"))
         .withColumn("before", F.coalesce(F.sum("own.n_words").over(before), F.lit(0)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,3 +26,14 @@ def stored(table: DataFrame) -> DataFrame:
     """Compute ``table`` once, keep its rows in the shared folder and read them from there."""
     shared_folder(table.sparkSession)
     return table.checkpoint()
+
+
+def written(table: DataFrame) -> DataFrame:
+    """Like ``stored``, for loops that derive a table from itself.
+
+    A checkpoint keeps what the planner has concluded about its columns, which
+    doubles with every turn of such a loop; a Parquet table starts afresh.
+    """
+    folder = f"{shared_folder(table.sparkSession)}/table-{uuid.uuid4()}"
+    table.write.parquet(folder)
+    return table.sparkSession.read.schema(table.schema).parquet(folder)
