@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from podium.llm import wordarrays as wa
 from podium.llm.components import components
+from podium.llm.frequent import join_frequent
 from podium.llm.storage import stored
 
 #: Words in a shingle, and the usual least similarity of linked documents in percent.
@@ -214,14 +215,19 @@ def near_duplicates(documents: DataFrame, least_percent: int = LEAST_PERCENT) ->
     )
     links = compared.mapInArrow(partial(_linked, percent=least_percent), "a long, b long")
 
-    same = sketched.join(classes.select("digest", F.col("doc_id").alias("first")), "digest").select("doc_id", "first")
-    repeated = same.where("doc_id <> first").join(
-        sketched.groupBy("doc_id").count().where("count > 1").select("doc_id"), "doc_id", "left_semi"
+    # rows with equal sets share the group of the first of them; one set may hold a large share of all rows
+    worded = sketched.where("digest is not null")
+    firsts = stored(worded.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")))
+    repeated = worded.join(worded.groupBy("doc_id").count().where("count > 1").select("doc_id"), "doc_id", "left_semi")
+    same = join_frequent(stored(repeated.select("doc_id", "digest").distinct()), firsts, ["digest"])
+    groups = components(links.union(same.where("doc_id <> first").select("doc_id", "first")))
+    known = stored(
+        firsts.join(groups.withColumnRenamed("id", "first"), "first", "left").select("digest", "n", F.coalesce("component", "first").alias("component"))
     )
-    groups = components(links.union(repeated))
     return (
-        sketched.join(classes.select("digest", F.col("doc_id").alias("first")), "digest", "left")
-        .join(groups.withColumnRenamed("id", "first"), "first", "left")
-        .select("doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id"))
+        join_frequent(worded, known, ["digest"])
+        .select("doc_id", "n_shingles", "component")
+        .union(sketched.where("digest is null").select("doc_id", "n_shingles", F.lit(None).cast("long")))
+        .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
     )
