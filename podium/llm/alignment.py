@@ -13,7 +13,6 @@ that what is shuffled grows with the distinct pairs of a slice, not with its tok
 from __future__ import annotations
 
 import gc
-import uuid
 from collections.abc import Iterator
 from functools import cached_property, partial
 from itertools import chain
@@ -28,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.llm import wordarrays as wa
-from podium.llm.storage import shared_folder
+from podium.llm.storage import stored, written
 from podium.llm.tokens import ByteTokenizer, vocabulary_file
 
 #: Bytes of text in a slice, unless one text is longer.
@@ -275,13 +274,9 @@ def align(documents: DataFrame, ranks_file: str | None = None, model_file: str |
     known = Vocabularies(shared)
     known.sizes = Vocabularies(shared).sizes
 
-    def kept(table: DataFrame) -> DataFrame:
-        path = f"{shared_folder(spark)}/alignment-{uuid.uuid4()}"
-        table.write.parquet(path)
-        return spark.read.parquet(path)
-
-    slices = kept(documents.select("doc_id", "text").mapInArrow(partial(_encoded, known=known), "slice long, content binary"))
-    pairs = kept(slices.mapInArrow(partial(_pairs, known=known), "slice long, pair long, n long"))
+    # Parquet would gather a hundred of these rows, of a megabyte each, in one page
+    slices = stored(documents.select("doc_id", "text").mapInArrow(partial(_encoded, known=known), "slice long, content binary"))
+    pairs = written(slices.mapInArrow(partial(_pairs, known=known), "slice long, pair long, n long"))
     totals = pairs.groupBy("pair").agg(F.sum("n").alias("total")).withColumn("piece", F.col("pair").bitwiseAND(F.lit((1 << 32) - 1)))
     # one row per piece of the vocabulary at most
     most = totals.groupBy("piece").agg(F.max("total").alias("most"))
