@@ -65,9 +65,10 @@ class TableStore:
     def _by_name(self, name: str, df: DataFrame) -> DataFrame:
         """``df`` with its columns in the stored table's order (appends match by name)."""
         target = self.read(name).columns
-        missing = [c for c in target if c not in df.columns]
+        given = {c.lower() for c in df.columns}
+        missing = [c for c in target if c.lower() not in given]
         if missing:
-            raise ValueError(f"cannot append to {name}: columns {missing} are missing")
+            raise ValueError(f"cannot write to {name}: columns {missing} are missing")
         return df.select(*target)
 
 
@@ -260,8 +261,10 @@ class JdbcStore(TableStore):
     """Tables of a relational database reached over JDBC.
 
     Connection settings and credentials come from the caller through
-    ``properties`` (user, password, driver, ...). Overwrites truncate an
-    existing table instead of dropping it, so its declared keys survive.
+    ``properties`` (user, password, driver, ...). An overwrite fills a table of
+    its own first and then exchanges the rows in one transaction, so the old rows
+    stay if it fails, and so do the table's declared keys and types. The database
+    must know ``CREATE TABLE ... AS ... WITH NO DATA``.
     """
 
     #: A query that any reachable database answers.
@@ -284,12 +287,33 @@ class JdbcStore(TableStore):
             self.spark.read.jdbc(self.url, self.ANSWERS, properties=self.properties).schema
             return False
 
+    def _transact(self, *statements: str) -> None:
+        """Run statements that take effect together or not at all."""
+        jvm = self.spark.sparkContext._jvm
+        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(self.url, "none", jvm.PythonUtils.toScalaMap(self.properties))
+        connection = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options).apply(-1)
+        try:
+            connection.setAutoCommit(False)
+            statement = connection.createStatement()
+            for sql in statements:
+                statement.executeUpdate(sql)
+            connection.commit()
+        except Exception:
+            connection.rollback()
+            raise
+        finally:
+            connection.close()
+
     def overwrite(self, name: str, df: DataFrame) -> None:
-        (
-            df.write.mode("overwrite")
-            .option("truncate", "true")
-            .jdbc(self.url, name, properties=self.properties)
-        )
+        if not self.exists(name):
+            df.limit(0).write.jdbc(self.url, name, properties=self.properties)
+        df, incoming = self._by_name(name, df), f"{name}_{uuid.uuid4().hex[:12]}"
+        self._transact(f"CREATE TABLE {incoming} AS SELECT * FROM {name} WITH NO DATA")
+        try:
+            df.write.mode("append").jdbc(self.url, incoming, properties=self.properties)
+            self._transact(f"DELETE FROM {name}", f"INSERT INTO {name} SELECT * FROM {incoming}")
+        finally:
+            self._transact(f"DROP TABLE {incoming}")
 
     def append(self, name: str, df: DataFrame) -> None:
         if self.exists(name):

@@ -77,6 +77,27 @@ def test_jdbc_round_trip_keeps_null_types(spark):
     assert _bag(back) == _bag(catalog)
 
 
+def test_a_failed_export_leaves_the_databases_rows(spark):
+    store = JdbcStore(spark, f"jdbc:derby:memory:podium_{uuid.uuid4().hex[:8]};create=true")
+    store.overwrite("numbers", spark.range(5))
+    broken = spark.range(3).select(F.when(F.col("id") == 2, F.raise_error(F.lit("stop")).cast("long")).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception, match="stop"):
+        store.overwrite("numbers", broken)
+    assert sorted(row.id for row in store.read("numbers").collect()) == [0, 1, 2, 3, 4]
+
+
+def test_the_exported_ranking_equals_the_leaderboard(spark, tmp_store, data_dir):
+    from podium.plans import jobs
+
+    folder = str(data_dir / "sf0.001")
+    database = JdbcStore(spark, f"jdbc:derby:memory:podium_{uuid.uuid4().hex[:8]};create=true")
+    wanted = jobs.species_leaderboard(spark, folder, tmp_store)
+    for _ in range(2):  # a rerun replaces the rows
+        exported = jobs.export_leaderboard_jdbc(spark, folder, database, "best_species")
+        assert exported.schema.simpleString() == wanted.schema.simpleString()
+        assert _bag(exported) == _bag(wanted)
+
+
 def test_a_failed_write_leaves_the_stored_tables(spark, tmp_store):
     tmp_store.overwrite("numbers", spark.range(5))
     before = tmp_store.read("numbers")
