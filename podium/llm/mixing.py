@@ -10,6 +10,7 @@ follow from those sums, so nothing per document leaves the executors.
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
@@ -70,27 +71,45 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
     return exponential / exponential.sum(axis=1, keepdims=True)
 
 
+def _telling_words(rows: DataFrame, sizes: Mapping[str, int]) -> list[int]:
+    """The cells whose share of texts differs most from what the sizes of the domains suggest."""
+    having = {d: F.count_if(F.col("domain") == d) for d in sizes}
+    cells = rows.select("domain", F.explode("cells").alias("cell")).groupBy("cell").agg(
+        F.count("*").alias("all"), F.array(*having.values()).alias("having")
+    )
+    differs = F.lit(0.0)
+    for k, size in enumerate(sizes.values()):
+        expected = F.col("all") * size / sum(sizes.values())
+        differs += (F.col("having")[k] - expected) ** 2 / F.greatest(expected, F.lit(1.0))
+    best = cells.where(F.col("all") >= 5).orderBy(differs.desc(), "cell").limit(WORDS)
+    return sorted(row.cell for row in best.select("cell").collect())
+
+
 def train(labelled: DataFrame, domains: list[str]) -> Classifier:
-    """Fit a classifier on (text, domain) rows, of which there must be a bounded number."""
+    """Fit a classifier on (doc_id, text, domain) rows with a bounded number of ids.
+
+    Of texts that share a doc_id, one is used. Its words are counted in Spark;
+    the driver gets the measures of each text and which of ``WORDS`` words it has.
+    """
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in wa.slices(batches, "text"):
             _, cells, measures = zip(*_features(batch.column("text")))
-            yield pa.RecordBatch.from_arrays([batch.column("domain"), pa.array(cells), pa.array(measures)], ["domain", "cells", "measures"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("domain"), pa.array(cells), pa.array(measures)], ["doc_id", "domain", "cells", "measures"]
+            )
 
-    rows = labelled.mapInArrow(described, "domain string, cells array<int>, measures array<double>").toArrow()
-    if not len(rows):
+    every = labelled.mapInArrow(described, "doc_id long, domain string, cells array<int>, measures array<double>")
+    texts = stored(every.groupBy("doc_id").agg(F.min(F.struct("domain", "measures", "cells")).alias("one")).select("one.*"))
+    sizes = {domain: n for domain, n in texts.groupBy("domain").count().collect()}
+    if not sizes:
         return Classifier(domains, np.zeros(0, int), np.zeros(len(MARKS) + 3), np.ones(len(MARKS) + 3), np.zeros((len(MARKS) + 4, len(domains))))
+    cells = np.array(_telling_words(texts, sizes), np.int32)
+    chosen = F.array(*map(F.lit, cells.tolist())).cast("array<int>")
+    rows = texts.select("domain", "measures", F.array_intersect("cells", chosen).alias("cells")).toArrow()
     label = np.array([domains.index(d) for d in rows["domain"].to_pylist()])
     own = [np.asarray(cells.values) for cells in rows["cells"]]
     measures = np.stack([np.asarray(m.values) for m in rows["measures"]])
-    sizes = np.array([len(cells) for cells in own])
-    joined = np.concatenate(own)
-    having = np.stack([np.bincount(joined[np.repeat(label == k, sizes)], minlength=CELLS) for k in range(len(domains))])
-    # words whose share of texts differs most from what the domains' sizes suggest
-    expected = having.sum(axis=0) * np.bincount(label, minlength=len(domains))[:, None] / len(label)
-    differs = ((having - expected) ** 2 / np.maximum(expected, 1)).sum(axis=0) * (having.sum(axis=0) >= 5)
-    cells = np.sort(np.argsort(-differs, kind="stable")[:WORDS])
     centre, scale = measures.mean(axis=0), measures.std(axis=0) + 1e-6
     # all in single precision: a product of mixed precisions copies the whole matrix
     x, wanted = _matrix(own, (measures - centre) / scale, cells), np.eye(len(domains), dtype=np.float32)[label]
@@ -152,6 +171,8 @@ def fitted_rate(posteriors: DataFrame, shares: list[float], most: float = math.i
         rate = _rate(p, moves, most)
         sums = posteriors.agg(*(F.sum(n * q * rate) for q in p)).first()
         now = np.array(sums) / there.sum()
+    else:
+        warnings.warn(f"after {STEPS} steps, shares still move and are up to {np.abs(now - wanted).max():.4f} of all words off their targets")
     return rate
 
 
@@ -183,7 +204,7 @@ def mixing_rates(documents: DataFrame, labels: DataFrame, targets: Mapping[str,
         .orderBy(F.xxhash64("doc_id"))
         .limit(TRAINING_ROWS)
     )
-    labelled = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "domain")
+    labelled = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("doc_id", "text", "domain")
     keyed = documents.select("doc_id", F.xxhash64("text").alias("text_id"), "text")
     posteriors = stored(domain_posteriors(keyed, train(labelled, list(targets))))
     return posteriors.withColumn("rate", fitted_rate(posteriors, list(targets.values()), most))

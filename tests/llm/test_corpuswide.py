@@ -143,7 +143,12 @@ def test_documents_on_one_subject_share_a_shard(spark, monkeypatch):
     monkeypatch.setattr(packing, "SHARD_TOKENS", 1200)
     subjects = ["volcano magma crater", "violin sonata orchestra", "glacier iceberg arctic", "tractor harvest wheat"]
     texts = [(i, prose(i, 12) + f" {subjects[i % 4]}" * 8) for i in range(240)]
-    rows = packing.pack(table(spark, texts), window=256).collect()
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")  # so that each task packs one shard, which its sequence ids tell
+    try:
+        rows = packing.pack(table(spark, texts), window=256).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
     shards = defaultdict(list)
     for doc_id, shard in {(r.doc_id, r.sequence_id >> 32) for r in rows}:
         shards[shard].append(doc_id % 4)
