@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 from collections import Counter
+from types import SimpleNamespace
 
 import pytest
 from golden import extracts
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from podium import schemas
 from podium.operators.quality import ValidationError
 from podium.plans.refresh import clean_extracts, load_extracts, publish
-from podium.sinks.store import CatalogStore, JdbcStore, ParquetStore
+from podium.sinks.store import CatalogStore, JdbcStore, ParquetStore, default_table_root
 
 
 def _bag(df):
@@ -157,3 +158,10 @@ def test_another_stores_versions_are_left_alone(spark, tmp_store):
     for n in range(6):
         other.overwrite("numbers", spark.range(n))
     assert before.count() == 5
+
+
+def test_a_cluster_keeps_its_tables_in_a_mounted_warehouse():
+    session = SimpleNamespace(
+        conf={"spark.sql.warehouse.dir": "file:/mnt/warehouse/"}, sparkContext=SimpleNamespace(master="spark://host:7077")
+    )
+    assert default_table_root(session) == "file:/mnt/warehouse/podium"
