@@ -87,17 +87,25 @@ def species_strength(entries: DataFrame, cfg: ScoringConfig = AS_CODED) -> DataF
     formats = sorted(set(used["format"]))
     places = np.searchsorted(formats, used["format"].astype(str)).astype(np.int64) << 32 | used["pokemon_id"].to_numpy(np.int64)
 
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("ids")
+            sizes = ids.value_lengths().to_numpy()
+            own = np.searchsorted(formats, np.array(batch.column("format").to_pylist(), str)).astype(np.int64)
+            at = np.searchsorted(places, np.repeat(own, sizes) << 32 | ids.flatten().to_numpy())
+            lot = {"at": at.astype(np.int32), "sizes": sizes.astype(np.int32), "won": batch.column("won").to_numpy().astype(np.int8), "offset": batch.column("offset").to_numpy()}
+            yield pa.RecordBatch.from_pydict({name: [values.tobytes()] for name, values in lot.items()})
+
+    # a row holds the numbers of thousands of entries, since every pass reads them all
+    lots = rows.mapInArrow(numbered, "at binary, sizes binary, won binary, offset binary").checkpoint()
+
     def loss(b: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
         def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total, slope, curve = 0.0, np.zeros(len(b)), np.zeros(len(b))
-            for batch in batches:
-                ids = batch.column("ids")
-                sizes = ids.value_lengths().to_numpy()
+            for lot in (lot for batch in batches for lot in zip(*batch.columns)):
+                at, sizes, won, offset = (np.frombuffer(values.as_buffer(), kind) for values, kind in zip(lot, (np.int32, np.int32, np.int8, np.float64)))
                 entry = np.repeat(np.arange(len(sizes)), sizes)
-                own = np.searchsorted(formats, np.array(batch.column("format").to_pylist(), str)).astype(np.int64)
-                at = np.searchsorted(places, own[entry] << 32 | ids.flatten().to_numpy())
-                odds = batch.column("offset").to_numpy() + np.bincount(entry, b[at], len(sizes))
-                won = batch.column("won").to_numpy()
+                odds = offset + np.bincount(entry, b[at], len(sizes))
                 total += np.logaddexp(0, np.where(won == 1, -odds, odds)).sum()
                 chance = 1 / (1 + np.exp(-odds))
                 slope += np.bincount(at, (chance - won)[entry], len(b))
@@ -105,7 +113,7 @@ def species_strength(entries: DataFrame, cfg: ScoringConfig = AS_CODED) -> DataF
             # the last place holds the loss itself
             yield pa.RecordBatch.from_pydict({"place": np.arange(len(b) + 1), "slope": np.append(slope, total), "curve": np.append(curve, 0.0)})
 
-        sums = rows.mapInArrow(summed, "place long, slope double, curve double").groupBy("place").agg(F.sum("slope"), F.sum("curve")).toPandas()
+        sums = lots.mapInArrow(summed, "place long, slope double, curve double").groupBy("place").agg(F.sum("slope"), F.sum("curve")).toPandas()
         slope, curve = sums.sort_values("place").iloc[:, 1:].to_numpy().T if len(sums) else np.zeros((2, len(b) + 1))
         return slope[-1], slope[:-1], curve[:-1]
 

@@ -121,3 +121,12 @@ def test_strengths_equal_a_dense_newton_fit(spark):
 def test_a_fit_that_does_not_converge_fails():
     with pytest.raises(ArithmeticError, match="did not converge"):
         minimised(lambda b: (0.0, np.ones(2), np.zeros(2)), 2, passes=0)
+
+
+def test_a_pass_of_the_fit_reads_lots_of_entries(spark, monkeypatch):
+    frame, read = type(spark.range(1)), []
+    given = frame.mapInArrow
+    monkeypatch.setattr(frame, "mapInArrow", lambda self, *a, **b: read.append(self) or given(self, *a, **b))
+    rows = [("VGC 2022", event, [event % 3, 3 + player % 2], player) for event in range(9) for player in range(1, 17)]
+    species_strength(spark.createDataFrame(rows, "format string, event_id long, ids array<int>, placement int"))
+    assert read[-1].count() < len(rows) / 2
