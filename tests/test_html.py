@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 
@@ -179,3 +180,10 @@ def test_union_keeps_both_batches_and_duplicates(spark):
     assert len(rows) == 3 and sum(1 for r in rows if r.country == "X") == 2
     empty = spark.createDataFrame([], schemas.EVENT_STANDINGS)
     assert clean.union_standings(empty, empty).count() == 0
+
+
+def test_parsed_pages_are_handed_on_before_the_batch_ends():
+    long_page = "<p>" + "x" * 2**20
+    pages = [{"url": f"u{i}", "kind": "detail", "fetched_at": None, "html": html} for i, html in enumerate([long_page, "", None, long_page, ""])]
+    parsed = list(P._parse_batches(iter([pa.RecordBatch.from_pylist(pages)])))
+    assert [lot.column("url").to_pylist() for lot in parsed] == [["u0"], ["u1", "u2", "u3"], ["u4"]]
