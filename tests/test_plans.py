@@ -5,6 +5,9 @@ from __future__ import annotations
 import contextlib
 import io
 
+from golden import extracts
+
+from podium.plans import jobs
 from podium.plans.leaderboard import leaderboard
 from podium.plans.refresh import clean_extracts
 from podium.sources.extracts import read_extracts
@@ -29,3 +32,9 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     plan = _plan(x.tournament_index.select("event_id", "event_name").where("event_id > 5"))
     assert "ReadSchema: struct<event_id:bigint,event_name:string>" in plan
     assert "GreaterThan(event_id,5)" in plan
+
+
+def test_both_presets_rank_from_one_count(spark, tmp_path):
+    for name, df in vars(extracts(spark)).items():
+        df.write.parquet(f"{tmp_path}/{name}.parquet")
+    assert "event_standings" not in _plan(jobs.leaderboard_preset_diff(spark, str(tmp_path)))
