@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from podium.operators.matching import affix_keys
+from podium.sinks.store import computed_once
 
 # the task carries its code, so that executors need no installed package
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -49,7 +50,7 @@ def team_name_repairs(unmatched: DataFrame, catalog: DataFrame, most: int = 1) -
     has lost as many characters, so candidates come from an equi-join and only
     they are measured. A name without a species near enough has one row of NULLs.
     """
-    names = unmatched.select(F.col("pokemon_name").alias("raw_name"), "greatness_metric")
+    names = computed_once(unmatched.select(F.col("pokemon_name").alias("raw_name"), "greatness_metric"))
     parts = names.select("raw_name", plain_name("raw_name").alias("_plain")).select("raw_name", F.explode(affix_keys("_plain")).alias("part"))
     species = catalog.select("pokemon_id", F.col("pokemon_name").alias("species_name"), plain_name("pokemon_name").alias("plain"))
     left = parts.select("raw_name", "part", F.explode(with_fewer_characters(F.col("part"), most)).alias("_key"))
