@@ -14,7 +14,7 @@ from podium.config import AS_CODED, ScoringConfig
 from podium.functions.columns import parse_int, tenths_to_score, tier_of
 from podium.operators.clean import member_names, readable_entries
 from podium.operators.matching import affix_pairs, credit_species
-from podium.sinks.store import ensure_checkpoint_dir
+from podium.sinks.store import computed_once, ensure_checkpoint_dir
 from podium.operators.scoring import event_tiers, name_multiplicity
 
 # Relative standard deviation of the distinct-player sketches (about 1 %,
@@ -49,7 +49,7 @@ def entry_species(
         readable_entries(event_standings)
         .join(formats, "event_id")
         .select("format", "event_id", "player", parse_int("placement").alias("placement"), F.explode_outer("team").alias("raw_name"))
-        .join(credited, "raw_name", "left")
+        .join(computed_once(credited), "raw_name", "left")
         .groupBy("format", "event_id", "player")
         .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("ids")))).alias("ids"), F.min("placement").alias("placement"))
     )
@@ -184,6 +184,7 @@ def winner_mismatch(tournament_index: DataFrame, event_standings: DataFrame) ->
 
 def unmatched_team_names(scored: DataFrame, catalog: DataFrame) -> DataFrame:
     """Scored raw names that resolve to no species."""
+    scored = computed_once(scored)
     pairs = name_pairs(scored, catalog).select(F.col("raw_name").alias("pokemon_name")).distinct()
     return scored.join(pairs, "pokemon_name", "left_anti").select("pokemon_name", "greatness_metric", "longevity")
 
