@@ -11,7 +11,7 @@ as weight x points x count x (10 + longevity) and divided by ten only once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.config import AS_CODED, WIN_COLUMNS, ScoringConfig
@@ -29,6 +29,7 @@ from podium.operators.matching import (
     lookup_catalog_exact,
 )
 from podium.schemas import SCORE
+from podium.sinks.store import computed_once
 
 KEY_COLUMNS = ["event_id", "placement", "player_name", "pokemon_name"]
 
@@ -66,7 +67,7 @@ def longevity(joined: DataFrame) -> DataFrame:
 
 def attach_longevity(joined: DataFrame, longevity_df: DataFrame) -> DataFrame:
     """Each appearance with its raw name's longevity (NULL if it never placed top 8)."""
-    return joined.join(longevity_df, "pokemon_name", "left").select(
+    return joined.join(computed_once(longevity_df), "pokemon_name", "left").select(
         "event_id", "placement", "player_name", "pokemon_name", "placement_type", "event_type", "format", "longevity"
     )
 
@@ -74,11 +75,14 @@ def attach_longevity(joined: DataFrame, longevity_df: DataFrame) -> DataFrame:
 def appearance_counts(joined: DataFrame) -> DataFrame:
     """Rows per (raw name, placement type, tier, format), with the name's longevity; NULLs group together.
 
-    The rows are counted first: longevity follows from the counts, and a name on
-    many teams is joined as a few groups.
+    The rows are counted first: longevity follows from the few groups of a name,
+    so the appearances are read once. NULL names have no longevity.
     """
     counts = joined.groupBy("pokemon_name", "placement_type", "event_type", "format").agg(F.count(F.lit(1)).alias("n"))
-    return counts.join(longevity(counts), "pokemon_name", "left").select(
+    groups, top = Window.partitionBy("pokemon_name"), F.col("placement_type") != "other"
+    formats = F.size(F.collect_set(F.when(top, F.col("format"))).over(groups)).cast("bigint")
+    known = F.col("pokemon_name").isNotNull() & F.max(top).over(groups)
+    return counts.withColumn("longevity", F.when(known, formats)).select(
         "pokemon_name", "placement_type", "event_type", "format", "longevity", "n"
     )
 
@@ -164,6 +168,7 @@ def score_by_species(lookup: DataFrame, catalog: DataFrame) -> DataFrame:
     ``lookup`` is the exact-name lookup, so a raw name held by k catalog rows
     arrives k times and is credited k times.
     """
+    lookup = computed_once(lookup)
     names = lookup.select(F.col("pokemon_name").alias("raw_name")).distinct()
     pairs = affix_pairs(names, catalog)
     species = catalog.select("pokemon_id", "pokemon_name", "type_1", "type_2")
@@ -184,6 +189,7 @@ def drop_unresolved(species_scores: DataFrame) -> DataFrame:
 
 def wins_by_species(pivoted: DataFrame, catalog: DataFrame) -> DataFrame:
     """Win columns summed over the raw names credited to each species (no name multiplicity)."""
+    pivoted = computed_once(pivoted)
     names = pivoted.select(F.col("pokemon_name").alias("raw_name"))
     pairs = affix_pairs(names, catalog)
     credited = pivoted.withColumnRenamed("pokemon_name", "raw_name").join(pairs, "raw_name", "left")

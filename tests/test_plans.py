@@ -7,6 +7,7 @@ import io
 
 from golden import extracts
 
+from podium.operators import analytics, repairs, scoring
 from podium.plans import jobs
 from podium.plans.leaderboard import leaderboard
 from podium.plans.refresh import clean_extracts
@@ -34,6 +35,33 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     assert "GreaterThan(event_id,5)" in plan
 
 
+def test_appearances_are_read_once(spark):
+    joined = spark.range(9).selectExpr("string(id) pokemon_name", "'top8' placement_type", "'other' event_type", "'VGC 2022' format")
+    assert _plan(scoring.appearance_counts(joined)).count("Range") == _plan(joined).count("Range")
+
+
+def test_names_are_not_computed_again_where_they_are_read_twice(spark):
+    scored = spark.range(9).selectExpr("string(id) pokemon_name", "decimal(1) greatness_metric", "1L longevity")
+    wins = spark.range(9).selectExpr("string(id) pokemon_name", *[f"1L {column}" for column in scoring.WIN_COLUMNS])
+    catalog = spark.createDataFrame([(1, "Arbo", "Bug", None)], "pokemon_id int, pokemon_name string, type_1 string, type_2 string")
+    for found in (
+        scoring.score_by_species(scored, catalog),
+        scoring.wins_by_species(wins, catalog),
+        analytics.unmatched_team_names(scored, catalog),
+        repairs.team_name_repairs(scored, catalog),
+    ):
+        assert "Range" not in _plan(found)
+
+
+def test_longevity_is_joined_by_its_real_size(spark):
+    joined = spark.range(10**8).selectExpr(
+        "id event_id", "1 placement", "'p' player_name", "string(id) pokemon_name", "'top8' placement_type", "'other' event_type", "'VGC 2022' format"
+    )
+    # few names, from rows whose size the planner can only guess to be large
+    longevity = spark.range(3 * 10**6).selectExpr("string(id % 9) pokemon_name", "1L longevity").distinct()
+    assert "BroadcastHashJoin" in _plan(scoring.attach_longevity(joined, longevity))
+
+
 def test_both_presets_rank_from_one_count(spark, tmp_path):
     for name, df in vars(extracts(spark)).items():
         df.write.parquet(f"{tmp_path}/{name}.parquet")
