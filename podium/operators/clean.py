@@ -25,6 +25,10 @@ from podium.functions.columns import (
 
 #: Optional column of tournament rows that names the page and row they were read from.
 SOURCE_ROW = "_source_row"
+#: Optional column of standings: which part of its event a row belongs to. All rows of a player are in one part.
+EVENT_PART = "_event_part"
+#: Parts of each event. A very large event is spread over so many tasks.
+EVENT_PARTS = 16
 
 
 # --- standings ---------------------------------------------------------------
@@ -35,11 +39,25 @@ def standings_row() -> Column:
     return F.concat(event_url(), F.lit(" row "), F.coalesce(F.col("row_pos").cast("string"), F.lit("NULL")))
 
 
+def _event_part(standings: DataFrame) -> list[str]:
+    return [EVENT_PART] if EVENT_PART in standings.columns else []
+
+
+def dealt_by_event(event_standings: DataFrame) -> DataFrame:
+    """Raw standings dealt out by event and ``EVENT_PART``, while their teams are still whole.
+
+    De-duplication and a join by event and part then take place where the rows
+    are, so the exploded members, several times as large, are never exchanged.
+    """
+    part = F.pmod(F.xxhash64("player"), F.lit(EVENT_PARTS)).cast("int")
+    return event_standings.withColumn(EVENT_PART, part).repartition("event_id", EVENT_PART)
+
+
 def explode_team(event_standings: DataFrame) -> DataFrame:
     """One row per team member, with its slot in the team.
 
     An empty or NULL team yields one row whose member and slot are NULL, so
-    that the player's entry is not lost before validation.
+    that the player's entry is not lost before validation. ``EVENT_PART`` is kept.
     """
     return event_standings.select(
         "event_id",
@@ -48,7 +66,8 @@ def explode_team(event_standings: DataFrame) -> DataFrame:
         "placement",
         "player",
         "country",
-    ).select("event_id", "row_pos", "slot_pos", "placement", "player", "country", "member")
+        *_event_part(event_standings),
+    ).select("event_id", "row_pos", "slot_pos", "placement", "player", "country", "member", *_event_part(event_standings))
 
 
 def drop_blank_members(members: DataFrame) -> DataFrame:
@@ -76,7 +95,7 @@ def dedupe_keep_first(members: DataFrame) -> DataFrame:
     """
     first = F.min(F.struct("row_pos", "slot_pos", "country")).alias("first")
     return (
-        members.groupBy("event_id", "placement", "player", "member")
+        members.groupBy("event_id", *_event_part(members), "placement", "player", "member")
         .agg(first)
         .select(
             "event_id",
@@ -84,6 +103,7 @@ def dedupe_keep_first(members: DataFrame) -> DataFrame:
             F.col("player").alias("player_name"),
             F.col("first.country").alias("player_country"),
             F.col("member").alias("pokemon_name"),
+            *_event_part(members),
         )
     )
 

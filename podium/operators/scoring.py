@@ -23,6 +23,7 @@ from podium.functions.columns import (
     tier_of,
     tier_weight_of,
 )
+from podium.operators.clean import EVENT_PART, EVENT_PARTS
 from podium.operators.matching import (
     affix_pairs,
     catalog_name_counts,
@@ -52,8 +53,17 @@ def event_tiers(tournaments: DataFrame, cfg: ScoringConfig = AS_CODED) -> DataFr
 def join_standings_tournaments(
     standings: DataFrame, tournaments: DataFrame, cfg: ScoringConfig = AS_CODED
 ) -> DataFrame:
-    """Every standings row with its event's tier and format; NULL for orphan events."""
-    return bucket_placement(standings, cfg).join(event_tiers(tournaments, cfg), "event_id", "left")
+    """Every standings row with its event's tier and format; NULL for orphan events.
+
+    Standings that were dealt out by event and part are joined where they are: the
+    few columns of each tournament go to all parts of its event.
+    """
+    tiers = event_tiers(tournaments, cfg)
+    if EVENT_PART not in standings.columns:
+        return bucket_placement(standings, cfg).join(tiers, "event_id", "left")
+    placed = standings.select(*KEY_COLUMNS, EVENT_PART, placement_type_of("placement", cfg).alias("placement_type"))
+    everywhere = tiers.withColumn(EVENT_PART, F.explode(F.sequence(F.lit(0), F.lit(EVENT_PARTS - 1))))
+    return placed.join(everywhere, ["event_id", EVENT_PART], "left").drop(EVENT_PART)
 
 
 def longevity(joined: DataFrame) -> DataFrame:

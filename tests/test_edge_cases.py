@@ -88,6 +88,18 @@ def test_keep_first_takes_lowest_row_position(spark):
     assert got == [(" 1", "Other"), ("1", "Early")]
 
 
+def test_standings_dealt_by_event_join_as_others_do(spark):
+    rows = [(1, str(i + 1), f"p{i}", "X", ["Arbo", "Arbo", ""], i) for i in range(40)]
+    rows += [(1, "1", "p0", "Y", ["Arbo", "Pika"], 50), (2, "1", None, "X", [], 0), (9, "1", "orphan", "X", ["Arbo"], 0)]
+    tournaments = spark.createDataFrame([(e, "d", "c", "World Cup", 8, "w", "gen_9") for e in (1, 2)], schemas.TOURNAMENTS)
+    plain, dealt = (
+        scoring.join_standings_tournaments(clean.clean_standings(df), tournaments)
+        for df in (_standings(spark, rows), clean.dealt_by_event(_standings(spark, rows)))
+    )
+    assert dealt.columns == plain.columns and dealt.count() == 43
+    assert sorted(map(repr, dealt.collect())) == sorted(map(repr, plain.collect()))
+
+
 def test_placement_texts_that_collide_after_cast_violate_the_key(spark):
     df = _standings(spark, [(1, "1", "p", "X", ["Arbo"], 0), (1, "01", "p", "X", ["Arbo"], 1)])
     standings = clean.clean_standings(df)
