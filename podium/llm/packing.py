@@ -9,6 +9,7 @@ its rest seeds the next window. So only the last window of a shard has padding.
 
 from __future__ import annotations
 
+import itertools
 import zlib
 from collections.abc import Iterator
 
@@ -32,6 +33,8 @@ SUBJECT_TERMS = 4
 LEAST_HAVING = 20
 #: Terms of the seed that are looked up: those that weigh most.
 QUERY_TERMS = 16
+#: Pieces after which a task hands on what it has packed, so that it never holds the ids of a shard twice.
+PIECES_AT_ONCE = 256
 #: The usual saturation of term counts and weight of document length.
 K1, B = 1.2, 0.75
 
@@ -59,12 +62,16 @@ class Index:
     """BM25 weights of all terms in a few thousand documents, listed by term."""
 
     def __init__(self, documents: list[np.ndarray], corpus: Corpus):
-        found = [np.unique(ids, return_counts=True) for ids in documents]
-        sizes = np.array([len(terms) for terms, _ in found])
-        terms = np.concatenate([terms for terms, _ in found])
-        counts = np.concatenate([counts for _, counts in found]).astype(np.float32)
+        # a term has a few bytes in each list, since a shard has millions of them
+        terms, counts = [], []
+        for ids in documents:
+            own, often = np.unique(ids, return_counts=True)
+            terms.append(own)
+            counts.append(often.astype(np.float32))
+        sizes = np.array([len(own) for own in terms])
+        terms, counts = np.concatenate(terms), np.concatenate(counts)
         lengths = np.array([len(ids) for ids in documents], np.float32)
-        owner = np.repeat(np.arange(len(documents)), sizes)
+        owner = np.repeat(np.arange(len(documents), dtype=np.int32), sizes)
         having = np.bincount(terms)
         weights = corpus.weights(terms, counts, lengths[owner])
         order = np.argsort(terms, kind="stable")
@@ -173,19 +180,21 @@ def pack(documents: DataFrame, ranks_file: str | None = None, window: int = WIND
             subjects = [corpus.subject(ids) for ids in _unpacked(batch.column("ids"), dtype)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(subjects, pa.list_(pa.int32()))], ["doc_id", "ids", "subject"])
 
-    def pack_shard(doc_ids: list[int | None], tokens: list[np.ndarray], first: int) -> pa.RecordBatch:
-        document, start, length, sequence, offset = map(np.array, zip(*packed(tokens, corpus, window)))
-        pieces = [tokens[d][s : s + n].astype("<u4") for d, s, n in zip(document, start, length)]
-        columns = {
-            "doc_id": pa.array(doc_ids, pa.int64()).take(pa.array(document)),
-            "start": start,
-            "length": length,
-            "ids_crc32": np.array([zlib.crc32(piece) for piece in pieces], np.int64),
-            "doc_tokens": np.array([len(ids) for ids in tokens])[document],
-            "sequence_id": sequence + first,
-            "offset": offset,
-        }
-        return pa.RecordBatch.from_pydict(columns | ({"ids": pa.array([piece.astype(np.int32) for piece in pieces])} if with_ids else {}))
+    def pack_shard(doc_ids: list[int | None], tokens: list[np.ndarray], first: int) -> Iterator[pa.RecordBatch]:
+        filled = packed(tokens, corpus, window)
+        while some := list(itertools.islice(filled, PIECES_AT_ONCE)):
+            document, start, length, sequence, offset = map(np.array, zip(*some))
+            pieces = [tokens[d][s : s + n].astype("<u4") for d, s, n in zip(document, start, length)]
+            columns = {
+                "doc_id": pa.array([doc_ids[d] for d in document], pa.int64()),
+                "start": start,
+                "length": length,
+                "ids_crc32": np.array([zlib.crc32(piece) for piece in pieces], np.int64),
+                "doc_tokens": np.array([len(tokens[d]) for d in document]),
+                "sequence_id": sequence + first,
+                "offset": offset,
+            }
+            yield pa.RecordBatch.from_pydict(columns | ({"ids": pa.array([piece.view("<i4") for piece in pieces])} if with_ids else {}))
 
     def pack_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         following = TaskContext.get().partitionId() << 32
@@ -193,14 +202,14 @@ def pack(documents: DataFrame, ranks_file: str | None = None, window: int = WIND
         for batch in batches:
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), _unpacked(batch.column("ids"), dtype)):
                 if tokens and size + len(ids) > most:
-                    yield pack_shard(doc_ids, tokens, following)
+                    yield from pack_shard(doc_ids, tokens, following)
                     following += -(-size // window)
                     doc_ids, tokens, size = [], [], 0
                 doc_ids.append(doc_id)
                 tokens.append(ids)
                 size += len(ids)
         if tokens:
-            yield pack_shard(doc_ids, tokens, following)
+            yield from pack_shard(doc_ids, tokens, following)
 
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
     return (

@@ -137,6 +137,12 @@ def test_packing_loses_no_token_and_pads_the_last_window_only(spark):
     assert packing.pack(table(spark, [])).count() == 0
 
 
+def test_a_shard_takes_few_bytes_a_term():
+    documents = [np.arange(i, i + 50, dtype="<u2") for i in range(9)]
+    index = packing.Index(documents, packing.Corpus(9, 450, np.ones(60, np.int64)))
+    assert index.documents.itemsize + index.weights.itemsize + index.terms.itemsize + index.own.itemsize <= 14
+
+
 def test_documents_on_one_subject_share_a_shard(spark, monkeypatch):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR names the folder of the vocabulary files")
