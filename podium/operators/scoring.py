@@ -56,14 +56,15 @@ def join_standings_tournaments(
     """Every standings row with its event's tier and format; NULL for orphan events.
 
     Standings that were dealt out by event and part are joined where they are: the
-    few columns of each tournament go to all parts of its event.
+    few columns of each tournament go to all parts of its event. These are hashed, so
+    the far more numerous members need no sorting, which would fill a task's memory.
     """
     tiers = event_tiers(tournaments, cfg)
     if EVENT_PART not in standings.columns:
         return bucket_placement(standings, cfg).join(tiers, "event_id", "left")
     placed = standings.select(*KEY_COLUMNS, EVENT_PART, placement_type_of("placement", cfg).alias("placement_type"))
     everywhere = tiers.withColumn(EVENT_PART, F.explode(F.sequence(F.lit(0), F.lit(EVENT_PARTS - 1))))
-    return placed.join(everywhere, ["event_id", EVENT_PART], "left").drop(EVENT_PART)
+    return placed.join(everywhere.hint("shuffle_hash"), ["event_id", EVENT_PART], "left").drop(EVENT_PART)
 
 
 def longevity(joined: DataFrame) -> DataFrame:

@@ -80,3 +80,16 @@ def test_standings_are_exchanged_before_their_teams_are_exploded(spark, tmp_path
     exploded = next(i for i, line in enumerate(tree) if "Generate" in line)
     assert not any("Exchange" in line for line in tree[:exploded])
     assert any("Exchange" in line for line in tree[exploded:])
+
+
+def test_exploded_members_are_not_sorted_to_join_their_tournaments(spark, tmp_path):
+    for name, df in vars(extracts(spark)).items():
+        df.write.parquet(f"{tmp_path}/{name}.parquet")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more tournaments than can be broadcast
+    try:
+        tree = _plan(jobs.join_standings_tournaments(spark, str(tmp_path))).split("\n\n")[0].splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    exploded = next(i for i, line in enumerate(tree) if "Generate" in line)
+    assert not any("Sort" in line for line in tree[:exploded])
